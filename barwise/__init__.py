@@ -12,3 +12,11 @@ tickers and accounts at once.  The package is split into:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside tasks (the grouped pandas kernels and stream
+# state functions) are shipped by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -7,6 +7,9 @@ from barwise.functions.columns import (
     clean_side,
     clean_symbol,
     finite,
+    gt_eps,
+    lt_eps,
+    parse_dmy,
     minute_start,
     round_doubles,
     sign_eps,
@@ -23,6 +26,9 @@ __all__ = [
     "clean_symbol",
     "ema_last",
     "finite",
+    "gt_eps",
+    "lt_eps",
+    "parse_dmy",
     "minute_start",
     "round_doubles",
     "sign_eps",

@@ -64,7 +64,22 @@ def minute_start(ts: str | Column) -> Column:
 def sign_eps(c: str | Column, eps: float = EPS) -> Column:
     """-1, 0 or 1, treating magnitudes below ``eps`` as zero; NULL stays NULL."""
     x = _col(c)
-    return F.when(x > eps, 1).when(x < -eps, -1).when(x.isNotNull(), 0)
+    return F.when(F.abs(x) < eps, 0).when(x > 0, 1).when(x < 0, -1)
+
+
+def gt_eps(a: Column, b: Column, eps: float = EPS) -> Column:
+    """``a > b`` where differences within ``eps`` count as equal."""
+    return a - b > eps
+
+
+def lt_eps(a: Column, b: Column, eps: float = EPS) -> Column:
+    """``a < b`` where differences within ``eps`` count as equal."""
+    return a - b < -eps
+
+
+def parse_dmy(c: str | Column) -> Column:
+    """``dd/mm/YYYY`` text to a date; anything else gives NULL."""
+    return F.try_to_date(_col(c), F.lit("dd/MM/yyyy"))
 
 
 def year_before(as_of: dt.date) -> dt.date:

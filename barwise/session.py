@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -39,13 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Only
-    when neither is set, as in a bare local session, a fresh local folder is created
-    and registered as the checkpoint directory.
+    a local-mode session without either gets a fresh local folder, registered as
+    its checkpoint directory; a cluster session must name a shared folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="barwise-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
