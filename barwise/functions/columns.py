@@ -79,7 +79,7 @@ def lt_eps(a: Column, b: Column, eps: float = EPS) -> Column:
 
 def parse_dmy(c: str | Column) -> Column:
     """``dd/mm/YYYY`` text to a date; anything else gives NULL."""
-    return F.try_to_date(_col(c), F.lit("dd/MM/yyyy"))
+    return F.try_to_date(_col(c), "dd/MM/yyyy")
 
 
 def year_before(as_of: dt.date) -> dt.date:

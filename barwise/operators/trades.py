@@ -32,7 +32,7 @@ def latest_positions(positions: DataFrame) -> DataFrame:
     """
     latest = positions.groupBy("account").agg(F.max("snapshot_at").alias("snapshot_at"))
     current = positions.join(latest, ["account", "snapshot_at"], "left_semi")
-    return current.select(
+    parsed = current.select(
         "account",
         F.col("symbol").alias("ticker"),
         "snapshot_at",
@@ -40,6 +40,14 @@ def latest_positions(positions: DataFrame) -> DataFrame:
         as_long("qty").alias("qty"),
         *[as_double(c).alias(c) for c in POSITION_NUMBERS],
     )
+    # A snapshot holds one position per symbol; should a feed repeat one, keep a single,
+    # deterministic row so every trade matches at most one position.
+    values = [c for c in parsed.columns if c not in ("account", "ticker")]
+    return (
+        parsed.groupBy("account", "ticker")
+        .agg(F.max(F.struct(*values)).alias("_p"))
+        .select("account", "ticker", *[F.col(f"_p.{c}").alias(c) for c in values])
+    )
 
 
 def positions_to_trades(latest: DataFrame) -> DataFrame:

@@ -1,0 +1,8 @@
+"""Structured Streaming versions of the candle, entry, exit and last-trade jobs."""
+
+from barwise.streaming.candles import stream_candles
+from barwise.streaming.entries import stream_entries
+from barwise.streaming.exits import stream_exits
+from barwise.streaming.last_trade import stream_last_trade
+
+__all__ = ["stream_candles", "stream_entries", "stream_exits", "stream_last_trade"]
