@@ -19,6 +19,115 @@ from barwise.sources.tables import replace_and_read
 
 KEY = ["ticker", "trade_date"]
 
+# DuckDB statements of the same results over the same tables (registered as views
+# under their names); tests compare the Spark jobs with them.
+CLEAN_BARS_CTE = """
+clean AS (
+  SELECT ticker, trade_date, u_open AS open, u_high AS high, u_low AS low, u_close AS close, u_volume AS volume
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at, u_close) AS pick
+    FROM daily_bars
+    WHERE isfinite(u_open) AND isfinite(u_high) AND isfinite(u_low) AND isfinite(u_close)
+  ) WHERE pick = 1
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS rn FROM clean
+)"""
+
+RECENT_BARS_SQL = "WITH" + CLEAN_BARS_CTE + """
+SELECT ticker, trade_date, open, high, low, close, volume, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS rank
+      FROM clean WHERE trade_date <= DATE '2024-12-31')
+WHERE rank <= 20"""
+
+TRAILING_YEAR_BARS_SQL = "WITH" + CLEAN_BARS_CTE + """,
+funds AS (SELECT DISTINCT upper(trim(symbol)) AS ticker FROM listings WHERE kind = 'etf')
+SELECT ticker, trade_date, open, high, low, close, volume FROM clean
+WHERE ticker IN (SELECT ticker FROM funds)
+  AND trade_date > DATE '2023-12-31' AND trade_date <= DATE '2024-12-31'"""
+
+DISTINCT_TICKERS_SQL = "SELECT DISTINCT ticker FROM daily_bars WHERE ticker IS NOT NULL"
+
+SMA_SERIES_SQL = "WITH" + CLEAN_BARS_CTE + """
+SELECT ticker, trade_date, close,
+  CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS sma
+FROM clean
+WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+_EMA20_CTE = """,
+ema_rec(ticker, rn, ema) AS (
+  SELECT n.ticker, n.rn, s.seed
+  FROM numbered n
+  JOIN (SELECT ticker, sum(close) / 20.0 AS seed FROM numbered WHERE rn < 20 GROUP BY ticker HAVING count(*) = 20) s
+    USING (ticker)
+  WHERE n.rn = 19
+  UNION ALL
+  SELECT n.ticker, n.rn, (n.close - e.ema) * (2.0::DOUBLE / 21.0) + e.ema
+  FROM ema_rec e JOIN numbered n ON n.ticker = e.ticker AND n.rn = e.rn + 1
+)"""
+
+EMA_SERIES_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + _EMA20_CTE + """
+SELECT n.ticker, n.trade_date, n.close, e.ema
+FROM numbered n LEFT JOIN ema_rec e USING (ticker, rn)"""
+
+CLOSE_EMA_CROSSOVERS_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + _EMA20_CTE + """,
+signed AS (
+  SELECT n.ticker, n.trade_date, n.close, e.ema AS ema20,
+    CASE WHEN abs(n.close - e.ema) < 1e-9 THEN 0 WHEN n.close > e.ema THEN 1 WHEN n.close < e.ema THEN -1 END AS s
+  FROM numbered n LEFT JOIN ema_rec e USING (ticker, rn)
+)
+SELECT ticker, trade_date, close, ema20,
+  coalesce(s > 0 AND lag(s) OVER w < 0, false) AS cross_above,
+  coalesce(s < 0 AND lag(s) OVER w > 0, false) AS cross_below
+FROM signed
+WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)"""
+
+TRUE_RANGE_SERIES_SQL = "WITH" + CLEAN_BARS_CTE + """
+SELECT ticker, trade_date,
+  CASE WHEN prev IS NOT NULL THEN greatest(high - low, abs(high - prev), abs(low - prev)) END AS true_range
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev FROM clean)"""
+
+BOLLINGER_BANDS_SQL = "WITH" + CLEAN_BARS_CTE + """
+SELECT ticker, trade_date, mid - 2 * sd AS bb_lower, mid AS bb_middle, mid + 2 * sd AS bb_upper
+FROM (
+  SELECT ticker, trade_date,
+    CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS mid,
+    stddev_pop(close) OVER w AS sd
+  FROM clean
+  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)"""
+
+_CANDLE_PARTS = "WITH" + CLEAN_BARS_CTE + """,
+parts AS (
+  SELECT ticker, trade_date, rn, open, high, low, close,
+    abs(close - open) AS body,
+    high - greatest(open, close) AS upper_shadow,
+    least(open, close) - low AS lower_shadow,
+    avg(high - low) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS range10,
+    avg(abs(close - open)) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS body10,
+    avg(high - low) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND 2 PRECEDING) AS mid_range,
+    lag(low) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_low
+  FROM numbered
+)"""
+
+DOJI_FLAGS_SQL = _CANDLE_PARTS + """
+SELECT ticker, trade_date,
+  CAST(CASE WHEN rn >= 10 AND body - 0.1 * range10 <= 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS doji
+FROM parts"""
+
+DRAGONFLY_DOJI_FLAGS_SQL = _CANDLE_PARTS + """
+SELECT ticker, trade_date,
+  CAST(CASE WHEN rn >= 10 AND body - 0.1 * range10 <= 1e-9 AND upper_shadow - 0.1 * range10 < -1e-9
+            AND lower_shadow - 0.1 * range10 > 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS dragonfly
+FROM parts"""
+
+HAMMER_FLAGS_SQL = _CANDLE_PARTS + """
+SELECT ticker, trade_date,
+  CAST(CASE WHEN rn >= 11 AND body - body10 < -1e-9 AND lower_shadow - body > 1e-9
+            AND upper_shadow - 0.1 * range10 < -1e-9
+            AND least(open, close) - (prev_low + 0.2 * mid_range) <= 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS hammer
+FROM parts"""
+
 
 def recent_bars(spark: SparkSession, folder: str, n: int = 20, as_of=AS_OF) -> DataFrame:
     """The newest ``n`` clean bars of every ticker up to ``as_of``; rank 1 is the newest."""

@@ -13,6 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.operators import bars as B
 from barwise.plans.common import corrected_minutes, tables
 
+# DuckDB statements of the same results over the same tables (registered as views
+# under their names, session time zone UTC); tests compare the Spark jobs with them.
+_CORRECTED_CTE = """
+corrected AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, ts ORDER BY received_at DESC, volume DESC) AS pick
+    FROM minute_bars
+  ) WHERE pick = 1
+)"""
+
+LATEST_MINUTE_BAR_SQL = "WITH" + _CORRECTED_CTE + """
+SELECT ticker, ts, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC) AS newest FROM corrected
+) WHERE newest = 1"""
+
+FIFTEEN_MINUTE_CANDLES_SQL = "WITH" + _CORRECTED_CTE + """,
+bucketed AS (SELECT *, to_timestamp(floor(epoch(ts) / 900) * 900) AS window_start FROM corrected)
+SELECT ticker, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
+  arg_min(open, ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close,
+  CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM bucketed GROUP BY ticker, window_start"""
+
+PRINT_MINUTE_BARS_SQL = """
+SELECT ticker, date_trunc('minute', ts) AS minute,
+  first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades,
+  sum(price * size) / sum(size) AS vwap
+FROM prints GROUP BY ticker, date_trunc('minute', ts)"""
+
+LAST_TRADE_PER_TICKER_SQL = """
+SELECT ticker, arg_max(price, seq) AS price, arg_max(size, seq) AS size, arg_max(ts, seq) AS time, max(seq) AS seq
+FROM prints GROUP BY ticker"""
+
 
 def latest_minute_bar(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Each ticker's most recent corrected minute bar, however old."""

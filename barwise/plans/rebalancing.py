@@ -13,6 +13,24 @@ from barwise.plans.common import AS_OF, RUN_TS, clean_bars, funds, output_folder
 from barwise.session import shared_folder
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
+# DuckDB statements of the same results over the same tables (registered as views
+# under their names); tests compare the Spark jobs with them.
+HOLDINGS_SNAPSHOT_SQL = """
+SELECT p.account, p.symbol AS ticker,
+  TRY_CAST(p.current_price AS DOUBLE) AS current_price, TRY_CAST(p.lastday_price AS DOUBLE) AS lastday_price,
+  TRY_CAST(p.qty AS BIGINT) AS qty, TRY_CAST(p.unrealized_plpc AS DOUBLE) AS unreal_pl
+FROM positions p
+JOIN (SELECT account, max(snapshot_at) AS snapshot_at FROM positions GROUP BY account) l
+  ON p.account = l.account AND p.snapshot_at = l.snapshot_at
+WHERE p.account IN (SELECT account FROM accounts WHERE family = 'index')"""
+
+PORTFOLIO_VALUE_LOG_SQL = """
+WITH parsed AS (SELECT account, TRY_CAST(strptime(logged_on, '%d/%m/%Y') AS DATE) AS log_date, portfolio_value FROM value_log)
+SELECT * FROM parsed
+UNION ALL
+SELECT account, DATE '2024-12-31', portfolio_value FROM accounts
+WHERE status = 'ACTIVE' AND account NOT IN (SELECT account FROM parsed WHERE log_date = DATE '2024-12-31')"""
+
 
 def _allocation(t: TableFolder, as_of=AS_OF) -> DataFrame:
     return PF.target_allocation(strength_score(clean_bars(t), funds(t), as_of), t.accounts)

@@ -19,6 +19,37 @@ from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
 TRADE_LEVEL_COLUMNS = ["trade_id", "account", "ticker", "side", "entry_price", "stop_price"]
 
+# DuckDB statements of the same results over the same tables (registered as views
+# under their names); tests compare the Spark jobs with them.
+_LATEST_POSITIONS_CTE = """
+latest_positions AS (
+  SELECT p.account, p.symbol AS ticker, p.side,
+    TRY_CAST(p.qty AS BIGINT) AS qty,
+    TRY_CAST(p.avg_entry_price AS DOUBLE) AS avg_entry_price,
+    TRY_CAST(p.unrealized_pl AS DOUBLE) AS unrealized_pl
+  FROM positions p
+  JOIN (SELECT account, max(snapshot_at) AS snapshot_at FROM positions GROUP BY account) l
+    ON p.account = l.account AND p.snapshot_at = l.snapshot_at
+)"""
+
+POSITIONS_TO_TRADES_SQL = "WITH" + _LATEST_POSITIONS_CTE + """
+SELECT account, ticker, CASE WHEN side = 'long' THEN 'buy' ELSE 'sell' END AS side, qty,
+  avg_entry_price AS entry_price, 'unknown' AS strategy,
+  CAST(NULL AS DOUBLE) AS stop_price, CAST(NULL AS DOUBLE) AS target_price, unrealized_pl
+FROM latest_positions"""
+
+_TODAYS_LIST_CTE = """
+todays_list AS (
+  SELECT account, ticker, side, strategy, arg_max(price, (listed_at, -price)) AS price
+  FROM (SELECT account, upper(trim(ticker)) AS ticker, lower(trim(side)) AS side, strategy, price, listed_at
+        FROM watch_levels WHERE listed_on = DATE '2024-12-31')
+  GROUP BY account, ticker, side, strategy
+)"""
+
+EXCLUDE_HELD_SQL = "WITH" + _TODAYS_LIST_CTE + """
+SELECT account, ticker, side, strategy, price FROM todays_list w
+WHERE NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = w.account AND t.ticker = w.ticker)"""
+
 
 def _today(t: TableFolder, day=AS_OF) -> DataFrame:
     return W.todays_list(t.watch_levels, day)
