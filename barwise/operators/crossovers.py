@@ -40,12 +40,18 @@ def feature_table(bars: DataFrame) -> DataFrame:
 
     Holds EMA 9/20, SMA 50/100/200, MACD, RSI 14, ATR 14, Bollinger (20, 2, 2) and the
     three candle flags.  Rows with any NULL are dropped (so a ticker starts at its
-    200th bar); the crossovers are then computed over the kept rows only.
+    200th bar); the crossovers are computed over the kept rows only.
+
+    The plan shuffles the bars once, by ticker: the window indicators run on that
+    partitioning and sort, and the grouped kernel then adds the recursive
+    indicators and the crossovers between complete rows in the same pass.
     """
     base = bars.select("ticker", "trade_date", "open", "high", "low", "close")
-    rec = with_recursive(base, emas=(9, 20), macd=True, rsi=(14,), atr=(14,))
-    feat = sma(sma(sma(rec, 50), 100), 200)
+    feat = sma(sma(sma(base, 50), 100), 200)
     feat = bollinger(feat, 20, 2.0, 2.0)
     feat = with_patterns(feat)
-    complete = feat.select(*FEATURE_COLUMNS).dropna()
-    return crossovers(complete, "close", "ema20")
+    required = tuple(c for c in FEATURE_COLUMNS if c not in ("ticker", "trade_date"))
+    full = with_recursive(
+        feat, emas=(9, 20), macd=True, rsi=(14,), atr=(14,), cross=("close", "ema20", required)
+    )
+    return full.select(*FEATURE_COLUMNS, "cross_above", "cross_below").dropna()

@@ -147,7 +147,27 @@ def atr_array(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14)
     return wilder_array(tr, n, 1)
 
 
-def _kernel(emas: tuple[int, ...], macd: bool, rsi: tuple[int, ...], atr: tuple[int, ...]):
+def crossover_arrays(value: np.ndarray, line: np.ndarray, kept: np.ndarray, eps: float = 1e-9):
+    """``cross_above`` and ``cross_below`` between consecutive *kept* rows.
+
+    The sign of ``value - line`` counts magnitudes below ``eps`` as 0; a cross
+    needs opposite non-zero signs on a kept row and the kept row before it.
+    Rows that are not kept never cross.
+    """
+    n = len(value)
+    above, below = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
+    idx = np.flatnonzero(kept)
+    if len(idx) < 2:
+        return above, below
+    d = value[idx] - line[idx]
+    sign = np.where(np.abs(d) < eps, 0.0, np.sign(d))
+    prev = np.concatenate([[0.0], sign[:-1]])
+    above[idx] = (sign > 0) & (prev < 0)
+    below[idx] = (sign < 0) & (prev > 0)
+    return above, below
+
+
+def _kernel(emas: tuple[int, ...], macd: bool, rsi: tuple[int, ...], atr: tuple[int, ...], cross=None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
         close = pdf["close"].to_numpy(dtype="float64")
@@ -163,6 +183,12 @@ def _kernel(emas: tuple[int, ...], macd: bool, rsi: tuple[int, ...], atr: tuple[
             low = pdf["low"].to_numpy(dtype="float64")
             for n in atr:
                 pdf[f"atr{n}"] = atr_array(high, low, close, n)
+        if cross is not None:
+            value, line, required = cross
+            kept = pdf[list(required)].notna().all(axis=1).to_numpy()
+            pdf["cross_above"], pdf["cross_below"] = crossover_arrays(
+                pdf[value].to_numpy(dtype="float64"), pdf[line].to_numpy(dtype="float64"), kept
+            )
         return pdf
 
     return run
@@ -174,21 +200,30 @@ def with_recursive(
     macd: bool = False,
     rsi: Iterable[int] = (),
     atr: Iterable[int] = (),
+    cross: tuple[str, str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Add ``ema{n}``, ``macd``/``macd_signal``/``macd_hist``, ``rsi{n}`` and ``atr{n}`` columns.
 
     ``bars`` must hold one row per (ticker, trade_date); select only the columns you
     need first, because every column crosses to Python and back.  Warm-up rows are NULL.
+    With ``cross=(value, line, required)``, also add ``cross_above``/``cross_below`` of
+    ``value`` over ``line`` between consecutive rows where every ``required`` column
+    is set, so a table filtered to complete rows needs no second pass by ticker.
     """
     emas, rsi, atr = tuple(emas), tuple(rsi), tuple(atr)
     added = [f"ema{n}" for n in emas]
     if macd:
         added += ["macd", "macd_signal", "macd_hist"]
     added += [f"rsi{n}" for n in rsi] + [f"atr{n}" for n in atr]
-    schema = T.StructType(bars.schema.fields + [T.StructField(c, T.DoubleType()) for c in added])
-    out = bars.groupBy("ticker").applyInPandas(_kernel(emas, macd, rsi, atr), schema)
+    flags = ["cross_above", "cross_below"] if cross is not None else []
+    schema = T.StructType(
+        bars.schema.fields
+        + [T.StructField(c, T.DoubleType()) for c in added]
+        + [T.StructField(c, T.BooleanType(), False) for c in flags]
+    )
+    out = bars.groupBy("ticker").applyInPandas(_kernel(emas, macd, rsi, atr, cross), schema)
     # Arrow already turns NaN into NULL; the guard keeps that true for any engine setting.
-    return out.select(*bars.columns, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in added])
+    return out.select(*bars.columns, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in added], *flags)
 
 
 def ema(bars: DataFrame, n: int = 20) -> DataFrame:

@@ -98,3 +98,14 @@ def test_new_signal_supersedes_an_entered_setup(spark):
                           (51, 53, 50, 51, 49, True, False), (51, 52, 50, 51, 49, False, False)])
     got = [(r.signal_date, r.outcome) for r in OC.long_outcomes(f).orderBy("signal_date").collect()]
     assert got == [(D0, "Superseded"), (D0 + dt.timedelta(days=2), "NoEntry")]
+
+
+def test_feature_table_crosses_over_complete_rows_only(spark, sf001):
+    from barwise.operators.crossovers import crossovers
+
+    feats = feature_table(clean_daily_bars(spark.read.parquet(f"{sf001}/daily_bars.parquet"))).cache()
+    again = crossovers(feats.drop("cross_above", "cross_below"), "close", "ema20")
+    assert feats.count() > 0
+    assert feats.exceptAll(again.select(*feats.columns)).count() == 0
+    first = feats.groupBy("ticker").agg({"trade_date": "min"}).withColumnRenamed("min(trade_date)", "trade_date")
+    assert feats.join(first, ["ticker", "trade_date"]).where("cross_above OR cross_below").count() == 0
