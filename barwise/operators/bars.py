@@ -25,15 +25,11 @@ def by_ticker(order: str = "trade_date") -> Window:
     return Window.partitionBy("ticker").orderBy(order)
 
 
-def clean_daily_bars(daily_bars: DataFrame) -> DataFrame:
-    """Stored daily bars as one trusted row per (ticker, trade_date).
-
-    Rows with a missing or NaN open, high, low or close are dropped.  Among the
-    remaining copies of a day, the earliest ``loaded_at`` wins, then the lowest
-    close.  The ``u_`` (unadjusted) columns become open, high, low, close, volume.
-    """
+def complete_daily_rows(daily_bars: DataFrame) -> DataFrame:
+    """Stored daily rows with open, high, low and close all present and not NaN, renamed
+    from the ``u_`` (unadjusted) columns; repeated days are still there."""
     prices = {c: finite(f"u_{c}") for c in ("open", "high", "low", "close")}
-    bars = daily_bars.select(
+    return daily_bars.select(
         "ticker",
         "trade_date",
         *[v.alias(k) for k, v in prices.items()],
@@ -47,6 +43,21 @@ def clean_daily_bars(daily_bars: DataFrame) -> DataFrame:
         & F.col("low").isNotNull()
         & F.col("close").isNotNull()
     )
+
+
+def newest_dates(daily_bars: DataFrame) -> DataFrame:
+    """Each ticker's newest clean trade date, as a map-side-combined aggregate (no sort)."""
+    return complete_daily_rows(daily_bars).groupBy("ticker").agg(F.max("trade_date").alias("trade_date"))
+
+
+def clean_daily_bars(daily_bars: DataFrame) -> DataFrame:
+    """Stored daily bars as one trusted row per (ticker, trade_date).
+
+    Rows with a missing or NaN open, high, low or close are dropped.  Among the
+    remaining copies of a day, the earliest ``loaded_at`` wins, then the lowest
+    close.  The ``u_`` (unadjusted) columns become open, high, low, close, volume.
+    """
+    bars = complete_daily_rows(daily_bars)
     w = Window.partitionBy("ticker").orderBy("trade_date", "loaded_at", "close", "volume")
     first_of_day = F.lag("trade_date").over(w)
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import screens as S
-from barwise.operators.bars import last_trades
+from barwise.operators.bars import last_trades, newest_dates, recent_bars
 from barwise.operators.portfolio import active_accounts
 from barwise.operators.watchlists import WATCHLIST_COLUMNS, exclude_held
 from barwise.plans.common import AS_OF, clean_bars, funds, output_folder, tables, universe
@@ -109,13 +109,18 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
     """
     t = tables(spark, folder)
     out = out or output_folder(spark, "morning")
-    bars = clean_bars(t)
     write_table(
-        L.stale_tickers(bars.select("ticker", "trade_date"), J.parse_previous_json(t.history_payloads)),
+        L.stale_tickers(newest_dates(t.daily_bars), J.parse_previous_json(t.history_payloads)),
         f"{out}/freshness",
         "overwrite",
     )
+    # The deepest cut any screen reads is the newest 120 bars; clean and cut the
+    # history once, store it, and let each screen take its own newest-n from it.
     members = universe(t)
+    bars = replace_and_read(
+        recent_bars(clean_bars(t).join(members, "ticker", "left_semi"), 120, as_of).drop("rank"),
+        f"{out}/recent_bars",
+    )
     swing_rows = reduce(
         DataFrame.unionByName,
         [
