@@ -202,9 +202,11 @@ def strength_score(bars: DataFrame, funds: DataFrame, as_of: dt.date | str) -> D
     most points, ties by ticker.
     """
     cut = trailing_year_bars(bars, funds, as_of).select("ticker", "trade_date", "close")
-    ind = with_recursive(cut, emas=STRENGTH_PERIODS, macd=True, rsi=(14,))
+    # Window averages first, on the partitioning of the cut; the kernel then adds the
+    # recursive ones in the same pass.
     for n in STRENGTH_PERIODS:
-        ind = sma(ind, n)
+        cut = sma(cut, n)
+    ind = with_recursive(cut, emas=STRENGTH_PERIODS, macd=True, rsi=(14,))
     cols = [f"sma{n}" for n in STRENGTH_PERIODS] + [f"ema{n}" for n in STRENGTH_PERIODS] + ["rsi14", "macd"]
     last = (
         ind.groupBy("ticker")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barwise.functions.columns import to_date, year_before
 from barwise.operators.bars import clean_daily_bars, corrected_minute_bars, fund_universe, listed_universe
 from barwise.session import run_folder
 from barwise.sources.tables import TableFolder
@@ -20,8 +22,19 @@ def tables(spark: SparkSession, folder: str) -> TableFolder:
     return TableFolder(spark, folder)
 
 
-def clean_bars(t: TableFolder) -> DataFrame:
-    return clean_daily_bars(t.daily_bars)
+def clean_bars(t: TableFolder, upto=None, after=None) -> DataFrame:
+    """Clean daily bars, optionally only dates ``<= upto`` and ``> after``.
+
+    The date range is applied to the stored rows before cleaning (a day's winner
+    does not depend on other days), so it reaches the Parquet scan as a pushed
+    filter and prunes date partitions.
+    """
+    rows = t.daily_bars
+    if upto is not None:
+        rows = rows.where(F.col("trade_date") <= F.lit(to_date(upto)))
+    if after is not None:
+        rows = rows.where(F.col("trade_date") > F.lit(to_date(after)))
+    return clean_daily_bars(rows)
 
 
 def corrected_minutes(t: TableFolder) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import to_date, year_before
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.operators import patterns as P
@@ -131,13 +132,13 @@ FROM parts"""
 
 def recent_bars(spark: SparkSession, folder: str, n: int = 20, as_of=AS_OF) -> DataFrame:
     """The newest ``n`` clean bars of every ticker up to ``as_of``; rank 1 is the newest."""
-    return B.recent_bars(clean_bars(tables(spark, folder)), n, as_of)
+    return B.recent_bars(clean_bars(tables(spark, folder), upto=as_of), n, as_of)
 
 
 def trailing_year_bars(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Clean bars of listed funds over the year up to ``as_of``."""
     t = tables(spark, folder)
-    return B.trailing_year_bars(clean_bars(t), funds(t), as_of)
+    return B.trailing_year_bars(clean_bars(t, upto=as_of, after=year_before(to_date(as_of))), funds(t), as_of)
 
 
 def distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import to_date, year_before
 from barwise.operators import orders as O
 from barwise.operators import portfolio as PF
 from barwise.operators import trades as TR
@@ -33,7 +34,8 @@ WHERE status = 'ACTIVE' AND account NOT IN (SELECT account FROM parsed WHERE log
 
 
 def _allocation(t: TableFolder, as_of=AS_OF) -> DataFrame:
-    return PF.target_allocation(strength_score(clean_bars(t), funds(t), as_of), t.accounts)
+    bars = clean_bars(t, upto=as_of, after=year_before(to_date(as_of)))
+    return PF.target_allocation(strength_score(bars, funds(t), as_of), t.accounts)
 
 
 def _deltas(t: TableFolder, as_of=AS_OF) -> DataFrame:

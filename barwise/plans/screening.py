@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import to_date, year_before
 from barwise.operators import screens as S
 from barwise.operators.bars import last_trades, newest_dates, recent_bars
 from barwise.operators.portfolio import active_accounts
@@ -28,19 +29,19 @@ def _quotes(t: TableFolder, as_of=AS_OF) -> DataFrame:
 def ma_crossover_screen(spark: SparkSession, folder: str, kind: str = "EMA", n: int = 20, as_of=AS_OF) -> DataFrame:
     """Universe tickers whose newest close crossed its ``n``-bar average."""
     t = tables(spark, folder)
-    return S.ma_crossover_screen(clean_bars(t), universe(t), kind, n, 10.0, as_of)
+    return S.ma_crossover_screen(clean_bars(t, upto=as_of), universe(t), kind, n, 10.0, as_of)
 
 
 def candle_screen(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Universe tickers whose newest bar is a dragonfly doji, hammer or doji."""
     t = tables(spark, folder)
-    return S.candle_screen(clean_bars(t), universe(t), as_of)
+    return S.candle_screen(clean_bars(t, upto=as_of), universe(t), as_of)
 
 
 def bollinger_screen(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Universe tickers whose newest bar pierces a Bollinger band against the 50-bar trend."""
     t = tables(spark, folder)
-    return S.bollinger_screen(clean_bars(t), universe(t), as_of)
+    return S.bollinger_screen(clean_bars(t, upto=as_of), universe(t), as_of)
 
 
 def breakout_screen(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -68,7 +69,7 @@ def near_52w_low(spark: SparkSession, folder: str, pct: float = 0.02, target: st
 
 def _bear_counts(t: TableFolder, quotes: DataFrame, as_of=AS_OF) -> DataFrame:
     last_close = quotes.select("ticker", F.col("close").alias("last_close"))
-    return S.volatility_regime(clean_bars(t), last_close, as_of)
+    return S.volatility_regime(clean_bars(t, upto=as_of), last_close, as_of)
 
 
 def volatility_regime(spark: SparkSession, folder: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def volatility_regime(spark: SparkSession, folder: str, as_of=AS_OF, target: str
 def strength_score(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Funds scored by trend and momentum over the trailing year, best first."""
     t = tables(spark, folder)
-    return S.strength_score(clean_bars(t), funds(t), as_of)
+    return S.strength_score(clean_bars(t, upto=as_of, after=year_before(to_date(as_of))), funds(t), as_of)
 
 
 def premarket_scan(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
     # history once, store it, and let each screen take its own newest-n from it.
     members = universe(t)
     bars = replace_and_read(
-        recent_bars(clean_bars(t).join(members, "ticker", "left_semi"), 120, as_of).drop("rank"),
+        recent_bars(clean_bars(t, upto=as_of).join(members, "ticker", "left_semi"), 120, as_of).drop("rank"),
         f"{out}/recent_bars",
     )
     swing_rows = reduce(
