@@ -83,6 +83,36 @@ SELECT ticker, trade_date, close, ema20,
 FROM signed
 WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)"""
 
+RSI_SERIES_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
+moves AS (
+  SELECT ticker, rn, trade_date,
+    greatest(close - lag(close) OVER w, 0) AS gain, greatest(lag(close) OVER w - close, 0) AS loss
+  FROM numbered WINDOW w AS (PARTITION BY ticker ORDER BY rn)
+),
+wilder(ticker, rn, g, l) AS (
+  SELECT ticker, 14, sum(gain) / 14.0, sum(loss) / 14.0 FROM moves WHERE rn BETWEEN 1 AND 14
+  GROUP BY ticker HAVING count(*) = 14
+  UNION ALL
+  SELECT m.ticker, m.rn, (w.g * 13 + m.gain) / 14.0, (w.l * 13 + m.loss) / 14.0
+  FROM wilder w JOIN moves m ON m.ticker = w.ticker AND m.rn = w.rn + 1
+)
+SELECT m.ticker, m.trade_date, CASE WHEN w.g + w.l = 0 THEN 0.0 ELSE 100 * w.g / (w.g + w.l) END AS rsi
+FROM moves m LEFT JOIN wilder w USING (ticker, rn)"""
+
+ATR_SERIES_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
+ranges AS (
+  SELECT ticker, rn, trade_date,
+    CASE WHEN lag(close) OVER w IS NOT NULL
+      THEN greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w)) END AS tr
+  FROM numbered WINDOW w AS (PARTITION BY ticker ORDER BY rn)
+),
+wilder(ticker, rn, a) AS (
+  SELECT ticker, 14, sum(tr) / 14.0 FROM ranges WHERE rn BETWEEN 1 AND 14 GROUP BY ticker HAVING count(*) = 14
+  UNION ALL
+  SELECT r.ticker, r.rn, (w.a * 13 + r.tr) / 14.0 FROM wilder w JOIN ranges r ON r.ticker = w.ticker AND r.rn = w.rn + 1
+)
+SELECT r.ticker, r.trade_date, w.a AS atr FROM ranges r LEFT JOIN wilder w USING (ticker, rn)"""
+
 TRUE_RANGE_SERIES_SQL = "WITH" + CLEAN_BARS_CTE + """
 SELECT ticker, trade_date,
   CASE WHEN prev IS NOT NULL THEN greatest(high - low, abs(high - prev), abs(low - prev)) END AS true_range
