@@ -99,6 +99,26 @@ wilder(ticker, rn, g, l) AS (
 SELECT m.ticker, m.trade_date, CASE WHEN w.g + w.l = 0 THEN 0.0 ELSE 100 * w.g / (w.g + w.l) END AS rsi
 FROM moves m LEFT JOIN wilder w USING (ticker, rn)"""
 
+MACD_SERIES_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
+pair(ticker, rn, fast, slow) AS (
+  SELECT ticker, 25,
+    sum(close) FILTER (WHERE rn >= 14) / 12.0, sum(close) / 26.0
+  FROM numbered WHERE rn <= 25 GROUP BY ticker HAVING count(*) = 26
+  UNION ALL
+  SELECT n.ticker, n.rn, (n.close - p.fast) * (2.0::DOUBLE / 13.0) + p.fast, (n.close - p.slow) * (2.0::DOUBLE / 27.0) + p.slow
+  FROM pair p JOIN numbered n ON n.ticker = p.ticker AND n.rn = p.rn + 1
+),
+lines AS (SELECT ticker, rn, fast - slow AS line FROM pair),
+sig(ticker, rn, s) AS (
+  SELECT ticker, 33, sum(line) / 9.0 FROM lines WHERE rn <= 33 GROUP BY ticker HAVING count(*) = 9
+  UNION ALL
+  SELECT l.ticker, l.rn, (l.line - g.s) * (2.0::DOUBLE / 10.0) + g.s
+  FROM sig g JOIN lines l ON l.ticker = g.ticker AND l.rn = g.rn + 1
+)
+SELECT n.ticker, n.trade_date,
+  CASE WHEN g.s IS NOT NULL THEN l.line END AS macd, g.s AS macd_signal, l.line - g.s AS macd_hist
+FROM numbered n LEFT JOIN lines l USING (ticker, rn) LEFT JOIN sig g USING (ticker, rn)"""
+
 ATR_SERIES_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + """,
 ranges AS (
   SELECT ticker, rn, trade_date,

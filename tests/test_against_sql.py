@@ -12,6 +12,7 @@ CASES = {
     "sma_series": (history.sma_series, history.SMA_SERIES_SQL),
     "ema_series": (history.ema_series, history.EMA_SERIES_SQL),
     "close_ema_crossovers": (history.close_ema_crossovers, history.CLOSE_EMA_CROSSOVERS_SQL),
+    "macd_series": (history.macd_series, history.MACD_SERIES_SQL),
     "rsi_series": (history.rsi_series, history.RSI_SERIES_SQL),
     "atr_series": (history.atr_series, history.ATR_SERIES_SQL),
     "true_range_series": (history.true_range_series, history.TRUE_RANGE_SERIES_SQL),
