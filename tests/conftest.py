@@ -7,11 +7,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from barwise.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from barwise.session import build_session
+
     session = build_session("local[4]", 4, "barwise-tests")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barwise-tests-"))
