@@ -46,6 +46,35 @@ todays_list AS (
   GROUP BY account, ticker, side, strategy
 )"""
 
+_PRICED_CTE = _TODAYS_LIST_CTE + """,
+latest_close AS (
+  SELECT ticker, arg_max(close, ts) AS current_price FROM (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY ticker, ts ORDER BY received_at DESC, volume DESC) AS pick
+      FROM minute_bars
+    ) WHERE pick = 1
+  ) GROUP BY ticker
+),
+priced AS (
+  SELECT w.account, w.ticker, w.side, w.strategy, w.price, l.current_price, w.price - l.current_price AS price_difference
+  FROM todays_list w LEFT JOIN latest_close l USING (ticker)
+)"""
+
+PRICED_WATCHLIST_SQL = "WITH" + _PRICED_CTE + """
+SELECT * FROM priced"""
+
+TRIGGERED_ENTRIES_SQL = "WITH" + _PRICED_CTE + """
+SELECT * FROM priced
+WHERE (side = 'buy' AND price_difference < 0) OR (side = 'sell' AND price_difference > 0)"""
+
+SIZE_ORDERS_SQL = "WITH" + _PRICED_CTE + """
+SELECT * FROM (
+  SELECT account, ticker, side, strategy, price, current_price,
+    CASE WHEN 500 * current_price <= 5000 THEN 500 ELSE CAST(trunc(5000 / current_price) AS BIGINT) END AS qty
+  FROM priced
+  WHERE (side = 'buy' AND price_difference < 0) OR (side = 'sell' AND price_difference > 0)
+) WHERE qty > 0"""
+
 EXCLUDE_HELD_SQL = "WITH" + _TODAYS_LIST_CTE + """
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = w.account AND t.ticker = w.ticker)"""

@@ -35,3 +35,20 @@ CASES = {
 def test_matches_duckdb(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), duck(sf001).sql(sql).df())
+
+
+TRADING_CASES = {
+    "priced_watchlist": (trading.priced_watchlist, trading.PRICED_WATCHLIST_SQL),
+    "triggered_entries": (trading.triggered_entries, trading.TRIGGERED_ENTRIES_SQL),
+    "size_orders": (trading.size_orders, trading.SIZE_ORDERS_SQL),
+    "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TRADING_CASES))
+def test_watchlist_jobs_match_duckdb_where_lists_exist(spark, data_root, name):
+    folder = f"{data_root}/sf0.1"
+    job, sql = TRADING_CASES[name]
+    expected = duck(folder).sql(sql).df()
+    assert len(expected) > 0 or name != "priced_watchlist"
+    assert_same(job(spark, folder), expected)
