@@ -75,6 +75,30 @@ SELECT * FROM (
   WHERE (side = 'buy' AND price_difference < 0) OR (side = 'sell' AND price_difference > 0)
 ) WHERE qty > 0"""
 
+FUND_ORDERS_SQL = SIZE_ORDERS_SQL.replace("WITH", "WITH sized AS (WITH", 1) + """),
+ranked AS (
+  SELECT s.*, a.buying_power,
+    CAST(CASE
+      WHEN (strategy LIKE '%EMA' OR strategy LIKE '%SMA') AND side = 'buy' THEN 1
+      WHEN (strategy LIKE '%EMA' OR strategy LIKE '%SMA') AND side = 'sell' THEN 2
+      WHEN strategy = 'H/D' THEN 3
+      WHEN strategy = 'BB' AND side = 'buy' THEN 4
+      WHEN strategy = 'BB' AND side = 'sell' THEN 5
+      WHEN strategy = 'Week' AND side = 'buy' THEN 6
+      WHEN strategy = 'Week' AND side = 'sell' THEN 7
+      ELSE 8 END AS INTEGER) AS priority
+  FROM sized s JOIN accounts a USING (account)
+),
+running AS (
+  SELECT *, sum(qty * current_price) OVER w AS cumulative_cost
+  FROM ranked WINDOW w AS (PARTITION BY account ORDER BY priority, ticker, strategy, side ROWS UNBOUNDED PRECEDING)
+)
+SELECT account, ticker, side, strategy, price, current_price, qty, priority, cumulative_cost FROM (
+  SELECT *, max(CASE WHEN cumulative_cost > buying_power THEN 1 ELSE 0 END)
+    OVER (PARTITION BY account ORDER BY priority, ticker, strategy, side ROWS UNBOUNDED PRECEDING) AS failed
+  FROM running
+) WHERE failed = 0"""
+
 EXCLUDE_HELD_SQL = "WITH" + _TODAYS_LIST_CTE + """
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = w.account AND t.ticker = w.ticker)"""

@@ -41,6 +41,7 @@ TRADING_CASES = {
     "priced_watchlist": (trading.priced_watchlist, trading.PRICED_WATCHLIST_SQL),
     "triggered_entries": (trading.triggered_entries, trading.TRIGGERED_ENTRIES_SQL),
     "size_orders": (trading.size_orders, trading.SIZE_ORDERS_SQL),
+    "fund_orders": (trading.fund_orders, trading.FUND_ORDERS_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
 }
 
