@@ -55,10 +55,13 @@ def clean_daily_bars(daily_bars: DataFrame) -> DataFrame:
 
     Rows with a missing or NaN open, high, low or close are dropped.  Among the
     remaining copies of a day, the earliest ``loaded_at`` wins, then the lowest
-    close.  The ``u_`` (unadjusted) columns become open, high, low, close, volume.
+    close, then the copy with the larger (non-null) volume.  The ``u_``
+    (unadjusted) columns become open, high, low, close, volume.
     """
     bars = complete_daily_rows(daily_bars)
-    w = Window.partitionBy("ticker").orderBy("trade_date", "loaded_at", "close", "volume")
+    w = Window.partitionBy("ticker").orderBy(
+        "trade_date", "loaded_at", "close", F.col("volume").desc_nulls_last(), "open", "high", "low"
+    )
     first_of_day = F.lag("trade_date").over(w)
     return (
         bars.withColumn("_prev_date", first_of_day)

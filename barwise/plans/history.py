@@ -26,7 +26,7 @@ CLEAN_BARS_CTE = """
 clean AS (
   SELECT ticker, trade_date, u_open AS open, u_high AS high, u_low AS low, u_close AS close, u_volume AS volume
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at, u_close) AS pick
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at, u_close, u_volume DESC NULLS LAST, u_open, u_high, u_low) AS pick
     FROM daily_bars
     WHERE isfinite(u_open) AND isfinite(u_high) AND isfinite(u_low) AND isfinite(u_close)
   ) WHERE pick = 1

@@ -17,7 +17,7 @@ from barwise.sources.tables import TableFolder, replace_and_read, write_table
 # DuckDB statements of the same results over the same tables (registered as views
 # under their names); tests compare the Spark jobs with them.
 HOLDINGS_SNAPSHOT_SQL = """
-SELECT p.account, p.symbol AS ticker,
+SELECT DISTINCT p.account, p.symbol AS ticker,
   TRY_CAST(p.current_price AS DOUBLE) AS current_price, TRY_CAST(p.lastday_price AS DOUBLE) AS lastday_price,
   TRY_CAST(p.qty AS BIGINT) AS qty, TRY_CAST(p.unrealized_plpc AS DOUBLE) AS unreal_pl
 FROM positions p

@@ -18,9 +18,39 @@ from barwise.operators.portfolio import active_accounts
 from barwise.operators.watchlists import WATCHLIST_COLUMNS, exclude_held
 from barwise.plans.common import AS_OF, clean_bars, funds, output_folder, tables, universe
 from barwise.sources import loads as L
+from barwise.plans.loading import QUOTES_CTE
 from barwise.sources import payloads as J
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
+# DuckDB statements of the same results over the same tables (registered as views
+# under their names, session time zone UTC); tests compare the Spark jobs with them.
+_CLEAN_QUOTES_CTE = """,
+clean_quotes AS (
+  SELECT ticker, close, week52_high, week52_low, week52_high - close AS high_diff, close - week52_low AS low_diff
+  FROM quotes WHERE week52_high IS NOT NULL AND week52_low IS NOT NULL
+)"""
+
+CLEAN_QUOTES_SQL = "WITH" + QUOTES_CTE + _CLEAN_QUOTES_CTE + """
+SELECT * FROM clean_quotes"""
+
+NEAR_52W_HIGH_SQL = "WITH" + QUOTES_CTE + _CLEAN_QUOTES_CTE + """
+SELECT * FROM clean_quotes WHERE high_diff < close * 0.02"""
+
+NEAR_52W_LOW_SQL = "WITH" + QUOTES_CTE + _CLEAN_QUOTES_CTE + """
+SELECT * FROM clean_quotes WHERE low_diff < close * 0.02"""
+
+PREMARKET_SCAN_SQL = "WITH" + QUOTES_CTE + _CLEAN_QUOTES_CTE + """
+SELECT 'high' AS list, * FROM clean_quotes WHERE high_diff < close * 0.02
+UNION ALL
+SELECT 'low' AS list, * FROM clean_quotes WHERE low_diff < close * 0.02"""
+
+BREAKOUT_SCREEN_SQL = "WITH" + QUOTES_CTE + """,
+last_trade AS (SELECT ticker, arg_max(price, seq) AS price FROM prints GROUP BY ticker),
+joined AS (SELECT q.ticker, q.week52_high, q.week52_low, t.price FROM quotes q JOIN last_trade t USING (ticker))
+SELECT ticker, 'buy' AS side, price, 'Week' AS strategy FROM joined WHERE week52_high > 0 AND price > week52_high
+UNION ALL
+SELECT ticker, 'sell' AS side, price, 'Week' AS strategy FROM joined WHERE week52_low > 0 AND price < week52_low"""
+
 
 def _quotes(t: TableFolder, as_of=AS_OF) -> DataFrame:
     return J.parse_quotes_json(t.quote_payloads, as_of)

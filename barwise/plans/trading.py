@@ -23,7 +23,7 @@ TRADE_LEVEL_COLUMNS = ["trade_id", "account", "ticker", "side", "entry_price", "
 # under their names); tests compare the Spark jobs with them.
 _LATEST_POSITIONS_CTE = """
 latest_positions AS (
-  SELECT p.account, p.symbol AS ticker, p.side,
+  SELECT DISTINCT p.account, p.symbol AS ticker, p.side,
     TRY_CAST(p.qty AS BIGINT) AS qty,
     TRY_CAST(p.avg_entry_price AS DOUBLE) AS avg_entry_price,
     TRY_CAST(p.unrealized_pl AS DOUBLE) AS unrealized_pl

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barwise.plans import history, intraday, rebalancing, trading
+from barwise.plans import history, intraday, loading, rebalancing, screening, trading
 from tests.frames import assert_same, duck
 
 CASES = {
@@ -24,6 +24,18 @@ CASES = {
     "fifteen_minute_candles": (intraday.fifteen_minute_candles, intraday.FIFTEEN_MINUTE_CANDLES_SQL),
     "print_minute_bars": (intraday.print_minute_bars, intraday.PRINT_MINUTE_BARS_SQL),
     "last_trade_per_ticker": (intraday.last_trade_per_ticker, intraday.LAST_TRADE_PER_TICKER_SQL),
+    "history_payload_bars": (loading.history_payload_bars, loading.HISTORY_PAYLOAD_BARS_SQL),
+    "previous_payload_bars": (loading.previous_payload_bars, loading.PREVIOUS_PAYLOAD_BARS_SQL),
+    "history_backfill": (loading.history_backfill, loading.HISTORY_BACKFILL_SQL),
+    "daily_bar_refresh": (loading.daily_bar_refresh, loading.DAILY_BAR_REFRESH_SQL),
+    "stale_tickers": (loading.stale_tickers, loading.STALE_TICKERS_SQL),
+    "universe_load": (loading.universe_load, loading.UNIVERSE_LOAD_SQL),
+    "quote_payload_rows": (loading.quote_payload_rows, loading.QUOTE_PAYLOAD_ROWS_SQL),
+    "clean_quotes": (screening.clean_quotes, screening.CLEAN_QUOTES_SQL),
+    "near_52w_high": (screening.near_52w_high, screening.NEAR_52W_HIGH_SQL),
+    "near_52w_low": (screening.near_52w_low, screening.NEAR_52W_LOW_SQL),
+    "premarket_scan": (screening.premarket_scan, screening.PREMARKET_SCAN_SQL),
+    "breakout_screen": (screening.breakout_screen, screening.BREAKOUT_SCREEN_SQL),
     "positions_to_trades": (trading.positions_to_trades, trading.POSITIONS_TO_TRADES_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
     "holdings_snapshot": (rebalancing.holdings_snapshot, rebalancing.HOLDINGS_SNAPSHOT_SQL),
@@ -32,9 +44,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb(spark, sf001, name):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, data_root, scale, name):
+    folder = f"{data_root}/{scale}"
     job, sql = CASES[name]
-    assert_same(job(spark, sf001), duck(sf001).sql(sql).df())
+    assert_same(job(spark, folder), duck(folder).sql(sql).df())
 
 
 TRADING_CASES = {
