@@ -18,6 +18,7 @@ from barwise.operators.portfolio import active_accounts
 from barwise.operators.watchlists import WATCHLIST_COLUMNS, exclude_held
 from barwise.plans.common import AS_OF, clean_bars, funds, output_folder, tables, universe
 from barwise.sources import loads as L
+from barwise.plans import sql_parts as SQL
 from barwise.plans.loading import QUOTES_CTE
 from barwise.sources import payloads as J
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
@@ -51,6 +52,117 @@ SELECT ticker, 'buy' AS side, price, 'Week' AS strategy FROM joined WHERE week52
 UNION ALL
 SELECT ticker, 'sell' AS side, price, 'Week' AS strategy FROM joined WHERE week52_low > 0 AND price < week52_low"""
 
+_SCREEN_BASE = "WITH RECURSIVE" + SQL.CLEAN_BARS + "," + SQL.UNIVERSE + """,
+member_bars AS (SELECT * FROM clean WHERE ticker IN (SELECT ticker FROM members))"""
+
+MA_CROSSOVER_SCREEN_SQL = _SCREEN_BASE + "," + SQL.newest_cut("cut", "member_bars", 120) + "," + SQL.ema(
+    "e20", "cut", 20
+) + """,
+ranked AS (
+  SELECT c.ticker, c.close, c.high, c.low, e.ema,
+    row_number() OVER (PARTITION BY c.ticker ORDER BY c.rn DESC) AS k
+  FROM cut c LEFT JOIN e20 e USING (ticker, rn)
+),
+pairs AS (
+  SELECT t.ticker, t.close AS c_t, t.high AS h_t, t.low AS l_t, t.ema AS a_t, p.close AS c_p, p.ema AS a_p
+  FROM ranked t JOIN ranked p ON p.ticker = t.ticker AND t.k = 1 AND p.k = 2
+)
+SELECT ticker, 'buy' AS side, h_t AS price, '20EMA' AS strategy FROM pairs
+WHERE c_t - a_t > 1e-9 AND c_p - a_p < -1e-9 AND h_t - 10 > 1e-9
+UNION ALL
+SELECT ticker, 'sell', l_t, '20EMA' FROM pairs
+WHERE c_t - a_t < -1e-9 AND c_p - a_p > 1e-9 AND h_t - 10 > 1e-9"""
+
+CANDLE_SCREEN_SQL = _SCREEN_BASE + "," + SQL.newest_cut("cut", "member_bars", 12) + """,
+parts AS (
+  SELECT ticker, rn, open, high, low, close,
+    abs(close - open) AS body, high - greatest(open, close) AS upper_shadow, least(open, close) - low AS lower_shadow,
+    avg(high - low) OVER (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS range10,
+    avg(abs(close - open)) OVER (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS body10,
+    avg(high - low) OVER (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 6 PRECEDING AND 2 PRECEDING) AS mid_range,
+    lag(low) OVER (PARTITION BY ticker ORDER BY rn) AS prev_low,
+    max(rn) OVER (PARTITION BY ticker) AS last_rn
+  FROM cut
+)
+SELECT ticker, 'buy' AS side, high AS price, 'H/D' AS strategy FROM parts
+WHERE rn = last_rn AND (
+  (rn >= 10 AND body - 0.1 * range10 <= 1e-9)
+  OR (rn >= 11 AND body - body10 < -1e-9 AND lower_shadow - body > 1e-9 AND upper_shadow - 0.1 * range10 < -1e-9
+      AND least(open, close) - (prev_low + 0.2 * mid_range) <= 1e-9)
+)"""
+
+BOLLINGER_SCREEN_SQL = _SCREEN_BASE + "," + SQL.newest_cut("cut", "member_bars", 100) + """,
+ind AS (
+  SELECT ticker, rn, high, low,
+    CASE WHEN count(*) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma50,
+    CASE WHEN count(*) OVER w20 = 20 THEN avg(close) OVER w20 END AS mid,
+    stddev_pop(close) OVER w20 AS sd,
+    count(*) OVER (PARTITION BY ticker) AS n_rows,
+    max(rn) OVER (PARTITION BY ticker) AS last_rn
+  FROM cut
+  WINDOW w50 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+flagged AS (
+  SELECT *,
+    high - (mid + 2 * sd) > 1e-9 AND sma50 - lag(sma50, 2) OVER (PARTITION BY ticker ORDER BY rn) < -1e-9 AS sell,
+    low - (mid - 2 * sd) < -1e-9 AND sma50 - lag(sma50, 2) OVER (PARTITION BY ticker ORDER BY rn) > 1e-9 AS buy
+  FROM ind
+)
+SELECT ticker, CASE WHEN sell THEN 'sell' ELSE 'buy' END AS side, CASE WHEN sell THEN low ELSE high END AS price,
+  'BB' AS strategy
+FROM flagged WHERE rn = last_rn AND n_rows >= 52 AND (sell OR buy)"""
+
+VOLATILITY_REGIME_SQL = "WITH RECURSIVE" + QUOTES_CTE + "," + SQL.CLEAN_BARS + """,
+quoted AS (SELECT ticker, close AS last_close FROM quotes WHERE close IS NOT NULL),""" + SQL.numbered(
+    "hist", "clean", "WHERE trade_date <= DATE '2024-12-31' AND ticker IN (SELECT ticker FROM quoted)"
+) + "," + SQL.ema("e20", "hist", 20) + "," + SQL.ema("e50", "hist", 50) + """
+SELECT q.ticker, q.last_close, CAST(
+  coalesce(s10.v < q.last_close, false)::INTEGER + coalesce(s20.v < q.last_close, false)::INTEGER
+  + coalesce(s50.v < q.last_close, false)::INTEGER + coalesce(s100.v < q.last_close, false)::INTEGER
+  + coalesce(s200.v < q.last_close, false)::INTEGER + coalesce(x20.v < q.last_close, false)::INTEGER
+  + coalesce(x50.v < q.last_close, false)::INTEGER AS INTEGER) AS bear_count
+FROM quoted q
+JOIN (SELECT DISTINCT ticker FROM hist) h USING (ticker)
+LEFT JOIN """ + SQL.sma_last("hist", 10) + """ s10 USING (ticker)
+LEFT JOIN """ + SQL.sma_last("hist", 20) + """ s20 USING (ticker)
+LEFT JOIN """ + SQL.sma_last("hist", 50) + """ s50 USING (ticker)
+LEFT JOIN """ + SQL.sma_last("hist", 100) + """ s100 USING (ticker)
+LEFT JOIN """ + SQL.sma_last("hist", 200) + """ s200 USING (ticker)
+LEFT JOIN """ + SQL.last_of("e20", "hist") + """ x20 USING (ticker)
+LEFT JOIN """ + SQL.last_of("e50", "hist") + """ x50 USING (ticker)"""
+
+_PERIODS = (5, 10, 20, 50, 100, 200)
+
+STRENGTH_CTE = SQL.CLEAN_BARS + "," + SQL.FUNDS + "," + SQL.numbered(
+    "year",
+    "clean",
+    "WHERE ticker IN (SELECT ticker FROM funds) AND trade_date > DATE '2023-12-31' AND trade_date <= DATE '2024-12-31'",
+) + "".join("," + SQL.ema(f"e{n}", "year", n) for n in _PERIODS) + "," + SQL.rsi("r14", "year") + "," + SQL.macd_line(
+    "m", "year"
+) + """,
+last_close AS (SELECT ticker, arg_max(close, rn) AS last_close FROM year GROUP BY ticker),
+scored AS (
+  SELECT l.ticker, CAST(""" + " + ".join(
+    [f"coalesce(s{n}.v < l.last_close, false)::INTEGER" for n in _PERIODS]
+    + [f"coalesce(x{n}.v < l.last_close, false)::INTEGER" for n in _PERIODS]
+) + """
+    + CASE WHEN rr.v < 30 THEN 2 WHEN rr.v > 70 THEN -2 ELSE 0 END
+    + CASE WHEN mm.v > 0 THEN 1 ELSE -1 END AS INTEGER) AS points, l.last_close
+  FROM last_close l""" + "".join(
+    f"\n  LEFT JOIN {SQL.sma_last('year', n)} s{n} USING (ticker)" for n in _PERIODS
+) + "".join(f"\n  LEFT JOIN {SQL.last_of(f'e{n}', 'year')} x{n} USING (ticker)" for n in _PERIODS) + """
+  LEFT JOIN """ + SQL.last_of("r14", "year") + """ rr USING (ticker)
+  LEFT JOIN """ + SQL.last_of("m", "year") + """ mm USING (ticker)
+),
+strength AS (
+  SELECT ticker, points, last_close, CAST(row_number() OVER (ORDER BY points DESC, ticker) AS INTEGER) AS rank
+  FROM scored
+)"""
+
+STRENGTH_SCORE_SQL = "WITH RECURSIVE" + STRENGTH_CTE + """
+SELECT * FROM strength"""
+
 
 def _quotes(t: TableFolder, as_of=AS_OF) -> DataFrame:
     return J.parse_quotes_json(t.quote_payloads, as_of)

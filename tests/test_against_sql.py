@@ -35,6 +35,11 @@ CASES = {
     "near_52w_high": (screening.near_52w_high, screening.NEAR_52W_HIGH_SQL),
     "near_52w_low": (screening.near_52w_low, screening.NEAR_52W_LOW_SQL),
     "premarket_scan": (screening.premarket_scan, screening.PREMARKET_SCAN_SQL),
+    "ma_crossover_screen": (screening.ma_crossover_screen, screening.MA_CROSSOVER_SCREEN_SQL),
+    "candle_screen": (screening.candle_screen, screening.CANDLE_SCREEN_SQL),
+    "bollinger_screen": (screening.bollinger_screen, screening.BOLLINGER_SCREEN_SQL),
+    "volatility_regime": (screening.volatility_regime, screening.VOLATILITY_REGIME_SQL),
+    "strength_score": (screening.strength_score, screening.STRENGTH_SCORE_SQL),
     "breakout_screen": (screening.breakout_screen, screening.BREAKOUT_SCREEN_SQL),
     "positions_to_trades": (trading.positions_to_trades, trading.POSITIONS_TO_TRADES_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
