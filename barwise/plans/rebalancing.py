@@ -10,6 +10,7 @@ from barwise.operators import orders as O
 from barwise.operators import portfolio as PF
 from barwise.operators import trades as TR
 from barwise.operators.screens import strength_score
+from barwise.plans.screening import STRENGTH_CTE
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, funds, output_folder, tables
 from barwise.session import shared_folder
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
@@ -32,6 +33,45 @@ UNION ALL
 SELECT account, DATE '2024-12-31', portfolio_value FROM accounts
 WHERE status = 'ACTIVE' AND account NOT IN (SELECT account FROM parsed WHERE log_date = DATE '2024-12-31')"""
 
+_REBALANCE_CTE = STRENGTH_CTE + """,
+totals AS (SELECT sum(points) AS total FROM strength),
+allocation AS (
+  SELECT a.account, s.ticker, s.points, s.points / t.total AS weight,
+    CAST(trunc(a.portfolio_value * (s.points / t.total) / s.last_close) AS BIGINT) AS target_shares
+  FROM accounts a, strength s, totals t
+  WHERE a.family = 'index' AND a.status = 'ACTIVE' AND t.total <> 0
+),
+held AS (
+  SELECT DISTINCT p.account, p.symbol AS ticker, TRY_CAST(p.qty AS BIGINT) AS qty
+  FROM positions p
+  JOIN (SELECT account, max(snapshot_at) AS snapshot_at FROM positions GROUP BY account) l
+    ON p.account = l.account AND p.snapshot_at = l.snapshot_at
+),
+deltas AS (
+  SELECT a.account, a.ticker, a.target_shares,
+    CASE WHEN h.ticker IS NULL THEN 0 ELSE h.qty END AS held_qty,
+    a.target_shares - CASE WHEN h.ticker IS NULL THEN 0 ELSE h.qty END AS delta
+  FROM allocation a LEFT JOIN held h ON h.account = a.account AND h.ticker = a.ticker
+),
+orders AS (
+  SELECT account, ticker, CASE WHEN delta < 0 THEN 'sell' ELSE 'buy' END AS side, abs(delta) AS qty,
+    'index' AS strategy,
+    CAST(row_number() OVER (PARTITION BY account ORDER BY CASE WHEN delta < 0 THEN 0 ELSE 1 END, ticker) AS INTEGER)
+      AS order_no
+  FROM deltas WHERE delta <> 0
+)"""
+
+TARGET_ALLOCATION_SQL = "WITH RECURSIVE" + _REBALANCE_CTE + """
+SELECT * FROM allocation"""
+
+REBALANCE_DELTAS_SQL = "WITH RECURSIVE" + _REBALANCE_CTE + """
+SELECT * FROM deltas"""
+
+REBALANCE_ORDERS_SQL = "WITH RECURSIVE" + _REBALANCE_CTE + """
+SELECT * FROM orders"""
+
+INDEX_REBALANCE_SQL = REBALANCE_ORDERS_SQL
+
 
 def _allocation(t: TableFolder, as_of=AS_OF) -> DataFrame:
     bars = clean_bars(t, upto=as_of, after=year_before(to_date(as_of)))

@@ -163,6 +163,20 @@ strength AS (
 STRENGTH_SCORE_SQL = "WITH RECURSIVE" + STRENGTH_CTE + """
 SELECT * FROM strength"""
 
+MORNING_WATCHLISTS_SQL = """
+WITH screened AS (
+  (""" + MA_CROSSOVER_SCREEN_SQL + """)
+  UNION ALL (""" + CANDLE_SCREEN_SQL + """)
+  UNION ALL (""" + BOLLINGER_SCREEN_SQL + """)
+),
+week AS (""" + BREAKOUT_SCREEN_SQL + """)
+SELECT a.account, s.ticker, s.side, s.price, s.strategy
+FROM accounts a, screened s WHERE a.status = 'ACTIVE' AND a.family = 'swing'
+UNION
+SELECT a.account, w.ticker, w.side, w.price, w.strategy
+FROM accounts a, week w WHERE a.status = 'ACTIVE' AND a.family = 'breakout'
+  AND NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = a.account AND t.ticker = w.ticker)"""
+
 
 def _quotes(t: TableFolder, as_of=AS_OF) -> DataFrame:
     return J.parse_quotes_json(t.quote_payloads, as_of)
@@ -279,5 +293,5 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
     breakout = exclude_held(
         active_accounts(accounts, "breakout").select("account").crossJoin(week), t.open_trades
     )
-    lists = swing.unionByName(breakout).select(*WATCHLIST_COLUMNS).distinct()
+    lists = swing.unionByName(breakout).select("account", "ticker", "side", "price", "strategy").distinct()
     return replace_and_read(lists, f"{out}/watchlist")

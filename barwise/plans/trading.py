@@ -14,6 +14,8 @@ from barwise.operators import orders as O
 from barwise.operators import trades as TR
 from barwise.operators import watchlists as W
 from barwise.operators.bars import latest_bar, latest_candle, resample_bars
+from barwise.plans import sql_parts as SQL
+from barwise.plans.rebalancing import REBALANCE_ORDERS_SQL, rebalance_orders_of
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, corrected_minutes, output_folder, tables
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
@@ -99,6 +101,106 @@ SELECT account, ticker, side, strategy, price, current_price, qty, priority, cum
   FROM running
 ) WHERE failed = 0"""
 
+_LEVELS_CTE = SQL.CLEAN_BARS + "," + SQL.newest_cut("recent", "clean", 30, upto=None) + "," + SQL.ema(
+    "e20", "recent", 20
+) + """,
+stop_fill AS """ + SQL.last_of("e20", "recent") + """,
+stops AS (
+  SELECT t.*, CASE WHEN t.stop_price IS NULL OR t.stop_price = 0 THEN f.v ELSE t.stop_price END AS stop_level
+  FROM open_trades t LEFT JOIN stop_fill f USING (ticker)
+),
+levels AS (
+  SELECT trade_id, account, ticker, side, qty, strategy, unrealized_pl, entry_price, stop_level AS stop_price,
+    CASE WHEN target_price IS NULL OR target_price = 0 THEN entry_price + (entry_price - stop_level) * 2
+         ELSE target_price END AS target_price
+  FROM stops
+)"""
+
+STOP_LEVELS_SQL = "WITH RECURSIVE" + _LEVELS_CTE + """
+SELECT trade_id, account, ticker, side, entry_price, stop_price FROM levels"""
+
+TARGET_LEVELS_SQL = "WITH RECURSIVE" + _LEVELS_CTE + """
+SELECT trade_id, account, ticker, side, entry_price, stop_price, target_price FROM levels"""
+
+_CANDLE_CTE = """
+corrected AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, ts ORDER BY received_at DESC, volume DESC) AS pick
+    FROM minute_bars
+  ) WHERE pick = 1
+),
+candles AS (
+  SELECT ticker, window_start, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close
+  FROM (SELECT *, to_timestamp(floor(epoch(ts) / 900) * 900) AS window_start FROM corrected)
+  GROUP BY ticker, window_start
+),
+latest_candle AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY window_start DESC) AS k FROM candles)
+  WHERE k = 1
+)"""
+
+_EXITS_CTE = _LEVELS_CTE + "," + _CANDLE_CTE + """,
+exits AS (
+  SELECT l.trade_id, l.account, l.ticker, l.side, l.qty,
+    CASE
+      WHEN (l.side = 'buy' AND c.close < l.stop_price) OR (l.side = 'sell' AND c.close > l.stop_price) THEN 'Stoploss'
+      WHEN (l.side = 'buy' AND c.high > l.target_price) OR (l.side = 'sell' AND c.low < l.target_price) THEN 'Target'
+    END AS reason,
+    c.window_start, c.close
+  FROM levels l JOIN latest_candle c USING (ticker)
+)"""
+
+EXIT_SIGNALS_SQL = "WITH RECURSIVE" + _EXITS_CTE + """
+SELECT * FROM exits WHERE reason IS NOT NULL"""
+
+CLOSING_ORDERS_SQL = "WITH RECURSIVE" + _EXITS_CTE + """
+SELECT trade_id, account, ticker, CASE WHEN side = 'buy' THEN 'sell' ELSE 'buy' END AS side, abs(qty) AS qty, reason
+FROM exits WHERE reason IS NOT NULL"""
+
+MARK_TRADES_SQL = "WITH" + _LATEST_POSITIONS_CTE + "," + _CANDLE_CTE + """,
+held AS (
+  SELECT DISTINCT p.account, p.symbol AS ticker,
+    TRY_CAST(p.cost_basis AS DOUBLE) AS cost_basis, TRY_CAST(p.avg_entry_price AS DOUBLE) AS pos_entry,
+    TRY_CAST(p.current_price AS DOUBLE) AS current_price, TRY_CAST(p.unrealized_pl AS DOUBLE) AS pos_pl
+  FROM positions p
+  JOIN (SELECT account, max(snapshot_at) AS snapshot_at FROM positions GROUP BY account) l
+    ON p.account = l.account AND p.snapshot_at = l.snapshot_at
+)
+SELECT t.trade_id, t.account, t.ticker,
+  CASE WHEN h.ticker IS NOT NULL THEN h.pos_entry ELSE t.entry_price END AS entry_price,
+  h.cost_basis, h.current_price,
+  CASE WHEN h.ticker IS NOT NULL THEN h.pos_pl ELSE t.unrealized_pl END AS unrealized_pl,
+  c.window_start, c.high AS candle_high, c.low AS candle_low, c.close AS candle_close
+FROM open_trades t
+LEFT JOIN held h ON h.account = t.account AND h.ticker = t.ticker
+LEFT JOIN latest_candle c ON c.ticker = t.ticker"""
+
+ACTIVE_TRADES_SNAPSHOT_SQL = """
+WITH kept AS (""" + "WITH RECURSIVE" + _EXITS_CTE + """
+  SELECT account, ticker, qty, entry_price, stop_price, target_price, strategy, unrealized_pl FROM levels
+  WHERE trade_id NOT IN (SELECT trade_id FROM exits WHERE reason IS NOT NULL)
+),
+funded AS (""" + FUND_ORDERS_SQL + """)
+SELECT * FROM kept
+UNION ALL
+SELECT account, ticker, CASE WHEN side = 'sell' THEN -qty ELSE qty END, current_price, CAST(NULL AS DOUBLE),
+  CAST(NULL AS DOUBLE), strategy, CAST(NULL AS DOUBLE)
+FROM funded"""
+
+TRADE_HISTORY_ROWS_SQL = """
+WITH funded AS (""" + FUND_ORDERS_SQL + """),
+rebalanced AS (""" + REBALANCE_ORDERS_SQL + """),
+exited AS (""" + "WITH RECURSIVE" + _EXITS_CTE + """ SELECT * FROM exits WHERE reason IS NOT NULL),
+marked AS (""" + MARK_TRADES_SQL + """)
+SELECT account, ticker, side, strategy, 'Initiated trade' AS action, TIMESTAMP '2024-12-31 21:00:00' AS ts,
+  abs(qty) AS size, CAST(NULL AS DOUBLE) AS result FROM funded
+UNION ALL
+SELECT account, ticker, side, 'index', 'Rebalanced', TIMESTAMP '2024-12-31 21:00:00', abs(qty), CAST(NULL AS DOUBLE)
+FROM rebalanced
+UNION ALL
+SELECT x.account, x.ticker, x.side, t.strategy, x.reason, TIMESTAMP '2024-12-31 21:00:00', abs(x.qty), m.unrealized_pl
+FROM exited x JOIN open_trades t USING (trade_id) LEFT JOIN marked m USING (trade_id)"""
+
 EXCLUDE_HELD_SQL = "WITH" + _TODAYS_LIST_CTE + """
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = w.account AND t.ticker = w.ticker)"""
@@ -223,8 +325,6 @@ def active_trades_snapshot(spark: SparkSession, folder: str, day=AS_OF, target:
 
 
 def _history(t: TableFolder, day=AS_OF, ts=RUN_TS, as_of=AS_OF) -> DataFrame:
-    from barwise.plans.rebalancing import rebalance_orders_of
-
     candles = _candles(t)
     levels = _levels(t)
     return TR.trade_history(

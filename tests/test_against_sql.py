@@ -40,9 +40,21 @@ CASES = {
     "bollinger_screen": (screening.bollinger_screen, screening.BOLLINGER_SCREEN_SQL),
     "volatility_regime": (screening.volatility_regime, screening.VOLATILITY_REGIME_SQL),
     "strength_score": (screening.strength_score, screening.STRENGTH_SCORE_SQL),
+    "morning_watchlists": (screening.morning_watchlists, screening.MORNING_WATCHLISTS_SQL),
     "breakout_screen": (screening.breakout_screen, screening.BREAKOUT_SCREEN_SQL),
     "positions_to_trades": (trading.positions_to_trades, trading.POSITIONS_TO_TRADES_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
+    "stop_levels": (trading.stop_levels, trading.STOP_LEVELS_SQL),
+    "target_levels": (trading.target_levels, trading.TARGET_LEVELS_SQL),
+    "exit_signals": (trading.exit_signals, trading.EXIT_SIGNALS_SQL),
+    "closing_orders": (trading.closing_orders, trading.CLOSING_ORDERS_SQL),
+    "mark_trades": (trading.mark_trades, trading.MARK_TRADES_SQL),
+    "trade_history_rows": (trading.trade_history_rows, trading.TRADE_HISTORY_ROWS_SQL),
+    "active_trades_snapshot": (trading.active_trades_snapshot, trading.ACTIVE_TRADES_SNAPSHOT_SQL),
+    "target_allocation": (rebalancing.target_allocation, rebalancing.TARGET_ALLOCATION_SQL),
+    "rebalance_deltas": (rebalancing.rebalance_deltas, rebalancing.REBALANCE_DELTAS_SQL),
+    "rebalance_orders": (rebalancing.rebalance_orders, rebalancing.REBALANCE_ORDERS_SQL),
+    "index_rebalance": (rebalancing.index_rebalance, rebalancing.INDEX_REBALANCE_SQL),
     "holdings_snapshot": (rebalancing.holdings_snapshot, rebalancing.HOLDINGS_SNAPSHOT_SQL),
     "portfolio_value_log": (rebalancing.portfolio_value_log, rebalancing.PORTFOLIO_VALUE_LOG_SQL),
 }
@@ -61,6 +73,8 @@ TRADING_CASES = {
     "triggered_entries": (trading.triggered_entries, trading.TRIGGERED_ENTRIES_SQL),
     "size_orders": (trading.size_orders, trading.SIZE_ORDERS_SQL),
     "fund_orders": (trading.fund_orders, trading.FUND_ORDERS_SQL),
+    "active_trades_snapshot": (trading.active_trades_snapshot, trading.ACTIVE_TRADES_SNAPSHOT_SQL),
+    "trade_history_rows": (trading.trade_history_rows, trading.TRADE_HISTORY_ROWS_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
 }
 
