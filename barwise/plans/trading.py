@@ -201,6 +201,14 @@ UNION ALL
 SELECT x.account, x.ticker, x.side, t.strategy, x.reason, TIMESTAMP '2024-12-31 21:00:00', abs(x.qty), m.unrealized_pl
 FROM exited x JOIN open_trades t USING (trade_id) LEFT JOIN marked m USING (trade_id)"""
 
+PRUNE_TRIGGERED_SQL = "WITH" + _PRICED_CTE + """,
+triggered AS (
+  SELECT DISTINCT account, ticker FROM priced
+  WHERE (side = 'buy' AND price_difference < 0) OR (side = 'sell' AND price_difference > 0)
+)
+SELECT account, ticker, side, strategy, price FROM todays_list w
+WHERE NOT EXISTS (SELECT 1 FROM triggered t WHERE t.account = w.account AND t.ticker = w.ticker)"""
+
 EXCLUDE_HELD_SQL = "WITH" + _TODAYS_LIST_CTE + """
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = w.account AND t.ticker = w.ticker)"""

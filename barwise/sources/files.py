@@ -96,7 +96,9 @@ def unpivot_bars(wide: DataFrame, time_col: str = "ts") -> DataFrame:
     tickers = [c for c in wide.columns if c != time_col]
     if not tickers:
         raise ValueError("the panel has no ticker columns")
-    long = wide.unpivot(time_col, tickers, "ticker", "bar")
+    # Tickers may hold dots (share classes such as BRK.B): quote each name as a column.
+    cells = [F.col("`" + c.replace("`", "``") + "`") for c in tickers]
+    long = wide.unpivot([F.col(time_col)], cells, "ticker", "bar")
     return long.where(F.col("bar").isNotNull()).select(
         "ticker",
         F.col(time_col).alias("ts"),

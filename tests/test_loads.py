@@ -53,3 +53,15 @@ def test_backfill_is_repeatable(spark, sf001):
     a = loading.history_backfill(spark, sf001)
     b = loading.history_backfill(spark, sf001)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_unpivot_keeps_dotted_tickers(spark):
+    from barwise.sources.files import unpivot_bars
+
+    wide = spark.createDataFrame(
+        [(T0, (1.0, 2.0, 0.5, 1.5, 10), None), (T0 + dt.timedelta(minutes=1), (1.5, 2.5, 1.0, 2.0, 20), (5.0, 6.0, 4.0, 5.5, 7))],
+        "ts timestamp, `BRK.B` struct<open:double,high:double,low:double,close:double,volume:bigint>,"
+        " XYZ struct<open:double,high:double,low:double,close:double,volume:bigint>",
+    )
+    got = sorted((r.ticker, r.ts, r.close) for r in unpivot_bars(wide).collect())
+    assert got == [("BRK.B", T0, 1.5), ("BRK.B", T0 + dt.timedelta(minutes=1), 2.0), ("XYZ", T0 + dt.timedelta(minutes=1), 5.5)]
