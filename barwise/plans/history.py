@@ -15,6 +15,7 @@ from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.operators import patterns as P
 from barwise.operators.crossovers import crossovers, feature_table
+from barwise.plans import sql_parts as SQL
 from barwise.plans.common import AS_OF, clean_bars, funds, output_folder, tables
 from barwise.sources.tables import replace_and_read
 
@@ -179,6 +180,77 @@ SELECT ticker, trade_date,
             AND least(open, close) - (prev_low + 0.2 * mid_range) <= 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS hammer
 FROM parts"""
 
+INDICATOR_FEATURE_TABLE_SQL = "WITH RECURSIVE" + CLEAN_BARS_CTE + "," + SQL.ema("e9", "numbered", 9) + "," + SQL.ema(
+    "e20", "numbered", 20
+) + "," + SQL.rsi("r14", "numbered") + """,
+pair(ticker, rn, fast, slow) AS (
+  SELECT ticker, 25, sum(close) FILTER (WHERE rn >= 14) / 12.0, sum(close) / 26.0
+  FROM numbered WHERE rn <= 25 GROUP BY ticker HAVING count(*) = 26
+  UNION ALL
+  SELECT n.ticker, n.rn, (n.close - p.fast) * (2.0::DOUBLE / 13.0) + p.fast, (n.close - p.slow) * (2.0::DOUBLE / 27.0) + p.slow
+  FROM pair p JOIN numbered n ON n.ticker = p.ticker AND n.rn = p.rn + 1
+),
+lines AS (SELECT ticker, rn, fast - slow AS line FROM pair),
+sig(ticker, rn, s) AS (
+  SELECT ticker, 33, sum(line) / 9.0 FROM lines WHERE rn <= 33 GROUP BY ticker HAVING count(*) = 9
+  UNION ALL
+  SELECT l.ticker, l.rn, (l.line - g.s) * (2.0::DOUBLE / 10.0) + g.s FROM sig g JOIN lines l ON l.ticker = g.ticker AND l.rn = g.rn + 1
+),
+ranges AS (
+  SELECT ticker, rn,
+    CASE WHEN lag(close) OVER w IS NOT NULL
+      THEN greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w)) END AS tr
+  FROM numbered WINDOW w AS (PARTITION BY ticker ORDER BY rn)
+),
+atr(ticker, rn, a) AS (
+  SELECT ticker, 14, sum(tr) / 14.0 FROM ranges WHERE rn BETWEEN 1 AND 14 GROUP BY ticker HAVING count(*) = 14
+  UNION ALL
+  SELECT r.ticker, r.rn, (w.a * 13 + r.tr) / 14.0 FROM atr w JOIN ranges r ON r.ticker = w.ticker AND r.rn = w.rn + 1
+),
+windows AS (
+  SELECT ticker, trade_date, rn, open, high, low, close,
+    CASE WHEN count(*) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma50,
+    CASE WHEN count(*) OVER w100 = 100 THEN avg(close) OVER w100 END AS sma100,
+    CASE WHEN count(*) OVER w200 = 200 THEN avg(close) OVER w200 END AS sma200,
+    CASE WHEN count(*) OVER w20 = 20 THEN avg(close) OVER w20 END AS mid,
+    stddev_pop(close) OVER w20 AS sd,
+    abs(close - open) AS body, high - greatest(open, close) AS upper_shadow, least(open, close) - low AS lower_shadow,
+    avg(high - low) OVER p10 AS range10, avg(abs(close - open)) OVER p10 AS body10,
+    avg(high - low) OVER (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 6 PRECEDING AND 2 PRECEDING) AS mid_range,
+    lag(low) OVER (PARTITION BY ticker ORDER BY rn) AS prev_low
+  FROM numbered
+  WINDOW w20 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w100 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 99 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 199 PRECEDING AND CURRENT ROW),
+         p10 AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+),
+features AS (
+  SELECT w.ticker, w.trade_date, w.open, w.high, w.low, w.close, e9.ema AS ema9, e20.ema AS ema20,
+    w.sma50, w.sma100, w.sma200,
+    CASE WHEN g.s IS NOT NULL THEN l.line END AS macd, g.s AS macd_signal, l.line - g.s AS macd_hist,
+    r14.ema AS rsi14, a.a AS atr14, w.mid + 2 * w.sd AS bb_upper, w.mid AS bb_middle, w.mid - 2 * w.sd AS bb_lower,
+    CAST(CASE WHEN w.rn >= 10 AND w.body - 0.1 * w.range10 <= 1e-9 AND w.upper_shadow - 0.1 * w.range10 < -1e-9
+              AND w.lower_shadow - 0.1 * w.range10 > 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS dragonfly,
+    CAST(CASE WHEN w.rn >= 11 AND w.body - w.body10 < -1e-9 AND w.lower_shadow - w.body > 1e-9
+              AND w.upper_shadow - 0.1 * w.range10 < -1e-9
+              AND least(w.open, w.close) - (w.prev_low + 0.2 * w.mid_range) <= 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS hammer,
+    CAST(CASE WHEN w.rn >= 10 AND w.body - 0.1 * w.range10 <= 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS doji
+  FROM windows w
+  LEFT JOIN e9 USING (ticker, rn) LEFT JOIN e20 USING (ticker, rn) LEFT JOIN lines l USING (ticker, rn)
+  LEFT JOIN sig g USING (ticker, rn) LEFT JOIN r14 USING (ticker, rn) LEFT JOIN atr a USING (ticker, rn)
+),
+complete AS (
+  SELECT *, CASE WHEN abs(close - ema20) < 1e-9 THEN 0 WHEN close > ema20 THEN 1 ELSE -1 END AS s FROM features
+  WHERE ema9 IS NOT NULL AND ema20 IS NOT NULL AND sma50 IS NOT NULL AND sma100 IS NOT NULL AND sma200 IS NOT NULL
+    AND macd IS NOT NULL AND macd_signal IS NOT NULL AND macd_hist IS NOT NULL AND rsi14 IS NOT NULL
+    AND atr14 IS NOT NULL AND bb_upper IS NOT NULL AND bb_middle IS NOT NULL AND bb_lower IS NOT NULL
+)
+SELECT * EXCLUDE (s),
+  coalesce(s > 0 AND lag(s) OVER w < 0, false) AS cross_above,
+  coalesce(s < 0 AND lag(s) OVER w > 0, false) AS cross_below
+FROM complete WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)"""
+
 
 def recent_bars(spark: SparkSession, folder: str, n: int = 20, as_of=AS_OF) -> DataFrame:
     """The newest ``n`` clean bars of every ticker up to ``as_of``; rank 1 is the newest."""

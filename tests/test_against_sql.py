@@ -15,6 +15,7 @@ CASES = {
     "macd_series": (history.macd_series, history.MACD_SERIES_SQL),
     "rsi_series": (history.rsi_series, history.RSI_SERIES_SQL),
     "atr_series": (history.atr_series, history.ATR_SERIES_SQL),
+    "indicator_feature_table": (history.indicator_feature_table, history.INDICATOR_FEATURE_TABLE_SQL),
     "true_range_series": (history.true_range_series, history.TRUE_RANGE_SERIES_SQL),
     "bollinger_bands": (history.bollinger_bands, history.BOLLINGER_BANDS_SQL),
     "doji_flags": (history.doji_flags, history.DOJI_FLAGS_SQL),
