@@ -286,12 +286,17 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
             S.bollinger_screen(bars, members, as_of),
         ],
     )
-    accounts = t.accounts
-    # Every account of a family receives every row of its screens: the result is that product.
-    swing = active_accounts(accounts, "swing").select("account").crossJoin(swing_rows)
     week = S.breakout_screen(_quotes(t, as_of), last_trades(t.prints))
-    breakout = exclude_held(
-        active_accounts(accounts, "breakout").select("account").crossJoin(week), t.open_trades
+    # Each screen row is published to every ACTIVE account of the family that
+    # trades it: an equi-join on family, with the few accounts broadcast.
+    rows = swing_rows.withColumn("family", F.lit("swing")).unionByName(week.withColumn("family", F.lit("breakout")))
+    accounts = active_accounts(t.accounts).select("account", "family")
+    published = accounts.join(rows, "family")
+    breakout = exclude_held(published.where(F.col("family") == "breakout"), t.open_trades)
+    lists = (
+        published.where(F.col("family") == "swing")
+        .unionByName(breakout)
+        .select("account", "ticker", "side", "price", "strategy")
+        .distinct()
     )
-    lists = swing.unionByName(breakout).select("account", "ticker", "side", "price", "strategy").distinct()
     return replace_and_read(lists, f"{out}/watchlist")
