@@ -133,6 +133,22 @@ def corrected_minute_bars(minute_bars: DataFrame) -> DataFrame:
     )
 
 
+def latest_corrected_bar(minute_bars: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Each ticker's newest corrected minute bar, in one map-side-combined aggregate.
+
+    The corrected bar at a ticker's greatest ts is the raw row with the greatest
+    (ts, received_at, volume), so no separate correction pass is needed.
+    """
+    if as_of is not None:
+        minute_bars = minute_bars.where(F.col("ts") <= F.lit(as_of))
+    payload = F.struct("ts", "open", "high", "low", "close", "volume")
+    return (
+        minute_bars.groupBy("ticker")
+        .agg(F.max_by(payload, F.struct("ts", "received_at", "volume")).alias("b"))
+        .select("ticker", "b.*")
+    )
+
+
 def latest_bar(bars: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Each ticker's bar with the greatest ``ts`` (on or before ``as_of`` if given), however old."""
     if as_of is not None:

@@ -49,8 +49,7 @@ FROM prints GROUP BY ticker"""
 
 def latest_minute_bar(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Each ticker's most recent corrected minute bar, however old."""
-    bars = corrected_minutes(tables(spark, folder)).select("ticker", "ts", "open", "high", "low", "close", "volume")
-    return B.latest_bar(bars, as_of)
+    return B.latest_corrected_bar(tables(spark, folder).minute_bars, as_of)
 
 
 def fifteen_minute_candles(spark: SparkSession, folder: str, every: str = "15 minutes") -> DataFrame:

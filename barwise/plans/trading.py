@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barwise.operators import orders as O
 from barwise.operators import trades as TR
 from barwise.operators import watchlists as W
-from barwise.operators.bars import latest_bar, latest_candle, resample_bars
+from barwise.operators.bars import latest_candle, latest_corrected_bar, resample_bars
 from barwise.plans import sql_parts as SQL
 from barwise.plans.rebalancing import REBALANCE_ORDERS_SQL, rebalance_orders_of
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, corrected_minutes, output_folder, tables
@@ -219,7 +219,7 @@ def _today(t: TableFolder, day=AS_OF) -> DataFrame:
 
 
 def _latest_minute(t: TableFolder) -> DataFrame:
-    return latest_bar(corrected_minutes(t).select("ticker", "ts", "close"))
+    return latest_corrected_bar(t.minute_bars)
 
 
 def _priced(t: TableFolder, day=AS_OF) -> DataFrame:
