@@ -191,6 +191,26 @@ def resample_bars(minute_bars: DataFrame, every: str = "15 minutes") -> DataFram
     )
 
 
+def bucket_start(ts: str, seconds: int):
+    """Start of the ``seconds``-long UTC bucket holding ``ts`` (aligned like ``window``)."""
+    us = F.unix_micros(F.col(ts))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(seconds * 1_000_000)))
+
+
+def latest_candles(minute_bars: DataFrame, minutes: int = 15) -> DataFrame:
+    """Each ticker's newest candle, built from the minute bars of that window only.
+
+    A ticker's newest window is the one holding its greatest ts; only rows from
+    that window's start on are corrected and resampled, so the job reads the
+    whole feed once but shuffles a single window per ticker.
+    """
+    starts = minute_bars.groupBy("ticker").agg(F.max("ts").alias("_last")).select(
+        "ticker", bucket_start("_last", minutes * 60).alias("_from")
+    )
+    recent = minute_bars.join(starts, "ticker").where(F.col("ts") >= F.col("_from")).drop("_from")
+    return resample_bars(corrected_minute_bars(recent), f"{minutes} minutes")
+
+
 def latest_candle(candles: DataFrame) -> DataFrame:
     """Each ticker's candle with the greatest ``window_start``."""
     cols = [c for c in candles.columns if c != "ticker"]

@@ -69,4 +69,4 @@ def last_trade_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's newest 15-minute candle."""
-    return B.latest_candle(fifteen_minute_candles(spark, folder))
+    return B.latest_candles(tables(spark, folder).minute_bars)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from barwise.operators import orders as O
 from barwise.operators import trades as TR
 from barwise.operators import watchlists as W
-from barwise.operators.bars import latest_candle, latest_corrected_bar, resample_bars
+from barwise.operators.bars import latest_candles, latest_corrected_bar
 from barwise.plans import sql_parts as SQL
 from barwise.plans.rebalancing import REBALANCE_ORDERS_SQL, rebalance_orders_of
-from barwise.plans.common import AS_OF, RUN_TS, clean_bars, corrected_minutes, output_folder, tables
+from barwise.plans.common import AS_OF, RUN_TS, clean_bars, output_folder, tables
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
 TRADE_LEVEL_COLUMNS = ["trade_id", "account", "ticker", "side", "entry_price", "stop_price"]
@@ -227,7 +227,7 @@ def _priced(t: TableFolder, day=AS_OF) -> DataFrame:
 
 
 def _candles(t: TableFolder) -> DataFrame:
-    return latest_candle(resample_bars(corrected_minutes(t)))
+    return latest_candles(t.minute_bars)
 
 
 def priced_watchlist(spark: SparkSession, folder: str, day=AS_OF) -> DataFrame:
