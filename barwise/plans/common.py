@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import to_date, year_before
+from barwise.functions.columns import to_date
 from barwise.operators.bars import clean_daily_bars, corrected_minute_bars, fund_universe, listed_universe
 from barwise.session import run_folder
 from barwise.sources.tables import TableFolder

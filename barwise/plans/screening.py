@@ -15,7 +15,7 @@ from barwise.functions.columns import to_date, year_before
 from barwise.operators import screens as S
 from barwise.operators.bars import last_trades, newest_dates, recent_bars
 from barwise.operators.portfolio import active_accounts
-from barwise.operators.watchlists import WATCHLIST_COLUMNS, exclude_held
+from barwise.operators.watchlists import exclude_held
 from barwise.plans.common import AS_OF, clean_bars, funds, output_folder, tables, universe
 from barwise.sources import loads as L
 from barwise.plans import sql_parts as SQL
