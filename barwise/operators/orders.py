@@ -47,12 +47,19 @@ def order_priority(strategy: Column, side: Column) -> Column:
     )
 
 
-def fund_orders(sized: DataFrame, accounts: DataFrame) -> DataFrame:
+def fund_orders(sized: DataFrame, accounts: DataFrame, as_written: bool = False) -> DataFrame:
     """Keep each account's orders, in priority order, until the running cost exceeds buying power.
 
     The first order that does not fit and every later one are dropped.  Orders of
     accounts without an account row are dropped.
+
+    ``as_written=True`` applies the original script's literal test instead: within
+    each (account, strategy, side) call, orders run by ticker while
+    ``current_price + qty <= buying_power`` (power is never reduced), and the first
+    failure ends that call only.
     """
+    if as_written:
+        return _fund_as_written(sized, accounts)
     w = Window.partitionBy("account").orderBy("priority", "ticker", "strategy", "side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -71,6 +78,25 @@ def fund_orders(sized: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _fund_as_written(sized: DataFrame, accounts: DataFrame) -> DataFrame:
+    call = Window.partitionBy("account", "strategy", "side").orderBy("ticker").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    costed = sized.join(accounts.select("account", "buying_power"), "account", "inner").withColumns(
+        {
+            "priority": order_priority(F.col("strategy"), F.col("side")),
+            "_cost": F.col("qty") * F.col("current_price"),
+        }
+    )
+    fails = ((F.col("current_price") + F.col("qty")) > F.col("buying_power")).cast("int")
+    return (
+        costed.withColumn("_failed", F.max(fails).over(call))
+        .withColumn("cumulative_cost", F.sum("_cost").over(call))
+        .where(F.col("_failed") == 0)
+        .select(*FUNDED_COLUMNS)
+    )
+
+
 def closing_orders(exits: DataFrame) -> DataFrame:
     """One order on the opposite side for the whole position, carrying the exit reason."""
     return exits.select(

@@ -25,7 +25,7 @@ OUTCOME_COLUMNS = [
 ]
 
 
-def _label(features: DataFrame, long: bool, reward: float) -> DataFrame:
+def _label(features: DataFrame, long: bool, reward: float, as_written: bool = False) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("trade_date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("ticker")
@@ -50,7 +50,9 @@ def _label(features: DataFrame, long: bool, reward: float) -> DataFrame:
         cand = in_setup & ~sig & (F.col("high") > F.col("trigger"))
         fill = F.greatest(F.col("open"), F.col("trigger"))
     else:
-        cand = in_setup & ~sig & (F.col("low") < F.col("trigger"))
+        # The literal short rule enters when the low is *above* the trigger.
+        broke = F.col("low") > F.col("trigger") if as_written else F.col("low") < F.col("trigger")
+        cand = in_setup & ~sig & broke
         fill = F.least(F.col("open"), F.col("trigger"))
     df = df.withColumn("_cand", cand.cast("int"))
     df = df.withColumn("_cands", F.sum("_cand").over(upto))
@@ -70,7 +72,8 @@ def _label(features: DataFrame, long: bool, reward: float) -> DataFrame:
         hit_target = F.col("high") > F.col("_target")
         hit_stop = F.col("close") < F.col("stop")
     else:
-        hit_target = F.col("low") < F.col("_target")
+        # The literal short rule takes profit when the low is *above* the target.
+        hit_target = F.col("low") > F.col("_target") if as_written else F.col("low") < F.col("_target")
         hit_stop = F.col("close") > F.col("stop")
     reason = F.when(hit_target, "Target").when(hit_stop, "Stoploss")
     df = df.withColumn("_exit", F.when(F.col("_entered"), reason))
@@ -113,10 +116,15 @@ def long_outcomes(features: DataFrame, reward: float = 2.0) -> DataFrame:
     return _label(features, True, reward)
 
 
-def short_outcomes(features: DataFrame, reward: float = 2.0) -> DataFrame:
+def short_outcomes(features: DataFrame, reward: float = 2.0, as_written: bool = False) -> DataFrame:
     """Label each downward crossover: trigger its low, stop its EMA20; enter below the trigger at
-    ``min(open, trigger)``; exit on ``low < target`` (Target, wins a tie) or ``close > stop``."""
-    return _label(features, False, reward)
+    ``min(open, trigger)``; exit on ``low < target`` (Target, wins a tie) or ``close > stop``.
+
+    ``as_written=True`` applies the original script's literal comparisons instead
+    (enter on ``low > trigger``, take profit on ``low > target``), under which every
+    entered short reaches its target on the entry bar.
+    """
+    return _label(features, False, reward, as_written)
 
 
 def outcome_summary(longs: DataFrame, shorts: DataFrame) -> DataFrame:

@@ -65,3 +65,16 @@ def test_unpivot_keeps_dotted_tickers(spark):
     )
     got = sorted((r.ticker, r.ts, r.close) for r in unpivot_bars(wide).collect())
     assert got == [("BRK.B", T0, 1.5), ("BRK.B", T0 + dt.timedelta(minutes=1), 2.0), ("XYZ", T0 + dt.timedelta(minutes=1), 5.5)]
+
+
+def test_last_trade_csv_is_read_by_position(spark, tmp_path):
+    from barwise.sources.files import read_last_trades
+
+    path = tmp_path / "last.csv"
+    # Made-up last-trade file for the test; the header names are ignored, positions count.
+    path.write_text("sym,px,sz,t,sequence\nAAA,10.5,100,1735678800000,7\nBBB,2.25,5,1735678860000,9\n")
+    got = sorted((r.ticker, r.price, r.size, r.time, r.seq) for r in read_last_trades(spark, str(path)).collect())
+    assert got == [
+        ("AAA", 10.5, 100, dt.datetime(2024, 12, 31, 21, 0), 7),
+        ("BBB", 2.25, 5, dt.datetime(2024, 12, 31, 21, 1), 9),
+    ]

@@ -109,3 +109,9 @@ def test_feature_table_crosses_over_complete_rows_only(spark, sf001):
     assert feats.exceptAll(again.select(*feats.columns)).count() == 0
     first = feats.groupBy("ticker").agg({"trade_date": "min"}).withColumnRenamed("min(trade_date)", "trade_date")
     assert feats.join(first, ["ticker", "trade_date"]).where("cross_above OR cross_below").count() == 0
+
+
+def test_short_as_written_wins_on_the_entry_bar(spark):
+    f = _features(spark, [(51, 53, 50, 51, 52, False, True), (51, 52, 50.5, 51, 52, False, False)])
+    r = OC.short_outcomes(f, as_written=True).collect()[0]
+    assert (r.outcome, r.entry_date, r.exit_date) == ("Target", D0 + dt.timedelta(days=1), D0 + dt.timedelta(days=1))

@@ -172,3 +172,40 @@ def test_breakout_tests_each_bound_alone(spark):
     last = spark.createDataFrame([("X", 11.0), ("Y", 4.0), ("Z", 9.0)], "ticker string, price double")
     got = sorted((r.ticker, r.side) for r in S.breakout_screen(quotes, last).collect())
     assert got == [("X", "buy"), ("Y", "sell"), ("Z", "buy")]
+
+
+def test_funding_as_written_compares_price_plus_quantity_per_call(spark):
+    sized = spark.createDataFrame(
+        [("A1", "T1", "buy", "20EMA", 1.0, 50.0, 100), ("A1", "T2", "buy", "20EMA", 1.0, 9000.0, 1),
+         ("A1", "T3", "buy", "20EMA", 1.0, 1.0, 100), ("A1", "T4", "buy", "H/D", 1.0, 1.0, 100)],
+        "account string, ticker string, side string, strategy string, price double, current_price double, qty long",
+    )
+    accounts = spark.createDataFrame([("A1", 1000.0)], "account string, buying_power double")
+    got = sorted(r.ticker for r in O.fund_orders(sized, accounts, as_written=True).collect())
+    assert got == ["T1", "T4"]
+
+
+def test_rebalance_as_written_skips_unheld_funds_of_holding_accounts(spark):
+    alloc = spark.createDataFrame(
+        [("I1", "F1", 10), ("I1", "F2", 5), ("I2", "F1", 7)], "account string, ticker string, target_shares long"
+    )
+    latest = spark.createDataFrame([("I1", "F1", 4)], "account string, ticker string, qty long")
+    literal = {(r.account, r.ticker): r.delta for r in PF.rebalance_deltas(alloc, latest, as_written=True).collect()}
+    intent = {(r.account, r.ticker): r.delta for r in PF.rebalance_deltas(alloc, latest).collect()}
+    assert literal == {("I1", "F1"): 6, ("I2", "F1"): 7}
+    assert intent == {("I1", "F1"): 6, ("I1", "F2"): 5, ("I2", "F1"): 7}
+
+
+def test_combined_watchlists_keep_every_screen_row(spark):
+    a = spark.createDataFrame([("X", "buy", 1.0, "BB"), ("Y", "sell", 2.0, "BB")], "ticker string, side string, price double, strategy string")
+    b = spark.createDataFrame([("X", "buy", 1.5, "H/D")], "ticker string, side string, price double, strategy string")
+    got = [(r.strategy, r.ticker) for r in W.combine_watchlists(a, b).collect()]
+    assert got == [("BB", "X"), ("BB", "Y"), ("H/D", "X")]
+
+
+def test_sma_kind_labels_and_uses_a_plain_average(spark):
+    # 21 flat closes then a jump: the newest close crosses above its 20-bar mean.
+    rows = [(10, 11, 9, 10)] * 20 + [(9, 10, 8, 9)] + [(12, 13, 11, 12)]
+    members = spark.createDataFrame([("AAA",)], "ticker string")
+    got = S.ma_crossover_screen(bars(spark, rows), members, kind="SMA", n=20).collect()
+    assert [(r.ticker, r.side, r.price, r.strategy) for r in got] == [("AAA", "buy", 13.0, "20SMA")]
