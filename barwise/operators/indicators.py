@@ -74,38 +74,39 @@ def ema_array(x: np.ndarray, n: int, start: int = 0) -> np.ndarray:
 
     Later values follow ``e = (x - e) * k + e`` with ``k = 2 / (n + 1)``; earlier ones are NaN.
     """
-    out = np.full(len(x), np.nan)
     seed_at = start + n - 1
     if len(x) <= seed_at:
-        return out
+        return np.full(len(x), np.nan)
+    # Plain floats in a list loop several times faster than numpy scalars.
+    xs = x.tolist()
     s = 0.0
-    for v in x[start : start + n]:
+    for v in xs[start : start + n]:
         s += v
     e = s / n
-    out[seed_at] = e
+    out = [np.nan] * seed_at + [e]
     k = 2.0 / (n + 1)
-    for i in range(seed_at + 1, len(x)):
-        e = (x[i] - e) * k + e
-        out[i] = e
-    return out
+    for v in xs[seed_at + 1 :]:
+        e = (v - e) * k + e
+        out.append(e)
+    return np.array(out, dtype="float64")
 
 
 def wilder_array(x: np.ndarray, n: int, first: int = 1) -> np.ndarray:
     """Wilder smoothing: the mean of ``x[first:first+n]`` at row ``first + n - 1``, then
     ``(prev * (n - 1) + x) / n``; NaN before that."""
-    out = np.full(len(x), np.nan)
     seed_at = first + n - 1
     if len(x) <= seed_at:
-        return out
+        return np.full(len(x), np.nan)
+    xs = x.tolist()
     s = 0.0
-    for v in x[first : first + n]:
+    for v in xs[first : first + n]:
         s += v
     a = s / n
-    out[seed_at] = a
-    for i in range(seed_at + 1, len(x)):
-        a = (a * (n - 1) + x[i]) / n
-        out[i] = a
-    return out
+    out = [np.nan] * seed_at + [a]
+    for v in xs[seed_at + 1 :]:
+        a = (a * (n - 1) + v) / n
+        out.append(a)
+    return np.array(out, dtype="float64")
 
 
 def macd_arrays(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):
