@@ -22,14 +22,16 @@ def tables(spark: SparkSession, folder: str) -> TableFolder:
     return TableFolder(spark, folder)
 
 
-def clean_bars(t: TableFolder, upto=None, after=None) -> DataFrame:
-    """Clean daily bars, optionally only dates ``<= upto`` and ``> after``.
+def clean_bars(t: TableFolder, upto=None, after=None, tickers: DataFrame | None = None) -> DataFrame:
+    """Clean daily bars, optionally only dates ``<= upto`` and ``> after`` and only ``tickers``.
 
-    The date range is applied to the stored rows before cleaning (a day's winner
-    does not depend on other days), so it reaches the Parquet scan as a pushed
-    filter and prunes date partitions.
+    The date range and the ticker set are applied to the stored rows before
+    cleaning (a day's winner depends on nothing else), so dates reach the Parquet
+    scan as pushed filters and only the wanted tickers are sorted.
     """
     rows = t.daily_bars
+    if tickers is not None:
+        rows = rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     if upto is not None:
         rows = rows.where(F.col("trade_date") <= F.lit(to_date(upto)))
     if after is not None:

@@ -260,7 +260,9 @@ def recent_bars(spark: SparkSession, folder: str, n: int = 20, as_of=AS_OF) -> D
 def trailing_year_bars(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Clean bars of listed funds over the year up to ``as_of``."""
     t = tables(spark, folder)
-    return B.trailing_year_bars(clean_bars(t, upto=as_of, after=year_before(to_date(as_of))), funds(t), as_of)
+    members = funds(t)
+    bars = clean_bars(t, upto=as_of, after=year_before(to_date(as_of)), tickers=members)
+    return B.trailing_year_bars(bars, members, as_of)
 
 
 def distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:

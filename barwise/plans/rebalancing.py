@@ -74,8 +74,9 @@ INDEX_REBALANCE_SQL = REBALANCE_ORDERS_SQL
 
 
 def _allocation(t: TableFolder, as_of=AS_OF) -> DataFrame:
-    bars = clean_bars(t, upto=as_of, after=year_before(to_date(as_of)))
-    return PF.target_allocation(strength_score(bars, funds(t), as_of), t.accounts)
+    members = funds(t)
+    bars = clean_bars(t, upto=as_of, after=year_before(to_date(as_of)), tickers=members)
+    return PF.target_allocation(strength_score(bars, members, as_of), t.accounts)
 
 
 def _deltas(t: TableFolder, as_of=AS_OF) -> DataFrame:

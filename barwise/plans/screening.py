@@ -238,7 +238,9 @@ def volatility_regime(spark: SparkSession, folder: str, as_of=AS_OF, target: str
 def strength_score(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Funds scored by trend and momentum over the trailing year, best first."""
     t = tables(spark, folder)
-    return S.strength_score(clean_bars(t, upto=as_of, after=year_before(to_date(as_of))), funds(t), as_of)
+    members = funds(t)
+    bars = clean_bars(t, upto=as_of, after=year_before(to_date(as_of)), tickers=members)
+    return S.strength_score(bars, members, as_of)
 
 
 def premarket_scan(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:

@@ -274,7 +274,9 @@ def fund_orders(spark: SparkSession, folder: str, day=AS_OF) -> DataFrame:
 
 
 def _stops(t: TableFolder) -> DataFrame:
-    return TR.stop_levels(t.open_trades, clean_bars(t).select("ticker", "trade_date", "close"))
+    # Only tickers with open trades are cleaned and cut.
+    bars = clean_bars(t, tickers=t.open_trades).select("ticker", "trade_date", "close")
+    return TR.stop_levels(t.open_trades, bars)
 
 
 def stop_levels(spark: SparkSession, folder: str) -> DataFrame:
