@@ -225,7 +225,8 @@ def near_52w_low(spark: SparkSession, folder: str, pct: float = 0.02, target: st
 
 def _bear_counts(t: TableFolder, quotes: DataFrame, as_of=AS_OF) -> DataFrame:
     last_close = quotes.select("ticker", F.col("close").alias("last_close"))
-    return S.volatility_regime(clean_bars(t, upto=as_of), last_close, as_of)
+    quoted = last_close.where(F.col("last_close").isNotNull())
+    return S.volatility_regime(clean_bars(t, upto=as_of, tickers=quoted), last_close, as_of)
 
 
 def volatility_regime(spark: SparkSession, folder: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
