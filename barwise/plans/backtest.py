@@ -12,10 +12,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import outcomes as OC
 from barwise.plans.common import output_folder
-from barwise.plans.history import write_feature_table
+from barwise.plans.history import INDICATOR_FEATURE_TABLE_SQL, write_feature_table
 from barwise.sources.tables import replace_and_read
 
 
+def _walk_sql(long: bool) -> str:
+    """A DuckDB statement walking each ticker's feature rows one bar at a time."""
+    sig = "cross_above" if long else "cross_below"
+    level = "high" if long else "low"
+    enters = "f.high > w.trigger" if long else "f.low < w.trigger"
+    fill = "greatest(f.open, w.trigger)" if long else "least(f.open, w.trigger)"
+    hit_target = "f.{l} {op} {t}".format(l="high" if long else "low", op=">" if long else "<", t="{t}")
+    hit_stop = "f.close {op} w.stop".format(op="<" if long else ">")
+    entry_price = f"CASE WHEN w.entry_date IS NULL THEN {fill} ELSE w.entry_price END"
+    target = f"CASE WHEN w.entry_date IS NULL THEN {fill} + ({fill} - w.stop) * 2 ELSE w.target END"
+    return """
+WITH RECURSIVE feats AS (""" + INDICATOR_FEATURE_TABLE_SQL + """),
+bars AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS rn FROM feats),
+walk(ticker, rn, signal_date, trigger, stop, entry_date, entry_price, target, exit_date, outcome) AS (
+  SELECT ticker, rn,
+    CASE WHEN {sig} THEN trade_date END, CASE WHEN {sig} THEN {level} END, CASE WHEN {sig} THEN ema20 END,
+    CAST(NULL AS DATE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DATE), CAST(NULL AS VARCHAR)
+  FROM bars WHERE rn = 0
+  UNION ALL
+  SELECT f.ticker, f.rn,
+    CASE WHEN f.{sig} THEN f.trade_date ELSE w.signal_date END,
+    CASE WHEN f.{sig} THEN f.{level} ELSE w.trigger END,
+    CASE WHEN f.{sig} THEN f.ema20 ELSE w.stop END,
+    CASE WHEN f.{sig} THEN NULL
+         WHEN w.signal_date IS NULL OR w.outcome IS NOT NULL THEN w.entry_date
+         WHEN w.entry_date IS NULL AND {enters} THEN f.trade_date ELSE w.entry_date END,
+    CASE WHEN f.{sig} THEN NULL
+         WHEN w.signal_date IS NULL OR w.outcome IS NOT NULL THEN w.entry_price
+         WHEN w.entry_date IS NULL AND {enters} THEN {fill} ELSE w.entry_price END,
+    CASE WHEN f.{sig} THEN NULL
+         WHEN w.signal_date IS NULL OR w.outcome IS NOT NULL THEN w.target
+         WHEN w.entry_date IS NULL AND {enters} THEN {fill} + ({fill} - w.stop) * 2 ELSE w.target END,
+    CASE WHEN f.{sig} THEN NULL
+         WHEN w.signal_date IS NULL OR w.outcome IS NOT NULL THEN w.exit_date
+         WHEN (w.entry_date IS NOT NULL OR {enters}) AND ({hit_t} OR {hit_stop}) THEN f.trade_date
+         ELSE w.exit_date END,
+    CASE WHEN f.{sig} THEN NULL
+         WHEN w.signal_date IS NULL OR w.outcome IS NOT NULL THEN w.outcome
+         WHEN (w.entry_date IS NOT NULL OR {enters}) AND {hit_t} THEN 'Target'
+         WHEN (w.entry_date IS NOT NULL OR {enters}) AND {hit_stop} THEN 'Stoploss'
+         ELSE NULL END
+  FROM walk w JOIN bars f ON f.ticker = w.ticker AND f.rn = w.rn + 1
+),
+last_signal AS (SELECT ticker, max(trade_date) AS last_date FROM bars WHERE {sig} GROUP BY ticker),
+final AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, signal_date ORDER BY rn DESC) AS k FROM walk
+    WHERE signal_date IS NOT NULL
+  ) WHERE k = 1
+)
+SELECT f.ticker, f.signal_date, f.trigger, f.stop, f.entry_date, f.entry_price, f.target, f.exit_date,
+  CASE WHEN f.entry_date IS NULL THEN 'NoEntry'
+       WHEN f.outcome IS NOT NULL THEN f.outcome
+       WHEN f.signal_date < l.last_date THEN 'Superseded'
+       ELSE 'Open' END AS outcome
+FROM final f JOIN last_signal l USING (ticker)""".format(
+        sig=sig,
+        level=level,
+        enters=enters,
+        fill=fill,
+        hit_t=hit_target.format(t=target),
+        hit_stop=hit_stop,
+    )
+
+
+# DuckDB statements of the same results, walking the bars one at a time (a
+# different method from the window-based labelling); tests compare them.
+LONG_OUTCOMES_SQL = _walk_sql(True)
+SHORT_OUTCOMES_SQL = _walk_sql(False)
+
+OUTCOME_SUMMARY_SQL = (
+    "WITH longs AS (" + LONG_OUTCOMES_SQL + "), shorts AS (" + SHORT_OUTCOMES_SQL + """),
+both_sides AS (SELECT *, 'long' AS side FROM longs UNION ALL SELECT *, 'short' AS side FROM shorts)
+SELECT ticker, side, count(*) AS signals, count(entry_date) AS entries,
+  count(*) FILTER (WHERE outcome = 'Stoploss') AS stops, count(*) FILTER (WHERE outcome = 'Target') AS targets,
+  count(*) FILTER (WHERE outcome = 'Superseded') AS superseded, count(*) FILTER (WHERE outcome = 'Open') AS open
+FROM both_sides GROUP BY ticker, side"""
+)
+
+SIGNAL_BACKTEST_SQL = OUTCOME_SUMMARY_SQL
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return write_feature_table(spark, folder)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barwise.plans import history, intraday, loading, rebalancing, screening, trading
+from barwise.plans import backtest, history, intraday, loading, rebalancing, screening, trading
 from tests.frames import assert_same, duck
 
 CASES = {
@@ -15,6 +15,10 @@ CASES = {
     "macd_series": (history.macd_series, history.MACD_SERIES_SQL),
     "rsi_series": (history.rsi_series, history.RSI_SERIES_SQL),
     "atr_series": (history.atr_series, history.ATR_SERIES_SQL),
+    "long_outcomes": (backtest.long_outcomes, backtest.LONG_OUTCOMES_SQL),
+    "short_outcomes": (backtest.short_outcomes, backtest.SHORT_OUTCOMES_SQL),
+    "outcome_summary": (backtest.outcome_summary, backtest.OUTCOME_SUMMARY_SQL),
+    "signal_backtest": (backtest.signal_backtest, backtest.SIGNAL_BACKTEST_SQL),
     "indicator_feature_table": (history.indicator_feature_table, history.INDICATOR_FEATURE_TABLE_SQL),
     "true_range_series": (history.true_range_series, history.TRUE_RANGE_SERIES_SQL),
     "bollinger_bands": (history.bollinger_bands, history.BOLLINGER_BANDS_SQL),
