@@ -209,6 +209,13 @@ triggered AS (
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM triggered t WHERE t.account = w.account AND t.ticker = w.ticker)"""
 
+INTRADAY_TRADE_CYCLE_SQL = """
+WITH closing AS (""" + CLOSING_ORDERS_SQL + """),
+funded AS (""" + FUND_ORDERS_SQL + """)
+SELECT account, ticker, side, qty, reason AS purpose, 0 AS order_group FROM closing
+UNION ALL
+SELECT account, ticker, side, qty, strategy AS purpose, 1 AS order_group FROM funded"""
+
 EXCLUDE_HELD_SQL = "WITH" + _TODAYS_LIST_CTE + """
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = w.account AND t.ticker = w.ticker)"""

@@ -80,6 +80,7 @@ TRADING_CASES = {
     "fund_orders": (trading.fund_orders, trading.FUND_ORDERS_SQL),
     "active_trades_snapshot": (trading.active_trades_snapshot, trading.ACTIVE_TRADES_SNAPSHOT_SQL),
     "trade_history_rows": (trading.trade_history_rows, trading.TRADE_HISTORY_ROWS_SQL),
+    "intraday_trade_cycle": (trading.intraday_trade_cycle, trading.INTRADAY_TRADE_CYCLE_SQL),
     "prune_triggered": (trading.prune_triggered, trading.PRUNE_TRIGGERED_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
 }
