@@ -206,13 +206,12 @@ def strength_score(bars: DataFrame, funds: DataFrame, as_of: dt.date | str) -> D
     # recursive ones in the same pass.
     for n in STRENGTH_PERIODS:
         cut = sma(cut, n)
+    # Mark each fund's newest bar before the kernel, so its output can be filtered
+    # to that bar without another pass by ticker.
+    cut = cut.withColumn("_newest", F.col("trade_date") == F.max("trade_date").over(Window.partitionBy("ticker")))
     ind = with_recursive(cut, emas=STRENGTH_PERIODS, macd=True, rsi=(14,))
     cols = [f"sma{n}" for n in STRENGTH_PERIODS] + [f"ema{n}" for n in STRENGTH_PERIODS] + ["rsi14", "macd"]
-    last = (
-        ind.groupBy("ticker")
-        .agg(F.max_by(F.struct("close", *cols), "trade_date").alias("l"))
-        .select("ticker", F.col("l.close").alias("last_close"), *[F.col(f"l.{c}").alias(c) for c in cols])
-    )
+    last = ind.where(F.col("_newest")).select("ticker", F.col("close").alias("last_close"), *cols)
     lc = F.col("last_close")
     avg_points = sum((_below(F.col(c), lc) for c in cols[1:12]), _below(F.col(cols[0]), lc))
     rsi_points = F.when(F.col("rsi14") < 30, 2).when(F.col("rsi14") > 70, -2).otherwise(0)
