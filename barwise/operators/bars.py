@@ -118,14 +118,20 @@ def distinct_tickers(daily_bars: DataFrame) -> DataFrame:
     return daily_bars.select("ticker").where(F.col("ticker").isNotNull()).distinct()
 
 
-def corrected_minute_bars(minute_bars: DataFrame) -> DataFrame:
+MINUTE_VALUES = ["open", "high", "low", "close", "volume", "trade_count", "vwap", "received_at"]
+OHLCV = ["open", "high", "low", "close", "volume"]
+
+
+def corrected_minute_bars(minute_bars: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One minute bar per (ticker, ts): the latest ``received_at`` wins, then the highest volume.
 
     ``max_by`` over (received_at, volume) is combined map-side, so repeated and
-    corrected bars cost one partial aggregate before the shuffle.
+    corrected bars cost one partial aggregate before the shuffle.  Pass only the
+    ``values`` a job needs: fields inside the chosen struct are not pruned from
+    the scan otherwise.
     """
     key = F.struct("received_at", "volume")
-    payload = F.struct("open", "high", "low", "close", "volume", "trade_count", "vwap", "received_at")
+    payload = F.struct(*(values or MINUTE_VALUES))
     return (
         minute_bars.groupBy("ticker", "ts")
         .agg(F.max_by(payload, key).alias("b"))
@@ -208,7 +214,7 @@ def latest_candles(minute_bars: DataFrame, minutes: int = 15) -> DataFrame:
         "ticker", bucket_start("_last", minutes * 60).alias("_from")
     )
     recent = minute_bars.join(starts, "ticker").where(F.col("ts") >= F.col("_from")).drop("_from")
-    return resample_bars(corrected_minute_bars(recent), f"{minutes} minutes")
+    return resample_bars(corrected_minute_bars(recent, OHLCV), f"{minutes} minutes")
 
 
 def latest_candle(candles: DataFrame) -> DataFrame:

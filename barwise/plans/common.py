@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import to_date
-from barwise.operators.bars import clean_daily_bars, corrected_minute_bars, fund_universe, listed_universe
+from barwise.operators.bars import clean_daily_bars, fund_universe, listed_universe
 from barwise.session import run_folder
 from barwise.sources.tables import TableFolder
 
@@ -39,10 +39,6 @@ def clean_bars(t: TableFolder, upto=None, after=None, tickers: DataFrame | None
     return clean_daily_bars(rows)
 
 
-def corrected_minutes(t: TableFolder) -> DataFrame:
-    return corrected_minute_bars(t.minute_bars)
-
-
 def universe(t: TableFolder) -> DataFrame:
     return listed_universe(t.listings)
 

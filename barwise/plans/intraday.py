@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import bars as B
-from barwise.plans.common import corrected_minutes, tables
+from barwise.plans.common import tables
 
 # DuckDB statements of the same results over the same tables (registered as views
 # under their names, session time zone UTC); tests compare the Spark jobs with them.
@@ -54,7 +54,7 @@ def latest_minute_bar(spark: SparkSession, folder: str, as_of=None) -> DataFrame
 
 def fifteen_minute_candles(spark: SparkSession, folder: str, every: str = "15 minutes") -> DataFrame:
     """Corrected minute bars resampled to OHLCV candles aligned to the UTC hour."""
-    return B.resample_bars(corrected_minutes(tables(spark, folder)), every)
+    return B.resample_bars(B.corrected_minute_bars(tables(spark, folder).minute_bars, B.OHLCV), every)
 
 
 def print_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
