@@ -14,8 +14,8 @@ from barwise.sources.tables import TableFolder
 
 # The session the jobs evaluate: decisions are made as of this date, never the wall clock.
 AS_OF = dt.date(2024, 12, 31)
-# The run time stamped on log rows: the end of the regular session on AS_OF.
-RUN_TS = dt.datetime(2024, 12, 31, 21, 0, 0)
+# The run time stamped on log rows: the end of the regular session on AS_OF, in UTC.
+RUN_TS = dt.datetime(2024, 12, 31, 21, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def tables(spark: SparkSession, folder: str) -> TableFolder:
