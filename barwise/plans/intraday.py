@@ -35,6 +35,16 @@ SELECT ticker, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
   CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
 FROM bucketed GROUP BY ticker, window_start"""
 
+LATEST_CANDLES_SQL = "WITH" + _CORRECTED_CTE + """,
+bucketed AS (SELECT *, to_timestamp(floor(epoch(ts) / 900) * 900) AS window_start FROM corrected),
+candles AS (
+  SELECT ticker, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
+    arg_min(open, ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close,
+    CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+  FROM bucketed GROUP BY ticker, window_start
+)
+SELECT * FROM candles QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY window_start DESC) = 1"""
+
 PRINT_MINUTE_BARS_SQL = """
 SELECT ticker, date_trunc('minute', ts) AS minute,
   first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
@@ -68,5 +78,5 @@ def last_trade_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's newest 15-minute candle."""
+    """Each ticker's newest 15-minute candle: the one exits and marks are tested against."""
     return B.latest_candles(tables(spark, folder).minute_bars)

@@ -27,6 +27,7 @@ CASES = {
     "hammer_flags": (history.hammer_flags, history.HAMMER_FLAGS_SQL),
     "latest_minute_bar": (intraday.latest_minute_bar, intraday.LATEST_MINUTE_BAR_SQL),
     "fifteen_minute_candles": (intraday.fifteen_minute_candles, intraday.FIFTEEN_MINUTE_CANDLES_SQL),
+    "latest_candles": (intraday.latest_candles, intraday.LATEST_CANDLES_SQL),
     "print_minute_bars": (intraday.print_minute_bars, intraday.PRINT_MINUTE_BARS_SQL),
     "last_trade_per_ticker": (intraday.last_trade_per_ticker, intraday.LAST_TRADE_PER_TICKER_SQL),
     "history_payload_bars": (loading.history_payload_bars, loading.HISTORY_PAYLOAD_BARS_SQL),
