@@ -78,3 +78,19 @@ def test_last_trade_csv_is_read_by_position(spark, tmp_path):
         ("AAA", 10.5, 100, dt.datetime(2024, 12, 31, 21, 0), 7),
         ("BBB", 2.25, 5, dt.datetime(2024, 12, 31, 21, 1), 9),
     ]
+
+
+def test_table_round_trips_and_empty_replace(spark, tmp_path):
+    from barwise.sources.tables import read_table, write_table
+
+    target = str(tmp_path / "t")
+    df = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "ticker string, close double")
+    write_table(df, target)
+    write_table(df.limit(1), target, "append")
+    assert read_table(spark, target).count() == 3
+    assert read_table(spark, target, "SELECT ticker FROM source_table WHERE close > 1").count() == 1
+    write_table(df.limit(0), target)
+    empty = read_table(spark, target)
+    assert empty.count() == 0 and empty.columns == ["ticker", "close"]
+    df.createOrReplaceTempView("quotes_now")
+    assert read_table(spark, None, "SELECT count(*) AS n FROM quotes_now").first().n == 2
