@@ -32,6 +32,8 @@ CASES = {
     "last_trade_per_ticker": (intraday.last_trade_per_ticker, intraday.LAST_TRADE_PER_TICKER_SQL),
     "history_payload_bars": (loading.history_payload_bars, loading.HISTORY_PAYLOAD_BARS_SQL),
     "previous_payload_bars": (loading.previous_payload_bars, loading.PREVIOUS_PAYLOAD_BARS_SQL),
+    "history_quarantine": (loading.history_quarantine, loading.HISTORY_QUARANTINE_SQL),
+    "skipped_payloads": (loading.skipped_payloads, loading.SKIPPED_PAYLOADS_SQL),
     "history_backfill": (loading.history_backfill, loading.HISTORY_BACKFILL_SQL),
     "daily_bar_refresh": (loading.daily_bar_refresh, loading.DAILY_BAR_REFRESH_SQL),
     "stale_tickers": (loading.stale_tickers, loading.STALE_TICKERS_SQL),
