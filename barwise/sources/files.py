@@ -71,6 +71,16 @@ def read_daily_csv(spark: SparkSession, folder: str, latest_only: bool = False)
     return bars, rejected
 
 
+def read_constituents(spark: SparkSession, path: str, symbol_column: str = "Symbol") -> DataFrame:
+    """A constituents CSV (with a header naming ``symbol_column``) as a ``symbol`` column.
+
+    Feed the result to :func:`barwise.sources.loads.load_universe`, which cleans,
+    deduplicates and caps it.
+    """
+    raw = spark.read.csv(path, header=True)
+    return raw.select(F.col(f"`{symbol_column}`").alias("symbol"))
+
+
 LAST_TRADE_SCHEMA = T.StructType(
     [
         T.StructField("ticker", T.StringType()),

@@ -94,3 +94,14 @@ def test_table_round_trips_and_empty_replace(spark, tmp_path):
     assert empty.count() == 0 and empty.columns == ["ticker", "close"]
     df.createOrReplaceTempView("quotes_now")
     assert read_table(spark, None, "SELECT count(*) AS n FROM quotes_now").first().n == 2
+
+
+def test_constituents_csv_feeds_the_universe(spark, tmp_path):
+    from barwise.sources.files import read_constituents
+    from barwise.sources.loads import load_universe
+
+    path = tmp_path / "constituents.csv"
+    # Made-up constituents file for the test: padded, lower-case, repeated and empty symbols.
+    path.write_text("Symbol,Security\n AAA ,Alpha\nbbb,Beta\nAAA,Alpha again\n,Blank\nCCC,Gamma\n")
+    got = [r.ticker for r in load_universe(read_constituents(spark, str(path)), limit=2).collect()]
+    assert got == ["AAA", "BBB"]
