@@ -41,12 +41,18 @@ def main(argv: list[str]) -> int:
 
     from barwise.session import RECOMMENDED_CONF
 
-    builder = SparkSession.builder.appName(f"barwise-{argv[0]}")
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    available[argv[0]](spark, argv[1]).write.mode("overwrite").parquet(argv[2])
-    spark.stop()
+    spark = SparkSession.getActiveSession()
+    owned = spark is None
+    if owned:
+        builder = SparkSession.builder.appName(f"barwise-{argv[0]}")
+        for key, value in RECOMMENDED_CONF.items():
+            builder = builder.config(key, value)
+        spark = builder.getOrCreate()
+    try:
+        available[argv[0]](spark, argv[1]).write.mode("overwrite").parquet(argv[2])
+    finally:
+        if owned:
+            spark.stop()
     return 0
 
 
