@@ -11,7 +11,6 @@ from barwise.functions.columns import (
     lt_eps,
     parse_dmy,
     minute_start,
-    round_doubles,
     sign_eps,
     utc_date,
     year_before,
@@ -30,7 +29,6 @@ __all__ = [
     "lt_eps",
     "parse_dmy",
     "minute_start",
-    "round_doubles",
     "sign_eps",
     "utc_date",
     "year_before",
