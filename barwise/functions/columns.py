@@ -91,3 +91,14 @@ def year_before(as_of: dt.date) -> dt.date:
 def to_date(value: dt.date | str) -> dt.date:
     """Accept a date or an ISO ``YYYY-MM-DD`` string."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+# Digits kept on averages whose sums meet in an engine-dependent order (sliding
+# windows, partial aggregates): the order moves the last bits of a double; 1e-9 is
+# far below any price tick, so such results are stated to this precision.
+AVERAGE_DIGITS = 9
+
+
+def stated(c: str | Column) -> Column:
+    """A sliding-window average or deviation rounded to :data:`AVERAGE_DIGITS` digits."""
+    return F.round(_col(c), AVERAGE_DIGITS)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import clean_symbol, finite, minute_start, to_date, year_before
+from barwise.functions.columns import clean_symbol, finite, minute_start, stated, to_date, year_before
 
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 
@@ -244,8 +244,11 @@ def print_minute_bars(prints: DataFrame) -> DataFrame:
             F.max_by("price", order).alias("close"),
             F.sum("size").cast("long").alias("volume"),
             F.count(F.lit(1)).alias("trades"),
-            (F.sum(F.col("price") * F.col("size")) / F.sum("size")).alias("vwap"),
+            F.try_divide(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"),
         )
+        # The volume-weighted sum is added in whatever order partial sums meet, so
+        # the average is stated to a fixed precision.
+        .withColumn("vwap", stated("vwap"))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import sign_eps
+from barwise.functions.columns import sign_eps, stated
 from barwise.operators.indicators import bollinger, sma, with_recursive
 from barwise.operators.patterns import with_patterns
 
@@ -54,4 +54,6 @@ def feature_table(bars: DataFrame) -> DataFrame:
     full = with_recursive(
         feat, emas=(9, 20), macd=True, rsi=(14,), atr=(14,), cross=("close", "ema20", required)
     )
-    return full.select(*FEATURE_COLUMNS, "cross_above", "cross_below").dropna()
+    averaged = {"sma50", "sma100", "sma200", "bb_upper", "bb_middle", "bb_lower"}
+    cols = [stated(c).alias(c) if c in averaged else F.col(c) for c in FEATURE_COLUMNS]
+    return full.select(*cols, "cross_above", "cross_below").dropna()

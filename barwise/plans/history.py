@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import to_date, year_before
+from barwise.functions.columns import stated, to_date, year_before
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.operators import patterns as P
@@ -52,7 +52,7 @@ DISTINCT_TICKERS_SQL = "SELECT DISTINCT ticker FROM daily_bars WHERE ticker IS N
 
 SMA_SERIES_SQL = "WITH" + CLEAN_BARS_CTE + """
 SELECT ticker, trade_date, close,
-  CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS sma
+  round(CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END, 9) AS sma
 FROM clean
 WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
 
@@ -140,7 +140,8 @@ SELECT ticker, trade_date,
 FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev FROM clean)"""
 
 BOLLINGER_BANDS_SQL = "WITH" + CLEAN_BARS_CTE + """
-SELECT ticker, trade_date, mid - 2 * sd AS bb_lower, mid AS bb_middle, mid + 2 * sd AS bb_upper
+SELECT ticker, trade_date, round(mid - 2 * sd, 9) AS bb_lower, round(mid, 9) AS bb_middle,
+  round(mid + 2 * sd, 9) AS bb_upper
 FROM (
   SELECT ticker, trade_date,
     CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS mid,
@@ -227,9 +228,10 @@ windows AS (
 ),
 features AS (
   SELECT w.ticker, w.trade_date, w.open, w.high, w.low, w.close, e9.ema AS ema9, e20.ema AS ema20,
-    w.sma50, w.sma100, w.sma200,
+    round(w.sma50, 9) AS sma50, round(w.sma100, 9) AS sma100, round(w.sma200, 9) AS sma200,
     CASE WHEN g.s IS NOT NULL THEN l.line END AS macd, g.s AS macd_signal, l.line - g.s AS macd_hist,
-    r14.ema AS rsi14, a.a AS atr14, w.mid + 2 * w.sd AS bb_upper, w.mid AS bb_middle, w.mid - 2 * w.sd AS bb_lower,
+    r14.ema AS rsi14, a.a AS atr14, round(w.mid + 2 * w.sd, 9) AS bb_upper, round(w.mid, 9) AS bb_middle,
+    round(w.mid - 2 * w.sd, 9) AS bb_lower,
     CAST(CASE WHEN w.rn >= 10 AND w.body - 0.1 * w.range10 <= 1e-9 AND w.upper_shadow - 0.1 * w.range10 < -1e-9
               AND w.lower_shadow - 0.1 * w.range10 > 1e-9 THEN 100 ELSE 0 END AS INTEGER) AS dragonfly,
     CAST(CASE WHEN w.rn >= 11 AND w.body - w.body10 < -1e-9 AND w.lower_shadow - w.body > 1e-9
@@ -276,7 +278,7 @@ def _closes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sma_series(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Simple moving average of the close on every bar."""
-    return I.sma(_closes(spark, folder), n, name="sma")
+    return I.sma(_closes(spark, folder), n, name="sma").withColumn("sma", stated("sma"))
 
 
 def ema_series(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -310,7 +312,8 @@ def atr_series(spark: SparkSession, folder: str, n: int = 14) -> DataFrame:
 
 def bollinger_bands(spark: SparkSession, folder: str, n: int = 20, up: float = 2.0, down: float = 2.0) -> DataFrame:
     """Bollinger bands (population deviation) of the close on every bar."""
-    return I.bollinger(_closes(spark, folder), n, up, down).select(*KEY, "bb_lower", "bb_middle", "bb_upper")
+    bands = I.bollinger(_closes(spark, folder), n, up, down)
+    return bands.select(*KEY, *[stated(c).alias(c) for c in ("bb_lower", "bb_middle", "bb_upper")])
 
 
 def doji_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ PRINT_MINUTE_BARS_SQL = """
 SELECT ticker, date_trunc('minute', ts) AS minute,
   first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
   last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades,
-  sum(price * size) / sum(size) AS vwap
+  round(sum(price * size) / sum(size), 9) AS vwap
 FROM prints GROUP BY ticker, date_trunc('minute', ts)"""
 
 LAST_TRADE_PER_TICKER_SQL = """
