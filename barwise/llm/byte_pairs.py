@@ -178,7 +178,10 @@ class BytePairEncoder:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-encoder_of = functools.lru_cache(maxsize=1)(BytePairEncoder)
+@functools.lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> BytePairEncoder:
+    """A worker's encoder, with the words it remembers from earlier tasks."""
+    return BytePairEncoder(tokenizer)
 
 
 def tokenizer_text(path: str | None = None) -> str:
