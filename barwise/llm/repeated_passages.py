@@ -212,7 +212,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(left) + text[at:])
             removed.append([{"start": a, "end": b} for a, b in spans])
         kept = pa.array(kept, pa.binary())
-        names = [n for n in batch.schema.names if n not in ("text", "spans", "text_key", "n_bytes")]
+        names = [n for n in batch.schema.names if n not in ("text", "spans")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in names), kept, pa.array(removed, _REMOVED)], [*names, "kept", "removed"])
 
@@ -221,21 +221,22 @@ _REMOVED = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the bytes left of each document as ``kept``, and the ``removed`` spans of its UTF-8 text, in order.
+    """``docs`` with, for its text, the bytes left of it as ``kept`` and the ``removed`` spans of its UTF-8, in order.
 
     A byte goes if a string of ``PASSAGE_BYTES`` bytes that holds it also starts anywhere else, in the same document
     or another; all occurrences go. A null text counts as empty. Repeated rows are copies of each other. Other
-    columns are ignored.
+    columns stay as they are, but for those named text_key, n_bytes, spans, kept or removed, which are dropped.
     """
-    docs = _keyed(docs.select("doc_id", "text"))
-    marked = docs.join(repeated_spans(docs), ["text_key", "n_bytes"], "left")
-    return marked.select("doc_id", "text", "spans").mapInArrow(
-        _without, "doc_id long, kept binary, removed array<struct<start: int, end: int>>")
+    docs = _keyed(docs.drop("text_key", "n_bytes", "spans", "kept", "removed"))
+    marked = docs.join(repeated_spans(docs), ["text_key", "n_bytes"], "left").drop("text_key", "n_bytes")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in marked.schema if f.name not in ("text", "spans")]
+    return marked.mapInArrow(_without, ", ".join([
+        *fields, "kept binary", "removed array<struct<start: int, end: int>>"]))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What the removal of repeated passages takes from each document, and a digest of what is left."""
-    out = without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    out = without_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return out.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -174,20 +174,26 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     return ToxicityModel(toxic, ordinary, tuple(curve))
 
 
-def _measured(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
+def _measured(docs: DataFrame, toxic: bytes, ordinary: bytes, with_text: bool = False) -> DataFrame:
+    kept = [c for c in docs.columns if with_text or c != "text"]
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = comparison_of(toxic, ordinary)
         for batch in batches:
             found = [windows.hits(text.as_py() or "") for text in batch.column("text")]
-            others = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in others), pa.array([h for h, _ in found], pa.int64()),
-                 pa.array([n for _, n in found], pa.int64())], [*others, "hits", "words"])
+                [*(batch.column(n) for n in kept), pa.array([h for h, _ in found], pa.int64()),
+                 pa.array([n for _, n in found], pa.int64())], [*kept, "hits", "words"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept]
     return docs.mapInArrow(measure, ", ".join([*fields, "hits long", "words long"]))
 
 
+def _score(model: ToxicityModel) -> Column:
+    base, per_hit, per_length = (F.lit(c) for c in model.curve)
+    return 1 / (1 + F.exp(-(base + per_hit * F.least("hits", F.lit(8)) + per_length * F.log1p("words"))))
+
+
 def scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``doc_id, score`` of every document: 0 to 1, higher is more likely toxic.
 
@@ -197,9 +203,15 @@ def scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     docs = docs.select("doc_id", "text")
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    base, per_hit, per_length = (F.lit(c) for c in model.curve)
-    at = base + per_hit * F.least("hits", F.lit(8)) + per_length * F.log1p("words")
-    return _measured(docs, model.toxic, model.ordinary).select("doc_id", (1 / (1 + F.exp(-at))).alias("score"))
+    return _measured(docs, model.toxic, model.ordinary).select("doc_id", _score(model).alias("score"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score under REJECT_FROM; all of them without a model."""
+    if model is None:
+        return docs
+    measured = _measured(docs.drop("hits", "words"), model.toxic, model.ordinary, with_text=True)
+    return measured.where(_score(model) < REJECT_FROM).drop("hits", "words")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
