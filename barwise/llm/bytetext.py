@@ -30,6 +30,24 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         first = last
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that split no group; the rows come ordered by ``key``."""
+    held: list[pa.RecordBatch] = []
+    for whole in batches:
+        for at in range(0, whole.num_rows, rows):
+            held.append(whole.slice(at, rows))
+            if sum(b.num_rows for b in held) < rows:
+                continue
+            table = pa.Table.from_batches(held)
+            keys = table.column(key).to_numpy()
+            last = int(np.flatnonzero(keys == keys[-1])[0])
+            if last:
+                yield table.slice(0, last)
+                held = table.slice(last).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit moves every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

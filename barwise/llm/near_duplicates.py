@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.bytetext import RunningHash, mixed, text_chunks
+from barwise.llm.bytetext import RunningHash, mixed, text_chunks, whole_groups
 from barwise.llm.components import components
 from barwise.llm.storage import stored
 
@@ -25,8 +25,11 @@ MIN_PERCENT = 75
 # 32 bands of two minima and two maxima: a pair at similarity 0.75 shares no band once in 190,000 times.
 HASHES = 64
 BANDS = 32
-# Of the 256 bits that a sketch holds, a pair at similarity 0.75 differs in 32 on average, with a deviation of about 7.
-SKETCH_BITS = 80
+# Where hubs leave groups apart, finer signatures of twice as many values choose the pairs to confirm. They estimate a
+# similarity of 0.75 with a deviation of at most 0.027, so that one in 40,000 pairs falls below this.
+FINE_HASHES = 256
+LEAST_ESTIMATE = 0.64
+_BLOCK_BYTES = 1 << 24
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -92,14 +95,7 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _sketches(signature: np.ndarray) -> np.ndarray:
-    """Two bits of every signature value, as four longs."""
-    bits = mixed(signature.astype(np.uint64))
-    pair = np.stack([bits & np.uint64(1), (bits >> np.uint64(1)) & np.uint64(1)], 2).reshape(len(signature), -1)
-    return np.packbits(pair.astype(np.uint8), axis=1).view(np.int64)
-
-
-SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +103,14 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, starts in text_chunks(batch.column("text")):
             sets = shingle_sets(data, starts)
             full = np.array([len(s) > 0 for s in sets])
-            bands, sketches = np.zeros((0, BANDS), np.int64), np.zeros((len(sets), 4), np.int64)
-            if full.any():
-                signature = signatures([s for s in sets if len(s)])
-                bands, sketches[full] = _bands(signature), _sketches(signature)
+            bands = _bands(signatures([s for s in sets if len(s)])) if full.any() else np.zeros((0, BANDS), np.int64)
             offsets = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, len(sets)),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) for s in sets], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
-                 *(pa.array(np.ascontiguousarray(sketches[:, i])) for i in range(4))],
-                ["doc_id", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()))],
+                ["doc_id", "n_shingles", "set_id", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +124,56 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from table.to_batches()
 
 
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte of the smallest and of the largest value of each set under each fine hash function."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1024):
+            batch = whole.slice(at, 1024)
+            shingles = batch.column("shingles")
+            starts = shingles.offsets.to_numpy()[:-1] - shingles.offsets[0].as_py()
+            flat = shingles.flatten().to_numpy().view(np.uint64)
+            fine = np.empty((len(starts), 2 * FINE_HASHES), np.uint8)
+            for i in range(FINE_HASHES):
+                values = mixed(flat ^ mixed(np.array([i + 1], np.uint64)))
+                fine[:, i] = np.minimum.reduceat(values, starts) & np.uint64(255)
+                fine[:, FINE_HASHES + i] = np.maximum.reduceat(values, starts) & np.uint64(255)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), pa.array(np.diff(shingles.offsets.to_numpy()).astype(np.int64)),
+                 pa.array([row.tobytes() for row in fine], pa.binary())], ["set_id", "n_shingles", "fine"])
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a band whose groups differ and whose fine signatures agree; each pair in its first common band only."""
+    for table in whole_groups(batches, "band", 1024):
+        band, ids, root, size = (table.column(c).to_numpy() for c in ("band", "set_id", "root", "n_shingles"))
+        fine = np.frombuffer(b"".join(table.column("fine").to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        pairs = []
+        edges = np.flatnonzero(np.diff(band, prepend=band[0] - 1, append=band[-1] + 1))
+        for first, end in zip(edges[:-1], edges[1:]):
+            there = np.arange(first, end)
+            names, counts = np.unique(root[there], return_counts=True)
+            # Members of the largest group only meet others.
+            largest = root[there] == names[counts.argmax()]
+            few = there[~largest]
+            step = max(1, _BLOCK_BYTES // (len(there) * fine.shape[1]))
+            for at in range(0, len(few), step):
+                x = few[at : at + step, None]
+                likely = (root[x] != root[there]) & (largest | (ids[x] < ids[there]))
+                likely &= 100 * np.minimum(size[x], size[there]) >= MIN_PERCENT * np.maximum(size[x], size[there])
+                a, b = np.nonzero(likely)
+                a, b = few[at + a], there[b]
+                for part in range(0, len(a), _BLOCK_BYTES // fine.shape[1]):
+                    u, v = (rows[part : part + _BLOCK_BYTES // fine.shape[1]] for rows in (a, b))
+                    near = (fine[u] == fine[v]).mean(1) >= LEAST_ESTIMATE
+                    u, v = u[near], v[near]
+                    new = bands[u, (bands[u] == bands[v]).argmax(1)] == band[first]
+                    pairs.append(np.stack([ids[u[new]], ids[v[new]]]))
+        if pairs:
+            found = np.sort(np.concatenate(pairs, 1), 0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of set ids whose full sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -153,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal sets count once, so a large group of copies is one member. Within a band, each member is first compared
     with the member that shares most bands with others; only members whose groups still differ are then compared
-    with each other, by a sketch inside the join and then on the full sets.
+    with each other, first by finer signatures and then on the full sets.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_signed, SIGNED), "signatures")
@@ -182,16 +224,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
     mixed_bands = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     apart = rooted.join(mixed_bands.where("low != high").select("band"), "band", "left_semi")
-    sketches = full.select("set_id", "n_shingles", "s0", "s1", "s2", "s3").distinct()
-    apart = stored(apart.join(sketches, "set_id"), "apart")
-    differing = sum(F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(4))
-    near = apart.alias("x").join(
-        apart.alias("y"),
-        (F.col("x.band") == F.col("y.band")) & (F.col("x.set_id") < F.col("y.set_id"))
-        & (F.col("x.root") != F.col("y.root"))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= MIN_PERCENT * F.greatest("x.n_shingles", "y.n_shingles"))
-        & (differing <= SKETCH_BITS))
-    near = near.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    apart = stored(apart, "groups_apart")
+    fine = sets.join(apart.select("set_id").distinct(), "set_id", "left_semi").mapInArrow(
+        _fine_signatures, "set_id long, n_shingles long, fine binary")
+    banded = full.select("set_id", "bands").join(apart.select("set_id").distinct(), "set_id", "left_semi").distinct()
+    apart = apart.join(fine, "set_id").join(banded, "set_id")
+    near = apart.repartition("band").sortWithinPartitions("band").mapInArrow(_likely_pairs, "a long, b long")
     near = near.join(pairs, ["a", "b"], "left_anti")
     roots = components(links.unionAll(_confirmed(near, sets)))
 

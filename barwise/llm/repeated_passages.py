@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.bytetext import RunningHash, text_chunks
+from barwise.llm.bytetext import RunningHash, text_chunks, whole_groups
 from barwise.llm.storage import stored
 from barwise.llm.suffix_array import maximal_repeats
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
 # Contexts sorted in one suffix array; those of one anchor always stay together.
-SORTED_BYTES = 1 << 20
+SORTED_ROWS = 4096
 
 _POSITION_BITS = 28  # texts of up to 256 MB
 
@@ -135,26 +135,7 @@ def _spans_of(table: pa.Table) -> pa.RecordBatch:
 
 def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Contexts come ordered by anchor; whole anchors are gathered until they fill a suffix array."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        while batch.num_rows:
-            room = np.searchsorted(np.cumsum(pa.compute.binary_length(batch.column("piece")).to_numpy()),
-                                   SORTED_BYTES - size) + 1
-            part, batch = batch.slice(0, int(room)), batch.slice(int(room))
-            held.append(part)
-            size += part.column("piece").nbytes
-            if size < SORTED_BYTES:
-                continue
-            table = pa.Table.from_batches(held)
-            anchors = table.column("anchor").to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1]))
-            if whole:
-                yield _spans_of(table.slice(0, whole))
-                rest = table.slice(whole).combine_chunks()
-                held, size = rest.to_batches(), rest.column("piece").nbytes
-    if held:
-        yield _spans_of(pa.Table.from_batches(held))
+    yield from map(_spans_of, whole_groups(batches, "anchor", SORTED_ROWS))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
