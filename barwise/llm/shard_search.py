@@ -80,7 +80,7 @@ def top_matches(vectors: DataFrame, is_query: Column, search: Search, top: int)
     matches of it; a query row that is repeated exactly is answered once.
     """
     vectors = vectors.withColumns({"length": F.size("vector"), "query": F.xxhash64("vec_id", "vector")})
-    asked = vectors.where(is_query).dropDuplicates(["query"])
+    asked = stored(vectors.where(is_query).dropDuplicates(["query"]), "queries")
     n_rows, n_queries = vectors.count(), asked.count()
     shards, blocks = max(1, math.ceil(n_rows / SHARD_ROWS)), max(1, math.ceil(n_queries / BLOCK_QUERIES))
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
