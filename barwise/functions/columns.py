@@ -34,18 +34,24 @@ def as_double(c: str | Column) -> Column:
 
 
 def as_long(c: str | Column) -> Column:
-    """Integer text to long; anything that is not a whole number gives NULL."""
-    return _col(c).cast("string").try_cast("long")
+    """A whole number (``"100"``, ``"100.0"``, ``1e5``) to long; anything else gives NULL."""
+    d = as_double(c)
+    return F.coalesce(_col(c).cast("string").try_cast("long"), F.when(d == F.floor(d), d.cast("long")))
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def clean_symbol(c: str | Column) -> Column:
     """Ticker as the screens use it: trimmed of white space and upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trimmed(c))
 
 
 def clean_side(c: str | Column) -> Column:
     """Order side as the watchlists use it: trimmed and lower-cased."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(trimmed(c))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -60,6 +66,19 @@ def minute_start(ts: str | Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(_MICROS_PER_MINUTE)))
 
 
+def in_order(*keys: tuple[Column, int]) -> Column:
+    """Whole numbers packed into one that sorts as they do, each given with its number of digits; NULL counts lowest.
+
+    Unlike a struct, one number as the ordering of ``max_by`` or ``min_by`` keeps the aggregate a hash aggregate.
+    """
+    packed = F.lit(0).cast("decimal(38,0)")
+    for value, digits in keys:
+        number = F.coalesce(value.cast("decimal(20,0)") + 1, F.lit(0).cast("decimal(20,0)"))
+        packed = (packed * F.lit(str(10**digits)).cast(f"decimal({digits + 1},0)")).cast("decimal(38,0)") + number
+        packed = packed.cast("decimal(38,0)")
+    return packed
+
+
 def sign_eps(c: str | Column, eps: float = EPS) -> Column:
     """-1, 0 or 1, treating magnitudes below ``eps`` as zero; NULL stays NULL."""
     x = _col(c)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import clean_symbol, finite, minute_start, stated, to_date, year_before
+from barwise.functions.columns import clean_symbol, finite, in_order, minute_start, stated, to_date, year_before
 
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 
@@ -125,18 +125,11 @@ OHLCV = ["open", "high", "low", "close", "volume"]
 def corrected_minute_bars(minute_bars: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One minute bar per (ticker, ts): the latest ``received_at`` wins, then the highest volume.
 
-    ``max_by`` over (received_at, volume) is combined map-side, so repeated and
-    corrected bars cost one partial aggregate before the shuffle.  Pass only the
-    ``values`` a job needs: fields inside the chosen struct are not pruned from
-    the scan otherwise.
+    One hash aggregate combines repeated and corrected bars before the shuffle.
+    Pass only the ``values`` a job needs.
     """
-    key = F.struct("received_at", "volume")
-    payload = F.struct(*(values or MINUTE_VALUES))
-    return (
-        minute_bars.groupBy("ticker", "ts")
-        .agg(F.max_by(payload, key).alias("b"))
-        .select("ticker", "ts", "b.*")
-    )
+    key = in_order((F.unix_micros("received_at"), 17), (F.col("volume"), 19))
+    return minute_bars.groupBy("ticker", "ts").agg(*(F.max_by(v, key).alias(v) for v in values or MINUTE_VALUES))
 
 
 def latest_corrected_bar(minute_bars: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -147,24 +140,10 @@ def latest_corrected_bar(minute_bars: DataFrame, as_of: dt.datetime | None = Non
     """
     if as_of is not None:
         minute_bars = minute_bars.where(F.col("ts") <= F.lit(as_of))
-    payload = F.struct("ts", "open", "high", "low", "close", "volume")
-    return (
-        minute_bars.groupBy("ticker")
-        .agg(F.max_by(payload, F.struct("ts", "received_at", "volume")).alias("b"))
-        .select("ticker", "b.*")
-    )
-
-
-def latest_bar(bars: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Each ticker's bar with the greatest ``ts`` (on or before ``as_of`` if given), however old."""
-    if as_of is not None:
-        bars = bars.where(F.col("ts") <= F.lit(as_of))
-    cols = [c for c in bars.columns if c not in ("ticker",)]
-    return (
-        bars.groupBy("ticker")
-        .agg(F.max_by(F.struct(*cols), F.col("ts")).alias("b"))
-        .select("ticker", "b.*")
-    )
+    # Minute bars start on whole seconds.
+    key = in_order((F.unix_seconds("ts"), 10), (F.unix_micros("received_at"), 17), (F.col("volume"), 11))
+    return minute_bars.groupBy("ticker").agg(
+        *(F.max_by(v, key).alias(v) for v in ("ts", "open", "high", "low", "close", "volume")))
 
 
 def resample_bars(minute_bars: DataFrame, every: str = "15 minutes") -> DataFrame:
@@ -217,23 +196,13 @@ def latest_candles(minute_bars: DataFrame, minutes: int = 15) -> DataFrame:
     return resample_bars(corrected_minute_bars(recent, OHLCV), f"{minutes} minutes")
 
 
-def latest_candle(candles: DataFrame) -> DataFrame:
-    """Each ticker's candle with the greatest ``window_start``."""
-    cols = [c for c in candles.columns if c != "ticker"]
-    return (
-        candles.groupBy("ticker")
-        .agg(F.max_by(F.struct(*cols), F.col("window_start")).alias("c"))
-        .select("ticker", "c.*")
-    )
-
-
 def print_minute_bars(prints: DataFrame) -> DataFrame:
     """One-minute OHLCV bars from trade prints; open and close follow (ts, seq) order.
 
     Grouping by (ticker, minute) spreads a hot ticker over its minutes, and every
     aggregate here combines partially before the shuffle.
     """
-    order = F.struct("ts", "seq")
+    order = in_order((F.unix_micros("ts"), 17), (F.col("seq"), 19))
     return (
         prints.withColumn("minute", minute_start("ts"))
         .groupBy("ticker", "minute")
@@ -256,6 +225,10 @@ def last_trades(prints: DataFrame) -> DataFrame:
     """The print with the largest ``seq`` per ticker, whatever its conditions, venue or time."""
     return (
         prints.groupBy("ticker")
-        .agg(F.max_by(F.struct("price", "size", "ts", "seq"), "seq").alias("t"))
-        .select("ticker", "t.price", "t.size", F.col("t.ts").alias("time"), "t.seq")
+        .agg(
+            F.max_by("price", "seq").alias("price"),
+            F.max_by("size", "seq").alias("size"),
+            F.max_by("ts", "seq").alias("time"),
+            F.max("seq").alias("seq"),
+        )
     )

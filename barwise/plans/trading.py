@@ -356,8 +356,9 @@ def _history(t: TableFolder, day=AS_OF, ts=RUN_TS, as_of=AS_OF) -> DataFrame:
 
 def trade_history_rows(spark: SparkSession, folder: str, day=AS_OF, ts=RUN_TS, target: str | None = None) -> DataFrame:
     """Log rows for the trades initiated, rebalanced and closed in a run, appended to the history."""
-    rows = _history(tables(spark, folder), day, ts)
-    target = target or f"{output_folder(spark, 'trade_history')}/trade_history"
+    out = output_folder(spark, "trade_history")
+    rows = replace_and_read(_history(tables(spark, folder), day, ts), f"{out}/new_rows")
+    target = target or f"{out}/trade_history"
     write_table(rows, target, "append")
     return rows
 

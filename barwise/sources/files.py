@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.columns import as_double
-from barwise.sources.payloads import _whole_number
+from barwise.functions.columns import as_double, as_long
 
 # The header a per-ticker daily CSV file must carry: nine columns, newest line first.
 DAILY_CSV_COLUMNS = [
@@ -61,7 +60,7 @@ def read_daily_csv(spark: SparkSession, folder: str, latest_only: bool = False)
             as_double(f[2]).alias("high"),
             as_double(f[3]).alias("low"),
             as_double(f[4]).alias("close"),
-            _whole_number(F.nullif(F.trim(f[6]), F.lit(""))).alias("volume"),
+            as_long(F.nullif(F.trim(f[6]), F.lit(""))).alias("volume"),
         )
         .where(F.col("trade_date").isNotNull())
     )

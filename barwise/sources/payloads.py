@@ -1,9 +1,10 @@
 """Vendor JSON payloads landed as table rows, parsed into bar and quote rows.
 
-Each payload row holds one response body keyed by symbol.  Bodies are parsed
-with ``from_json`` against an explicit schema in which every leaf is text, so a
-number sent as ``"12.5"`` and one sent as ``12.5`` parse alike; leaves are then
-cast with ``try_cast``.  A body that is not valid JSON parses to NULL and is
+Each payload row holds one response body keyed by symbol.  A body is first split
+into one text per symbol, and each entry and each bar of a chart is then parsed on
+its own, so an odd entry costs no other ticker its rows.  Every leaf is read as
+text, so a number sent as ``"12.5"`` and one sent as ``12.5`` parse alike; leaves
+are then cast with ``try_cast``.  A body that is not one valid JSON object is
 skipped whole (see :func:`skipped_bodies`).  Everything stays in the JVM: one
 response is parsed by one task, and bars are deduplicated by a hash aggregate
 on (ticker, date) that combines map-side.
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.columns import as_double, to_date, utc_date
+from barwise.functions.columns import as_double, as_long, to_date
 
 _S = T.StringType()
 
@@ -25,8 +26,7 @@ _S = T.StringType()
 BAR_FIELDS = ["date", "uOpen", "uHigh", "uLow", "uClose", "uVolume"]
 _BAR = T.StructType([T.StructField(f, _S) for f in BAR_FIELDS])
 
-HISTORY_SCHEMA = T.MapType(_S, T.StructType([T.StructField("chart", T.ArrayType(_BAR))]))
-PREVIOUS_SCHEMA = T.MapType(_S, T.StructType([T.StructField("previous", _BAR)]))
+_FIELDS = T.MapType(_S, _S)
 
 # Quote fields read from a morning quote response, and their column names.
 QUOTE_FIELDS = {
@@ -37,19 +37,11 @@ QUOTE_FIELDS = {
     "latestPrice": "latest_price",
     "latestVolume": "latest_volume",
 }
-QUOTE_SCHEMA = T.MapType(
-    _S, T.StructType([T.StructField("quote", T.StructType([T.StructField(f, _S) for f in QUOTE_FIELDS]))])
-)
+_QUOTE = T.StructType([T.StructField(f, _S) for f in QUOTE_FIELDS])
 
 HISTORY_SPANS = ("3m", "1y")
 
 
-def _whole_number(c: Column) -> Column:
-    """Text holding a whole number (``"100"``, ``"100.0"``, ``1e5``) as a long; otherwise NULL."""
-    d = as_double(c)
-    return F.coalesce(c.try_cast("long"), F.when(d == F.floor(d), d.cast("long")))
-
-
 def _bar_columns(bar: Column) -> list[Column]:
     return [
         bar["date"].try_cast("date").alias("trade_date"),
@@ -57,22 +49,39 @@ def _bar_columns(bar: Column) -> list[Column]:
         as_double(bar["uHigh"]).alias("high"),
         as_double(bar["uLow"]).alias("low"),
         as_double(bar["uClose"]).alias("close"),
-        _whole_number(bar["uVolume"]).alias("volume"),
+        as_long(bar["uVolume"]).alias("volume"),
     ]
 
 
-def _parsed(payloads: DataFrame, schema: T.DataType) -> DataFrame:
-    return payloads.withColumn("parsed", F.from_json("body", schema, {"mode": "PERMISSIVE"}))
+def _symbols() -> Column:
+    """The body as a map from symbol to entry text; NULL unless it is exactly one valid JSON object.
+
+    Inside brackets, text after the object or a second object makes the list invalid or longer.
+    """
+    objects = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_FIELDS), {"mode": "PERMISSIVE"})
+    return F.when(F.size(objects) == 1, objects[0])
+
+
+def _record(text: Column, schema: T.DataType) -> Column:
+    """Text parsed as a JSON object; NULL if it holds anything else."""
+    return F.when(F.ltrim(text).startswith("{"), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+
+
+def _entries(payloads: DataFrame, field: str) -> DataFrame:
+    """``field`` of each symbol's entry, as text: batch_id, fetched_at, ticker, value."""
+    return (
+        payloads.select("batch_id", "fetched_at", F.explode(_symbols()).alias("ticker", "entry"))
+        .select("batch_id", "fetched_at", "ticker", _record(F.col("entry"), _FIELDS)[field].alias("value"))
+        .where(F.col("value").isNotNull())
+    )
 
 
 def skipped_bodies(payloads: DataFrame, spans: tuple[str, ...] | None = None) -> DataFrame:
-    """Responses whose body is not valid JSON: batch_id, fetched_at and span (if present)."""
+    """Responses whose body is not one valid JSON object: batch_id, fetched_at and span (if present)."""
     if spans is not None:
         payloads = payloads.where(F.col("span").isin(*spans))
-    # A map schema makes any syntax error, including truncation, parse to NULL.
-    probe = F.from_json("body", T.MapType(_S, _S), {"mode": "PERMISSIVE"})
     keep = [c for c in ("batch_id", "fetched_at", "span") if c in payloads.columns]
-    return payloads.where(F.col("body").isNotNull() & probe.isNull()).select(*keep)
+    return payloads.where(F.col("body").isNotNull() & _symbols().isNull()).select(*keep)
 
 
 def _latest_per(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
@@ -92,11 +101,12 @@ def parse_history_json(payloads: DataFrame, spans: tuple[str, ...] = HISTORY_SPA
     non-numeric fields give NULL.  When responses overlap, the bar of the latest
     fetch wins, then the larger batch_id.
     """
+    texts = F.from_json("value", T.ArrayType(_S), {"mode": "PERMISSIVE"})
     entries = (
-        _parsed(payloads.where(F.col("span").isin(*spans)), HISTORY_SCHEMA)
-        .select("batch_id", "fetched_at", F.explode("parsed").alias("ticker", "entry"))
-        .where(F.col("entry").isNotNull())
-        .select("batch_id", "fetched_at", "ticker", F.explode("entry.chart").alias("bar"))
+        _entries(payloads.where(F.col("span").isin(*spans)), "chart")
+        .where(F.ltrim("value").startswith("["))
+        .select("batch_id", "fetched_at", "ticker", F.explode(texts).alias("text"))
+        .withColumn("bar", _record(F.col("text"), _BAR))
         .where(F.col("bar").isNotNull())
         .select("ticker", *_bar_columns(F.col("bar")), "fetched_at", "batch_id")
     )
@@ -107,10 +117,10 @@ def parse_history_json(payloads: DataFrame, spans: tuple[str, ...] = HISTORY_SPA
 def parse_previous_json(payloads: DataFrame) -> DataFrame:
     """``{SYM: {previous: bar}}`` responses to one row per ticker, the latest fetch winning."""
     entries = (
-        _parsed(payloads.where(F.col("span") == "previous"), PREVIOUS_SCHEMA)
-        .select("batch_id", "fetched_at", F.explode("parsed").alias("ticker", "entry"))
-        .where(F.col("entry").isNotNull() & F.col("entry.previous").isNotNull())
-        .select("ticker", *_bar_columns(F.col("entry.previous")), "fetched_at", "batch_id")
+        _entries(payloads.where(F.col("span") == "previous"), "previous")
+        .withColumn("bar", _record(F.col("value"), _BAR))
+        .where(F.col("bar").isNotNull())
+        .select("ticker", *_bar_columns(F.col("bar")), "fetched_at", "batch_id")
     )
     cols = ["trade_date", "open", "high", "low", "close", "volume", "fetched_at"]
     return _latest_per(entries, ["ticker"], cols)
@@ -122,12 +132,15 @@ def parse_quotes_json(payloads: DataFrame, as_of: dt.date | str | None = None) -
     With ``as_of``, only responses fetched on that UTC date count.
     """
     if as_of is not None:
-        payloads = payloads.where(utc_date("fetched_at") == F.lit(to_date(as_of)))
-    q = F.col("entry.quote")
+        # A range of the stored column, so that the scan skips other days' bodies.
+        start = dt.datetime.combine(to_date(as_of), dt.time(), dt.timezone.utc)
+        fetched = F.col("fetched_at")
+        payloads = payloads.where((fetched >= F.lit(start)) & (fetched < F.lit(start + dt.timedelta(days=1))))
+    q = F.col("quote")
     entries = (
-        _parsed(payloads, QUOTE_SCHEMA)
-        .select("batch_id", "fetched_at", F.explode("parsed").alias("ticker", "entry"))
-        .where(F.col("entry").isNotNull() & q.isNotNull())
+        _entries(payloads, "quote")
+        .withColumn("quote", _record(F.col("value"), _QUOTE))
+        .where(q.isNotNull())
         .select(
             "ticker",
             q["companyName"].alias("company_name"),
@@ -135,7 +148,7 @@ def parse_quotes_json(payloads: DataFrame, as_of: dt.date | str | None = None) -
             as_double(q["week52High"]).alias("week52_high"),
             as_double(q["week52Low"]).alias("week52_low"),
             as_double(q["latestPrice"]).alias("latest_price"),
-            _whole_number(q["latestVolume"]).alias("latest_volume"),
+            as_long(q["latestVolume"]).alias("latest_volume"),
             "fetched_at",
             "batch_id",
         )

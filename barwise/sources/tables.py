@@ -7,6 +7,7 @@ the frame's columns, so downstream readers never fail on a missing schema.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +31,16 @@ class TableFolder:
         return self.spark.read.parquet(self.path(name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def read_table(
     spark: SparkSession,
     source: str | None,

@@ -105,3 +105,33 @@ def test_constituents_csv_feeds_the_universe(spark, tmp_path):
     path.write_text("Symbol,Security\n AAA ,Alpha\nbbb,Beta\nAAA,Alpha again\n,Blank\nCCC,Gamma\n")
     got = [r.ticker for r in load_universe(read_constituents(spark, str(path)), limit=2).collect()]
     assert got == ["AAA", "BBB"]
+
+
+def test_one_odd_entry_costs_no_other_ticker_its_bars(spark):
+    # Made-up bodies for the test: entries and bars of the wrong kind, and text that isn't one JSON object.
+    bar = '{"date": "2024-12-31", "uOpen": 1, "uHigh": 2, "uLow": 1, "uClose": 2, "uVolume": "7.0"}'
+    good = f'{{"chart": [{bar}]}}'
+    bodies = [
+        (1, T0, "3m", f'{{"AAA": {good}, "BBB": "Unknown symbol", "CCC": {good}, "DDD": [], "EEE": {{"chart": 5}}}}'),
+        (2, T0, "3m", f'{{"FFF": {{"chart": ["odd", {bar}, null]}}}}'),
+        (3, T0, "3m", f'{{"GGG": {good}}} and more'),
+        (4, T0, "3m", f'{{"HHH": {good}}}, {{"III": {good}}}'),
+        (5, T0, "3m", f'{{"JJJ": {good}}}{{"KKK": {good}}}'),
+    ]
+    p = spark.createDataFrame(bodies, SCHEMA)
+    rows = J.parse_history_json(p).collect()
+    assert sorted((r.ticker, r.close, r.volume) for r in rows) == [("AAA", 2, 7), ("CCC", 2, 7), ("FFF", 2, 7)]
+    assert sorted(r.batch_id for r in J.skipped_bodies(p).collect()) == [3, 4, 5]
+
+
+def test_refresh_seeds_a_store_that_does_not_exist(spark, sf001, tmp_path):
+    store = str(tmp_path / "new" / "bars")
+    first = loading.daily_bar_refresh(spark, sf001, store).count()
+    assert first > 0 and loading.daily_bar_refresh(spark, sf001, store).count() == first
+
+
+def test_symbols_and_quantities_in_odd_forms(spark):
+    from barwise.functions.columns import as_long, clean_symbol
+
+    df = spark.createDataFrame([("\t ab c \n", "10.0"), ("X", "1.5")], "s string, q string")
+    assert [tuple(r) for r in df.select(clean_symbol("s"), as_long("q")).collect()] == [("AB C", 10), ("X", None)]

@@ -35,3 +35,10 @@ def test_plan_shape(spark, sf001, job):
         assert "BroadcastNestedLoopJoin" not in plan
     if job.__name__ not in SINGLE_TASK_ALLOWED:
         assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    intraday.latest_minute_bar, intraday.fifteen_minute_candles, intraday.print_minute_bars,
+    intraday.last_trade_per_ticker], ids=lambda j: j.__name__)
+def test_feeds_are_not_sorted(spark, sf001, job):
+    assert "SortAggregate" not in _plan(job(spark, sf001))
