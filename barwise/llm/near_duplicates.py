@@ -25,10 +25,12 @@ MIN_PERCENT = 75
 # 32 bands of two minima and two maxima: a pair at similarity 0.75 shares no band once in 190,000 times.
 HASHES = 64
 BANDS = 32
-# Where hubs leave groups apart, finer signatures of twice as many values choose the pairs to confirm. They estimate a
-# similarity of 0.75 with a deviation of at most 0.027, so that one in 40,000 pairs falls below this.
-FINE_HASHES = 256
-LEAST_ESTIMATE = 0.64
+# Where hubs leave groups apart, finer signatures choose the pairs to confirm. They estimate a similarity of 0.75 with a
+# deviation of 0.0135, or 0.019 for small sets, whose minima and maxima depend on each other; the least estimates lie
+# more than four deviations below 0.75.
+FINE_HASHES = 512
+LEAST_ESTIMATE = 0.69
+SMALL_SET, LEAST_SMALL_ESTIMATE = 32, 0.66
 _BLOCK_BYTES = 1 << 24
 
 _SPACE = np.zeros(256, bool)
@@ -165,7 +167,8 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 a, b = few[at + a], there[b]
                 for part in range(0, len(a), _BLOCK_BYTES // fine.shape[1]):
                     u, v = (rows[part : part + _BLOCK_BYTES // fine.shape[1]] for rows in (a, b))
-                    near = (fine[u] == fine[v]).mean(1) >= LEAST_ESTIMATE
+                    least = np.where(size[u] < SMALL_SET, LEAST_SMALL_ESTIMATE, LEAST_ESTIMATE)
+                    near = (fine[u] == fine[v]).mean(1) >= least
                     u, v = u[near], v[near]
                     new = bands[u, (bands[u] == bands[v]).argmax(1)] == band[first]
                     pairs.append(np.stack([ids[u[new]], ids[v[new]]]))
