@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.storage import stored
+
 # (verdict, host, start of the path). A rule also covers the host's subdomains; the longest that fits decides.
 RULES = (
     ("allow", "com", "/"),
@@ -23,6 +25,7 @@ RULES = (
 )
 # The trees are fitted on about this many of the URLs that a rule decides, chosen by a hash of the URL.
 SAMPLED_URLS = 20_000
+SAMPLE_PARTITIONS = 4
 TREES, DEPTH = 20, 4
 
 FEATURES = ("url_length", "host_length", "path_length", "host_labels", "depth", "digit_ratio", "entropy", "hyphens",
@@ -92,6 +95,8 @@ def fitted(known: DataFrame) -> PipelineModel | None:
     chosen = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)
     sample = featured(known.where("ruling is not null").where(chosen), known)
     sample = sample.select(*FEATURES, (F.col("ruling") == "block").cast("double").alias("blocked"))
+    # A few small partitions: every level of every tree is a pass over them.
+    sample = stored(sample.repartition(SAMPLE_PARTITIONS), "sampled_urls")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="lexical")
     trees = GBTClassifier(featuresCol="lexical", labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=7)
     return PipelineModel([assembler, trees.fit(assembler.transform(sample))])
