@@ -80,7 +80,7 @@ def featured(urls: DataFrame, known: DataFrame) -> DataFrame:
         "suffix": _suffix(), "url_length": F.length(url), "host_length": F.length("host"), "path_length": F.length("path"),
         "host_labels": F.size(F.split("host", r"\.")), "depth": F.regexp_count("path", F.lit("/[^/]")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
-        "entropy": _entropy(F.substring(F.concat("host", "path"), 1, 256)), "hyphens": F.regexp_count("host", F.lit("-")),
+        "entropy": _entropy(F.concat("host", "path")), "hyphens": F.regexp_count("host", F.lit("-")),
         "parameters": F.when(query == "", 0).otherwise(F.size(F.split(query, "&")))})
     urls = urls.join(suffixes, "suffix", "left")
     return urls.na.fill({"suffix_urls": 0.0, "suffix_blocked": 0.5}).drop("suffix")
