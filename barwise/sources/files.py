@@ -17,14 +17,10 @@ DAILY_CSV_COLUMNS = [
 
 def _daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every ``*.csv`` file in ``folder``, with its file name and field list."""
-    return (
-        spark.read.option("pathGlobFilter", "*.csv")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.split(F.col("value"), ",", -1).alias("fields"),
-        )
-    )
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder)
+    # Spark writes one file per name as a folder ``file_name=NAME``, which it reads back as a column.
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.col("_metadata.file_name")
+    return lines.select(name.alias("file_name"), F.split(F.col("value"), ",", -1).alias("fields"))
 
 
 def read_daily_csv(spark: SparkSession, folder: str, latest_only: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -32,6 +28,7 @@ def read_daily_csv(spark: SparkSession, folder: str, latest_only: bool = False)
 
     A file is accepted when its header line has exactly the nine columns of
     :data:`DAILY_CSV_COLUMNS`; the ticker is the file name without ``.csv``.
+    Folders named ``file_name=SYM.csv``, as Spark writes them, count as the file they name.
     With ``latest_only``, only each file's newest line is kept.  Files are read as
     text in parallel; the header check is a one-row-per-file aggregate.
     """
