@@ -117,12 +117,11 @@ def exit_signals(trades: DataFrame, candles: DataFrame) -> DataFrame:
     )
 
 
-def mark_trades(trades: DataFrame, latest: DataFrame, candles: DataFrame) -> DataFrame:
-    """Attach the latest candle and the broker's position values to each trade.
+def with_broker_values(trades: DataFrame, latest: DataFrame) -> DataFrame:
+    """Trades with the broker's entry price, unrealized P&L, cost basis and current price.
 
-    Cost basis, entry price, current price and unrealized P&L are copied from the
-    matching position (same account and ticker).  Without one, the trade keeps its
-    own entry price and unrealized P&L.
+    They come from the matching position (same account and ticker).  Without one, the
+    trade keeps its own entry price and unrealized P&L.  All other columns are kept.
     """
     pos = latest.select(
         "account",
@@ -133,6 +132,21 @@ def mark_trades(trades: DataFrame, latest: DataFrame, candles: DataFrame) -> Dat
         F.col("current_price"),
         F.col("unrealized_pl").alias("_pos_pl"),
     )
+    held = F.coalesce(F.col("_held"), F.lit(False))
+    return (
+        trades.join(pos, ["account", "ticker"], "left")
+        .withColumns(
+            {
+                "entry_price": F.when(held, F.col("_pos_entry")).otherwise(F.col("entry_price")),
+                "unrealized_pl": F.when(held, F.col("_pos_pl")).otherwise(F.col("unrealized_pl")),
+            }
+        )
+        .drop("_held", "_pos_entry", "_pos_pl")
+    )
+
+
+def with_candles(valued: DataFrame, candles: DataFrame) -> DataFrame:
+    """Trades that carry the broker's values, with their ticker's latest candle attached."""
     c = candles.select(
         "ticker",
         "window_start",
@@ -140,27 +154,26 @@ def mark_trades(trades: DataFrame, latest: DataFrame, candles: DataFrame) -> Dat
         F.col("low").alias("candle_low"),
         F.col("close").alias("candle_close"),
     )
-    held = F.coalesce(F.col("_held"), F.lit(False))
-    return (
-        trades.select("trade_id", "account", "ticker", "entry_price", "unrealized_pl")
-        .join(pos, ["account", "ticker"], "left")
-        .join(c, "ticker", "left")
-        .select(
-            "trade_id",
-            "account",
-            "ticker",
-            F.when(held, F.col("_pos_entry")).otherwise(F.col("entry_price")).alias("entry_price"),
-            "cost_basis",
-            "current_price",
-            F.when(held, F.col("_pos_pl")).otherwise(F.col("unrealized_pl")).alias("unrealized_pl"),
-            "window_start",
-            "candle_high",
-            "candle_low",
-            "candle_close",
-        )
+    return valued.join(c, "ticker", "left").select(
+        "trade_id",
+        "account",
+        "ticker",
+        "entry_price",
+        "cost_basis",
+        "current_price",
+        "unrealized_pl",
+        "window_start",
+        "candle_high",
+        "candle_low",
+        "candle_close",
     )
 
 
+def mark_trades(trades: DataFrame, latest: DataFrame, candles: DataFrame) -> DataFrame:
+    """Each trade with the broker's position values and its ticker's latest candle."""
+    return with_candles(with_broker_values(trades, latest), candles)
+
+
 def active_trades_snapshot(open_trades: DataFrame, exits: DataFrame, funded: DataFrame) -> DataFrame:
     """The open-trade report: open trades, less exits, plus new entries, in the report columns.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import to_date
 from barwise.operators.bars import clean_daily_bars, fund_universe, listed_universe
-from barwise.session import run_folder
+from barwise.session import snapshot_folder
 from barwise.sources.tables import TableFolder
 
 # The session the jobs evaluate: decisions are made as of this date, never the wall clock.
@@ -48,5 +48,5 @@ def funds(t: TableFolder) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
-    """A new folder, under the session's shared folder, for one run's written tables."""
-    return run_folder(spark, job)
+    """A new folder for one run's written tables."""
+    return snapshot_folder(spark, job)

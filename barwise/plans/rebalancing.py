@@ -12,7 +12,7 @@ from barwise.operators import trades as TR
 from barwise.operators.screens import strength_score
 from barwise.plans.screening import STRENGTH_CTE
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, funds, output_folder, tables
-from barwise.session import shared_folder
+from barwise.session import lasting_folder, shared_folder
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
 # DuckDB statements of the same results over the same tables (registered as views
@@ -136,7 +136,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def portfolio_value_log(spark: SparkSession, folder: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
     """The portfolio value log with one value appended per ACTIVE account not yet logged on ``as_of``."""
-    store = store or f"{output_folder(spark, 'value_log')}/value_log"
+    store = store or f"{lasting_folder(spark, output_folder(spark, 'value_log'))}/value_log"
     return append_value_log(spark, folder, store, as_of)
 
 
@@ -148,9 +148,10 @@ def index_rebalance(spark: SparkSession, folder: str, as_of=AS_OF, ts=RUN_TS, ou
     per index account (appended once per day).  No orders when the point total is 0.
     """
     t = tables(spark, folder)
-    out = out or output_folder(spark, "rebalance")
+    given, out = out, out or output_folder(spark, "rebalance")
+    logs = given or lasting_folder(spark, out)
     orders = replace_and_read(rebalance_orders_of(t, as_of), f"{out}/orders")
     write_table(PF.holdings_snapshot(TR.latest_positions(t.positions), t.accounts), f"{out}/holdings", "overwrite")
-    write_table(TR.rebalanced_rows(orders, ts), f"{out}/trade_history", "append")
-    append_value_log(spark, folder, f"{out}/value_log", as_of, t.accounts.where(F.col("family") == "index"))
+    write_table(TR.rebalanced_rows(orders, ts), f"{logs}/trade_history", "append")
+    append_value_log(spark, folder, f"{logs}/value_log", as_of, t.accounts.where(F.col("family") == "index"))
     return orders

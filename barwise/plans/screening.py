@@ -185,19 +185,19 @@ def _quotes(t: TableFolder, as_of=AS_OF) -> DataFrame:
 def ma_crossover_screen(spark: SparkSession, folder: str, kind: str = "EMA", n: int = 20, as_of=AS_OF) -> DataFrame:
     """Universe tickers whose newest close crossed its ``n``-bar average."""
     t = tables(spark, folder)
-    return S.ma_crossover_screen(clean_bars(t, upto=as_of), universe(t), kind, n, 10.0, as_of)
+    return S.ma_crossover_screen(clean_bars(t, upto=as_of, tickers=universe(t)), universe(t), kind, n, 10.0, as_of)
 
 
 def candle_screen(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Universe tickers whose newest bar is a dragonfly doji, hammer or doji."""
     t = tables(spark, folder)
-    return S.candle_screen(clean_bars(t, upto=as_of), universe(t), as_of)
+    return S.candle_screen(clean_bars(t, upto=as_of, tickers=universe(t)), universe(t), as_of)
 
 
 def bollinger_screen(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Universe tickers whose newest bar pierces a Bollinger band against the 50-bar trend."""
     t = tables(spark, folder)
-    return S.bollinger_screen(clean_bars(t, upto=as_of), universe(t), as_of)
+    return S.bollinger_screen(clean_bars(t, upto=as_of, tickers=universe(t)), universe(t), as_of)
 
 
 def breakout_screen(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -278,7 +278,7 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
     # history once, store it, and let each screen take its own newest-n from it.
     members = universe(t)
     bars = replace_and_read(
-        recent_bars(clean_bars(t, upto=as_of).join(members, "ticker", "left_semi"), 120, as_of).drop("rank"),
+        recent_bars(clean_bars(t, upto=as_of, tickers=members), 120, as_of).drop("rank"),
         f"{out}/recent_bars",
     )
     swing_rows = reduce(

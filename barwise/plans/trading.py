@@ -17,6 +17,7 @@ from barwise.operators.bars import latest_candles, latest_corrected_bar
 from barwise.plans import sql_parts as SQL
 from barwise.plans.rebalancing import REBALANCE_ORDERS_SQL, rebalance_orders_of
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, output_folder, tables
+from barwise.session import lasting_folder
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
 TRADE_LEVEL_COLUMNS = ["trade_id", "account", "ticker", "side", "entry_price", "stop_price"]
@@ -209,8 +210,21 @@ triggered AS (
 SELECT account, ticker, side, strategy, price FROM todays_list w
 WHERE NOT EXISTS (SELECT 1 FROM triggered t WHERE t.account = w.account AND t.ticker = w.ticker)"""
 
+# The poll tests its exits on trades that carry the broker's entry price.
+_VALUED_TRADES_CTE = _LATEST_POSITIONS_CTE + """,
+valued_trades AS (
+  SELECT t.* REPLACE (
+    CASE WHEN p.ticker IS NOT NULL THEN p.avg_entry_price ELSE t.entry_price END AS entry_price,
+    CASE WHEN p.ticker IS NOT NULL THEN p.unrealized_pl ELSE t.unrealized_pl END AS unrealized_pl)
+  FROM open_trades t LEFT JOIN latest_positions p ON p.account = t.account AND p.ticker = t.ticker
+)"""
+
+_VALUED_CLOSING_ORDERS_SQL = CLOSING_ORDERS_SQL.replace(
+    "WITH RECURSIVE", "WITH RECURSIVE" + _VALUED_TRADES_CTE + ",", 1
+).replace("FROM open_trades t LEFT JOIN stop_fill", "FROM valued_trades t LEFT JOIN stop_fill")
+
 INTRADAY_TRADE_CYCLE_SQL = """
-WITH closing AS (""" + CLOSING_ORDERS_SQL + """),
+WITH closing AS (""" + _VALUED_CLOSING_ORDERS_SQL + """),
 funded AS (""" + FUND_ORDERS_SQL + """)
 SELECT account, ticker, side, qty, reason AS purpose, 0 AS order_group FROM closing
 UNION ALL
@@ -225,16 +239,22 @@ def _today(t: TableFolder, day=AS_OF) -> DataFrame:
     return W.todays_list(t.watch_levels, day)
 
 
-def _latest_minute(t: TableFolder) -> DataFrame:
-    return latest_corrected_bar(t.minute_bars)
+def _minutes_of(t: TableFolder, wanted: DataFrame) -> DataFrame:
+    """Minute bars of the tickers in ``wanted`` only, so the feed is cut before it is aggregated."""
+    return t.minute_bars.join(wanted.select("ticker").distinct(), "ticker", "left_semi")
+
+
+def _price(t: TableFolder, today: DataFrame) -> DataFrame:
+    return W.price_watchlist(today, latest_corrected_bar(_minutes_of(t, today)))
 
 
 def _priced(t: TableFolder, day=AS_OF) -> DataFrame:
-    return W.price_watchlist(_today(t, day), _latest_minute(t))
+    return _price(t, _today(t, day))
 
 
 def _candles(t: TableFolder) -> DataFrame:
-    return latest_candles(t.minute_bars)
+    """The latest candle of every ticker with an open trade."""
+    return latest_candles(_minutes_of(t, t.open_trades))
 
 
 def priced_watchlist(spark: SparkSession, folder: str, day=AS_OF) -> DataFrame:
@@ -257,7 +277,7 @@ def prune_triggered(spark: SparkSession, folder: str, day=AS_OF, target: str | N
     """Today's watchlist less every triggered (account, ticker); written as a new snapshot."""
     t = tables(spark, folder)
     today = _today(t, day)
-    pruned = W.prune_triggered(today, W.triggered_entries(W.price_watchlist(today, _latest_minute(t))))
+    pruned = W.prune_triggered(today, W.triggered_entries(_price(t, today)))
     target = target or f"{output_folder(spark, 'watchlist')}/watchlist"
     return replace_and_read(pruned, target)
 
@@ -280,10 +300,11 @@ def fund_orders(spark: SparkSession, folder: str, day=AS_OF) -> DataFrame:
     return _funded(tables(spark, folder), day)
 
 
-def _stops(t: TableFolder) -> DataFrame:
+def _stops(t: TableFolder, trades: DataFrame | None = None) -> DataFrame:
+    trades = t.open_trades if trades is None else trades
     # Only tickers with open trades are cleaned and cut.
-    bars = clean_bars(t, tickers=t.open_trades).select("ticker", "trade_date", "close")
-    return TR.stop_levels(t.open_trades, bars)
+    bars = clean_bars(t, tickers=trades).select("ticker", "trade_date", "close")
+    return TR.stop_levels(trades, bars)
 
 
 def stop_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,9 +312,9 @@ def stop_levels(spark: SparkSession, folder: str) -> DataFrame:
     return _stops(tables(spark, folder)).select(*TRADE_LEVEL_COLUMNS)
 
 
-def _levels(t: TableFolder) -> DataFrame:
+def _levels(t: TableFolder, trades: DataFrame | None = None) -> DataFrame:
     """Open trades with stops and targets filled, all open-trade columns kept."""
-    return TR.target_levels(_stops(t))
+    return TR.target_levels(_stops(t, trades))
 
 
 def target_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,34 +379,35 @@ def trade_history_rows(spark: SparkSession, folder: str, day=AS_OF, ts=RUN_TS, t
     """Log rows for the trades initiated, rebalanced and closed in a run, appended to the history."""
     out = output_folder(spark, "trade_history")
     rows = replace_and_read(_history(tables(spark, folder), day, ts), f"{out}/new_rows")
-    target = target or f"{out}/trade_history"
-    write_table(rows, target, "append")
+    write_table(rows, target or f"{lasting_folder(spark, out)}/trade_history", "append")
     return rows
 
 
 def intraday_trade_cycle(spark: SparkSession, folder: str, day=AS_OF, ts=RUN_TS, out: str | None = None) -> DataFrame:
     """One intraday poll across all accounts.
 
-    Marks open trades, fills stops and targets, finds exits and their closing
-    orders, triggers, sizes and funds entries, prunes triggered tickers from
+    Marks open trades, fills stops and targets from the marked entry prices, finds
+    exits and their closing orders, triggers, sizes and funds entries, prunes triggered tickers from
     the watchlists, and writes the marked trades, the orders, the pruned
     watchlist, the active-trade report and the trade log as new snapshots.
     Returns the poll's orders: closing orders first, then funded entries.
     """
     t = tables(spark, folder)
-    out = out or output_folder(spark, "intraday")
+    given, out = out, out or output_folder(spark, "intraday")
     candles = replace_and_read(_candles(t), f"{out}/candles")
-    marked = replace_and_read(_marked(t, candles), f"{out}/marked_trades")
-    levels = replace_and_read(_levels(t), f"{out}/levels")
+    valued = replace_and_read(
+        TR.with_broker_values(t.open_trades, TR.latest_positions(t.positions)), f"{out}/valued_trades"
+    )
+    marked = replace_and_read(TR.with_candles(valued, candles), f"{out}/marked_trades")
+    levels = replace_and_read(_levels(t, valued), f"{out}/levels")
     exits = replace_and_read(TR.exit_signals(levels, candles), f"{out}/exits")
     today = _today(t, day)
-    priced = W.price_watchlist(today, _latest_minute(t))
-    triggered = replace_and_read(W.triggered_entries(priced), f"{out}/triggered")
+    triggered = replace_and_read(W.triggered_entries(_price(t, today)), f"{out}/triggered")
     funded = replace_and_read(O.fund_orders(O.size_orders(triggered), t.accounts), f"{out}/funded")
     write_table(W.prune_triggered(today, triggered), f"{out}/watchlist", "overwrite")
     write_table(TR.active_trades_snapshot(levels, exits, funded), f"{out}/active_trades", "overwrite")
     history = TR.initiated_rows(funded, ts).unionByName(TR.exit_rows(exits, t.open_trades, marked, ts))
-    write_table(history, f"{out}/trade_history", "append")
+    write_table(history, f"{given or lasting_folder(spark, out)}/trade_history", "append")
     closing = O.closing_orders(exits).select(
         "account", "ticker", "side", "qty", F.col("reason").alias("purpose"), F.lit(0).alias("order_group")
     )

@@ -7,11 +7,15 @@ fresh sub-folder, so a snapshot never overwrites a table it is still reading.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Names the folder for tables that last from run to run (see ``lasting_folder``).
+TABLES_SETTING = "spark.barwise.tables"
+
 # Settings every barwise job relies on: UTC rendering, AQE re-planning and skew
 # splitting, and Arrow for the grouped pandas kernel.
 RECOMMENDED_CONF = {
@@ -57,3 +61,26 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/barwise/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def _table_root(spark: SparkSession) -> str | None:
+    root = spark.conf.get(TABLES_SETTING, None)
+    return root.rstrip("/") if root else None
+
+
+def snapshot_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables one run of ``job`` writes.
+
+    With ``spark.barwise.tables`` set, it lies under ``snapshots/JOB`` there and is named by the
+    run's UTC time: the last one in order holds the current tables, and no run removes another's.
+    """
+    root = _table_root(spark)
+    if root is None:
+        return run_folder(spark, job)
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{root}/snapshots/{job}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def lasting_folder(spark: SparkSession, run: str) -> str:
+    """Where tables that runs append to are kept: ``spark.barwise.tables`` if set, else this run's own folder."""
+    return _table_root(spark) or run

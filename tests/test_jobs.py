@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from barwise.plans import backtest, loading, rebalancing, screening, trading
+from barwise.session import TABLES_SETTING
 
 
 def _read(spark, path):
@@ -88,3 +89,31 @@ def test_backtest_counts_equal_the_summary_of_its_tables(spark, sf001, tmp_path)
     assert counts.where("side = 'long'").agg(F.sum("signals")).first()[0] == longs.count()
     assert counts.where("side = 'short'").agg(F.sum("signals")).first()[0] == shorts.count()
     assert counts.exceptAll(backtest.outcome_summary(spark, sf001)).count() == 0
+
+
+def test_default_runs_append_to_the_named_tables_once(spark, sf001, tmp_path):
+    root = str(tmp_path / "tables")
+    spark.conf.set(TABLES_SETTING, root)
+    try:
+        values = [rebalancing.portfolio_value_log(spark, sf001).count() for _ in range(2)]
+        bars = [loading.daily_bar_refresh(spark, sf001).count() for _ in range(2)]
+        orders = [rebalancing.index_rebalance(spark, sf001).count() for _ in range(2)]
+        screening.near_52w_high(spark, sf001)
+        newest = screening.near_52w_high(spark, sf001)
+    finally:
+        spark.conf.unset(TABLES_SETTING)
+    assert values[0] == values[1] == _read(spark, f"{root}/value_log").count()
+    assert bars[0] == bars[1] == _read(spark, f"{root}/bars").count()
+    assert _read(spark, f"{root}/trade_history").count() == sum(orders)
+    runs = sorted(os.listdir(f"{root}/snapshots/near_high"))
+    assert len(runs) == 2 and f"near_high/{runs[-1]}/" in newest.inputFiles()[0]
+
+
+def test_intraday_cycle_reports_the_brokers_values(spark, data_root, tmp_path):
+    folder, out = f"{data_root}/sf0.1", str(tmp_path / "intraday")
+    trading.intraday_trade_cycle(spark, folder, out=out)
+    marked = trading.mark_trades(spark, folder).select("trade_id", "entry_price", "unrealized_pl")
+    levels = _read(spark, f"{out}/levels")
+    assert levels.select(marked.columns).exceptAll(marked).count() == 0
+    # Some of the broker's values differ from the stored ones, so the comparison has something to find.
+    assert marked.exceptAll(spark.read.parquet(f"{folder}/open_trades.parquet").select(marked.columns)).count() > 0

@@ -209,3 +209,18 @@ def test_sma_kind_labels_and_uses_a_plain_average(spark):
     members = spark.createDataFrame([("AAA",)], "ticker string")
     got = S.ma_crossover_screen(bars(spark, rows), members, kind="SMA", n=20).collect()
     assert [(r.ticker, r.side, r.price, r.strategy) for r in got] == [("AAA", "buy", 13.0, "20SMA")]
+
+
+def test_unset_target_starts_from_the_brokers_entry_price(spark):
+    trades = spark.createDataFrame(
+        [(1, "A1", "AAA", "buy", 100.0, 90.0, None, None), (2, "A1", "BBB", "buy", 50.0, 45.0, 0.0, 7.0)],
+        "trade_id long, account string, ticker string, side string, entry_price double, stop_price double, "
+        "target_price double, unrealized_pl double",
+    )
+    held = spark.createDataFrame(
+        [("A1", "AAA", 1020.0, 102.0, 104.0, 20.0)],
+        "account string, ticker string, cost_basis double, avg_entry_price double, current_price double, unrealized_pl double",
+    )
+    rows = {r.trade_id: r for r in TR.target_levels(TR.with_broker_values(trades, held)).collect()}
+    assert (rows[1].entry_price, rows[1].unrealized_pl, rows[1].target_price) == (102.0, 20.0, 126.0)
+    assert (rows[2].entry_price, rows[2].unrealized_pl, rows[2].target_price) == (50.0, 7.0, 60.0)
