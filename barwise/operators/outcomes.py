@@ -20,10 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OUTCOME_COLUMNS = [
-    "ticker", "signal_date", "trigger", "stop", "entry_date", "entry_price", "target", "exit_date", "outcome",
-]
-
 
 def _label(features: DataFrame, long: bool, reward: float, as_written: bool = False) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("trade_date")

@@ -20,7 +20,6 @@ POSITION_NUMBERS = [
     "market_value", "unrealized_pl", "unrealized_plpc",
 ]
 REPORT_COLUMNS = ["account", "ticker", "qty", "entry_price", "stop_price", "target_price", "strategy", "unrealized_pl"]
-HISTORY_COLUMNS = ["account", "ticker", "side", "strategy", "action", "ts", "size", "result"]
 
 
 def latest_positions(positions: DataFrame) -> DataFrame:

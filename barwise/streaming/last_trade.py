@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LAST_TRADE_COLUMNS = ["ticker", "price", "size", "time", "seq"]
-
 
 def stream_last_trade(print_stream: DataFrame) -> DataFrame:
     """Per ticker, the print with the largest ``seq`` so far; use complete or update output mode."""
