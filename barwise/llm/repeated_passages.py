@@ -23,7 +23,7 @@ from barwise.llm.suffix_array import maximal_repeats
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
 # Contexts sorted in one suffix array; those of one anchor always stay together.
-SORTED_ROWS = 4096
+SORTED_ROWS = 1024
 
 _POSITION_BITS = 28  # texts of up to 256 MB
 
@@ -93,6 +93,23 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 SPAN = "text_key long, n_bytes int, start int, end int"
+_SPAN = pa.schema({"text_key": pa.int64(), "n_bytes": pa.int32(), "start": pa.int32(), "end": pa.int32()})
+
+
+def _repeats(stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(stretch, start, end)`` of the bytes that maximal repeats of the stretches cover."""
+    lengths = np.array([len(s) for s in stretches])
+    owner = np.repeat(np.arange(len(stretches)), lengths)
+    covered = np.zeros(len(owner) + 1, np.int32)
+    for length, positions in maximal_repeats(stretches, PASSAGE_BYTES):
+        np.add.at(covered, positions, 1)
+        np.add.at(covered, positions + length, -1)
+    inside = np.cumsum(covered)[:-1] > 0
+    edge = np.diff(owner, prepend=-1) > 0
+    start = np.flatnonzero(inside & (np.append(False, ~inside[:-1]) | edge))
+    end = np.flatnonzero(inside & np.append(~inside[1:] | edge[1:], True)) + 1
+    origin = (np.cumsum(lengths) - lengths)[owner[start]]
+    return owner[start], start - origin, end - origin
 
 
 def _spans_of(table: pa.Table) -> pa.RecordBatch:
@@ -101,36 +118,37 @@ def _spans_of(table: pa.Table) -> pa.RecordBatch:
     lengths = np.array([len(p) for p in pieces])
     starts = np.cumsum(lengths) - lengths
     # Sort only stretches that hold a passage seen twice here.
-    piece = np.repeat(np.arange(len(pieces)), lengths - PASSAGE_BYTES + 1)
-    at = np.arange(len(piece)) - np.repeat(np.cumsum(lengths - PASSAGE_BYTES + 1), lengths - PASSAGE_BYTES + 1)
-    at = starts[piece] + at + (lengths - PASSAGE_BYTES + 1)[piece]
-    _, which, times = np.unique(RunningHash(data).of(at, at + PASSAGE_BYTES), return_inverse=True, return_counts=True)
+    passages = lengths - PASSAGE_BYTES + 1
+    piece = np.repeat(np.arange(len(pieces)), passages)
+    at = np.arange(len(piece)) + (starts - np.cumsum(passages) + passages)[piece]
+    run = RunningHash(data)
+    _, which, times = np.unique(run.of(at, at + PASSAGE_BYTES), return_inverse=True, return_counts=True)
     again = times[which] > 1
     piece, at = piece[again], at[again]
+    if not len(at):
+        return pa.RecordBatch.from_pylist([], _SPAN)
     held, first = np.unique(piece, return_index=True)
-    begin, end = at[first], at[np.append(first[1:], len(at)) - 1] + PASSAGE_BYTES if len(at) else at
-    kept = [data[a:b].tobytes() for a, b in zip(begin, end)]
-    out_piece, out_start, out_end = [], [], []
-    if kept:
-        owner = np.repeat(np.arange(len(kept)), end - begin)
-        origin = np.cumsum(end - begin) - (end - begin)
-        covered = np.zeros(len(owner) + 1, np.int32)
-        for length, positions in maximal_repeats(kept, PASSAGE_BYTES):
-            np.add.at(covered, positions, 1)
-            np.add.at(covered, positions + length, -1)
-        depth = np.cumsum(covered)[:-1] > 0
-        edge = np.diff(owner, prepend=-1) > 0
-        out_start = np.flatnonzero(depth & (np.append(False, ~depth[:-1]) | edge))
-        out_end = np.flatnonzero(depth & np.append(~depth[1:] | edge[1:], True)) + 1
-        out_piece = held[owner[out_start]]
-        shift = (begin - starts[held])[owner[out_start]] - origin[owner[out_start]]
-        out_start, out_end = out_start + shift, out_end + shift
-    rows = pa.array(out_piece, pa.int64())
-    offset = table.column("first").take(rows).to_numpy() if len(rows) else np.empty(0, np.int32)
-    take = lambda name: table.column(name).combine_chunks().take(rows)
+    begin, end = at[first], at[np.append(first[1:], len(at)) - 1] + PASSAGE_BYTES
+
+    # Of equal stretches two are sorted, which show all repeats; the others take over what is found in the first.
+    _, name, copies = np.unique(run.of(begin, end), return_inverse=True, return_counts=True)
+    by_name = np.argsort(name, kind="stable")
+    first_copy = np.cumsum(copies) - copies
+    nth = np.arange(len(name)) - first_copy[name[by_name]]
+    shown = by_name[nth < 2]
+    found, start, stop = _repeats([data[a:b].tobytes() for a, b in zip(begin[shown], end[shown])])
+    own = nth[nth < 2][found] == 0
+    found, start, stop = name[shown[found[own]]], start[own], stop[own]
+    span = np.repeat(np.arange(len(found)), copies[found])
+    copy = np.arange(len(span)) - np.repeat(np.cumsum(copies[found]) - copies[found], copies[found])
+    stretch = by_name[first_copy[found[span]] + copy]
+
+    rows = pa.array(held[stretch])
+    offset = (begin - starts[held])[stretch] + table.column("first").take(rows).to_numpy()
+    take = lambda column: table.column(column).combine_chunks().take(rows)
     return pa.RecordBatch.from_arrays(
-        [take("text_key"), take("n_bytes"), pa.array(np.asarray(out_start, np.int32) + offset, pa.int32()),
-         pa.array(np.asarray(out_end, np.int32) + offset, pa.int32())], ["text_key", "n_bytes", "start", "end"])
+        [take("text_key"), take("n_bytes"), pa.array((start[span] + offset).astype(np.int32)),
+         pa.array((stop[span] + offset).astype(np.int32))], schema=_SPAN)
 
 
 def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
