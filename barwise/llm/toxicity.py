@@ -1,8 +1,9 @@
 """Toxicity of documents by compression distance.
 
 Two zstandard dictionaries are trained, one on what is typical of toxic texts and one on what is typical of ordinary
-ones. A window of a text that the toxic dictionary compresses better than the ordinary one is a hit; a calibrated curve
-turns a document's hits and length into a score. Windows are single words: in longer ones the gain of one toxic word
+ones. A window of a text that the toxic dictionary compresses better than the ordinary one is a hit. A document's hits
+are weighed against those that a toxic and an ordinary text of its length would have, and a calibrated curve turns that
+into a score. Windows are single words: in longer ones the gain of one toxic word
 drowns in what the rest of the window happens to share with either dictionary.
 """
 
@@ -26,6 +27,8 @@ PIECES = 400
 LEAST_RATIO = 1.5
 REJECT_FROM = 0.7
 REMEMBERED_WORDS = 1 << 19
+# Log-likelihood ratios beyond this count as this: they are certain, and would bend the curve near its middle.
+CERTAIN = 20.0
 
 _WORD = re.compile(r"[^\W\d_]{4,}")
 _WORD_BYTES = 64
@@ -45,10 +48,11 @@ def _parameters() -> zstandard.ZstdCompressionParameters:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries and the calibrated curve over (1, hits, log of the number of words)."""
+    """Both dictionaries, hits per word of toxic and ordinary texts, and the curve over (1, log-likelihood ratio)."""
 
     toxic: bytes
     ordinary: bytes
+    rates: tuple[float, float]
     curve: tuple[float, ...]
 
 
@@ -82,8 +86,15 @@ def comparison_of(toxic: bytes, ordinary: bytes) -> WindowComparison:
     return WindowComparison(toxic, ordinary)
 
 
-def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(hits)), np.minimum(hits, 8), np.log1p(words)], 1).astype(float)
+def _weights(rates: tuple[float, float]) -> tuple[float, float]:
+    """What a hit and a word add to the log-likelihood ratio of a toxic text to an ordinary one."""
+    toxic, ordinary = rates
+    return float(np.log(toxic / ordinary)), ordinary - toxic
+
+
+def _features(hits: np.ndarray, words: np.ndarray, rates: tuple[float, float]) -> np.ndarray:
+    per_hit, per_word = _weights(rates)
+    return np.stack([np.ones(len(hits)), np.clip(per_hit * hits + per_word * words, -CERTAIN, CERTAIN)], 1)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +181,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     rows = np.array(_measured(sample, toxic, ordinary).select("hits", "words", "toxic").collect(), float)
     if len(rows) == 0:
         return None
-    curve = _fitted(_features(rows[:, 0], rows[:, 1]), rows[:, 2])
-    return ToxicityModel(toxic, ordinary, tuple(curve))
+    hits, words, label = rows.T
+    rates = tuple(float((hits[label == c].sum() + 0.5) / (words[label == c].sum() + 1)) for c in (1, 0))
+    return ToxicityModel(toxic, ordinary, rates, tuple(_fitted(_features(hits, words, rates), label)))
 
 
 def _measured(docs: DataFrame, toxic: bytes, ordinary: bytes, with_text: bool = False) -> DataFrame:
@@ -190,8 +202,10 @@ def _measured(docs: DataFrame, toxic: bytes, ordinary: bytes, with_text: bool =
 
 
 def _score(model: ToxicityModel) -> Column:
-    base, per_hit, per_length = (F.lit(c) for c in model.curve)
-    return 1 / (1 + F.exp(-(base + per_hit * F.least("hits", F.lit(8)) + per_length * F.log1p("words"))))
+    base, slope = model.curve
+    per_hit, per_word = _weights(model.rates)
+    ratio = F.greatest(F.lit(-CERTAIN), F.least(F.lit(CERTAIN), per_hit * F.col("hits") + per_word * F.col("words")))
+    return 1 / (1 + F.exp(-(base + slope * ratio)))
 
 
 def scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -46,11 +46,16 @@ def test_toxic_words_are_learned_from_labels(spark):
         rows.append((i, " ".join(text), "a"))
         labels.append((i, int(i % 3 == 0)))
     rows += [(1000, None, "a"), (1001, "", "a"), (None, "snarkwort mudgulper", "a")]
+    for doc_id, every in ((1002, 4000), (1003, 40)):  # long texts: a few chance hits, and as many as toxic texts have
+        text = words(rng, 20000)
+        text[::every] = ["snarkwort"] * len(text[::every])
+        rows.append((doc_id, " ".join(text), "a"))
     docs = documents(spark, rows)
     model = train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     score = {r.doc_id: r.score for r in scored(docs, model).collect()}
     right = sum((score[i] >= 0.7) == bool(toxic) for i, toxic in labels)
     assert right >= 0.97 * len(labels) and score[1000] == score[1001] < 0.5
+    assert score[1002] < 0.1 and score[1003] > 0.9
     assert without_toxic(docs, model).columns == docs.columns
     assert train(docs, spark.createDataFrame([], "doc_id long, toxic int")) is None
     assert {r.score for r in scored(docs, None).collect()} == {0.0}
