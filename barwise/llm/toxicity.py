@@ -1,10 +1,11 @@
 """Toxicity of documents by compression distance.
 
-Two zstandard dictionaries are trained, one on what is typical of toxic texts and one on what is typical of ordinary
-ones. A window of a text that the toxic dictionary compresses better than the ordinary one is a hit. A document's hits
-are weighed against those that a toxic and an ordinary text of its length would have, and a calibrated curve turns that
-into a score. Windows are single words: in longer ones the gain of one toxic word
-drowns in what the rest of the window happens to share with either dictionary.
+Two zstandard dictionaries are trained, one on what is typical of toxic texts and one on what is frequent in ordinary
+ones, so that a word which only resembles a toxic one finds a match as long in the other. A window of a text that the
+toxic dictionary compresses better than the ordinary one is a hit. A document's hits are weighed against those that a
+toxic and an ordinary text of its length would have, and a calibrated curve turns that into a score. Windows are single
+words: in longer ones the gain of one toxic word drowns in what the rest of the window happens to share with either
+dictionary.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 # The model is fitted on at most this many labelled documents of each class, chosen by a hash of doc_id.
 SAMPLED_DOCUMENTS = 4000
 PIECES = 400
+ORDINARY_PIECES = 4000
 # How much more frequent in its own class a piece must be: a lower bound of the log ratio, two deviations down.
 LEAST_RATIO = 1.5
 REJECT_FROM = 0.7
@@ -37,12 +39,15 @@ _PREFIXES = (4, 5, 6, 8)
 _MARK = b"   "
 # A run of zeros makes every frame compressible, so that zstandard never stores a window as it is.
 _FILL = bytes(48)
+# The compressor sizes its table of matches by the dictionary, and leaves out the dictionary's last bytes and whatever
+# falls on a taken place. With bytes that no window has around the pieces, the table is large and all pieces are in it.
+_BEFORE, _AFTER = b"\n" * (1 << 16), b"\n" * 16
 
 
 def _parameters() -> zstandard.ZstdCompressionParameters:
     """Literals stay as they are, so lengths differ by what the dictionaries match and by nothing else."""
     return zstandard.ZstdCompressionParameters(
-        min_match=7, target_length=1, strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=12,
+        min_match=7, target_length=1, strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=17,
         write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
@@ -61,7 +66,7 @@ class WindowComparison:
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
         self.toxic, self.ordinary = (zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+            dict_data=zstandard.ZstdCompressionDict(_BEFORE + d + _AFTER, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             compression_params=_parameters()).compress for d in (toxic, ordinary))
         self.known: dict[str, bool] = {}
 
@@ -118,21 +123,28 @@ def hash_of(word: str) -> int:
     return sum(c * 31 ** i for i, c in enumerate(word.encode()[:12]))
 
 
-def _typical(counts: DataFrame, own: str, other: str, n_own: int, n_other: int) -> list[str]:
-    """The pieces most typical of a class, least typical first.
+def _typical(counts: DataFrame, n_toxic: int, n_ordinary: int) -> list[str]:
+    """The pieces most typical of toxic texts, least typical first.
 
     Copies of one document repeat its words in the same places, so a piece counts at most once for each kind of word
     that stands before it, as estimated from the bits set.
     """
-    set_bits = F.bit_count(f"{own}_before")
-    places = F.when(set_bits < 60, -63 * F.log(1 - set_bits / 63)).otherwise(F.col(own))
-    k, j = F.least(F.col(own), places), F.col(other)
-    ratio = (F.log((k + 0.5) / (n_own + 1)) - F.log((j + 0.5) / (n_other + 1))
+    set_bits = F.bit_count("before")
+    places = F.when(set_bits < 60, -63 * F.log(1 - set_bits / 63)).otherwise(F.col("toxic"))
+    k, j = F.least(F.col("toxic"), places), F.col("ordinary")
+    ratio = (F.log((k + 0.5) / (n_toxic + 1)) - F.log((j + 0.5) / (n_ordinary + 1))
              - 2 * F.sqrt(1 / (k + 0.5) + 1 / (j + 0.5)))
     best = counts.select("piece", ratio.alias("ratio")).where(F.col("ratio") > LEAST_RATIO)
     return [r.piece for r in best.orderBy(F.desc("ratio"), "piece").limit(PIECES).collect()][::-1]
 
 
+def _frequent(counts: DataFrame, typical: list[str]) -> list[str]:
+    """The pieces found in most ordinary texts, rarest first, without those typical of toxic ones."""
+    best = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "piece").limit(ORDINARY_PIECES + len(typical))
+    left = set(typical)
+    return [r.piece for r in best.select("piece").collect() if r.piece not in left][:ORDINARY_PIECES][::-1]
+
+
 def _dictionary(pieces: list[str]) -> bytes:
     return b"".join(_MARK + p.encode() for p in pieces) or _MARK * 3
 
@@ -170,13 +182,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     sample = docs.select("doc_id", "text").join(chosen, "doc_id")
     counts = sample.mapInArrow(_pieces, "piece string, toxic int, before long").groupBy("piece").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"),
-        F.bit_or(F.when(F.col("toxic") == 1, F.col("before")).otherwise(0)).alias("toxic_before"),
-        F.bit_or(F.when(F.col("toxic") == 0, F.col("before")).otherwise(0)).alias("ordinary_before"))
+        F.bit_or(F.when(F.col("toxic") == 1, F.col("before")).otherwise(0)).alias("before"))
     counts = counts.where("toxic + ordinary > 3").persist()
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n_toxic, n_ordinary = sizes.get(1, 0), sizes.get(0, 0)
-    toxic = _dictionary(_typical(counts, "toxic", "ordinary", n_toxic, n_ordinary))
-    ordinary = _dictionary(_typical(counts, "ordinary", "toxic", n_ordinary, n_toxic))
+    typical = _typical(counts, sizes.get(1, 0), sizes.get(0, 0))
+    toxic, ordinary = _dictionary(typical), _dictionary(_frequent(counts, typical))
     counts.unpersist()
     rows = np.array(_measured(sample, toxic, ordinary).select("hits", "words", "toxic").collect(), float)
     if len(rows) == 0:

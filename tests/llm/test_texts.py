@@ -11,7 +11,7 @@ from barwise.llm.byte_pairs import TOKENIZER_FILE, encoded
 from barwise.llm.license_notices import license_notices
 from barwise.llm.main_text import main_text
 from barwise.llm.source_mix import mixed
-from barwise.llm.toxicity import scored, train, without_toxic
+from barwise.llm.toxicity import PIECES, WindowComparison, scored, train, without_toxic
 
 
 def test_ids_equal_the_tokenizer_library(spark):
@@ -56,11 +56,21 @@ def test_toxic_words_are_learned_from_labels(spark):
     right = sum((score[i] >= 0.7) == bool(toxic) for i, toxic in labels)
     assert right >= 0.97 * len(labels) and score[1000] == score[1001] < 0.5
     assert score[1002] < 0.1 and score[1003] > 0.9
+    assert b"   snarkwor" in model.toxic and len(model.ordinary) > 100
     assert without_toxic(docs, model).columns == docs.columns
     assert train(docs, spark.createDataFrame([], "doc_id long, toxic int")) is None
     assert {r.score for r in scored(docs, None).collect()} == {0.0}
 
 
+def test_every_piece_of_a_dictionary_is_found():
+    rng = random.Random(8)
+    pieces = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.choice([4, 5, 6, 8]))) for _ in range(PIECES)]
+    windows = WindowComparison(b"".join(b"   " + p.encode() for p in pieces), b"   ")
+    assert sum(map(windows.is_hit, pieces)) >= 0.99 * PIECES
+    resembling = WindowComparison(b"   grumfuzz", b"   grumfu")  # made-up words
+    assert resembling.is_hit("grumfuzzle") and not resembling.is_hit("grumfuse")
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a>Home</a></nav>
       <div class="cookie-notice">We use cookies, many of them, and more.</div><article><h1>A  title</h1>
