@@ -2,7 +2,7 @@
 
 Text stands under a path of tags from the root to its element. Paths that hold long, punctuated text are content; menus
 and other short scraps are not. Content paths vote for the element that contains the article, and everything inside it
-but boilerplate is kept, short paragraphs too.
+but boilerplate is kept, titles and short paragraphs too.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ _MARKED = frozenset((
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget").split())
 # An end tag closes no element outside these.
 _SCOPES = frozenset("html body table td th article section main div".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Parts of an article, which never hold one.
+_PARTS = _HEADINGS | frozenset("p li ul ol blockquote pre td tr".split())
 _CLOSES_PARAGRAPH = frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article blockquote pre hr main".split())
 
 
@@ -127,21 +130,28 @@ def main_text(page: str) -> str:
     by_marks = _smoothed(np.array([1 + marks[p] / count[p] for p in paths]))
     fused = by_text * by_marks
     content = fused >= min(fused.mean(), fused.max() / 2)
-    # The innermost element that holds nearly all content; the article is what stands in it.
-    weight: Counter[int] = Counter()
-    for block, ratio, chosen in zip(blocks, fused, content):
-        if chosen:
-            for n, _ in block.path:
-                weight[n] += len(block.text)
-    total = weight[0]
-    root = max((n for n, w in weight.items() if w >= 0.9 * total and _holds(blocks, n)), default=0)
-    return "\n\n".join(b.text for b in blocks if any(n == root for n, _ in b.path))
-
-
-def _holds(blocks: list[Block], element: int) -> bool:
-    """Whether an element may contain an article: a paragraph or heading does not."""
-    tag = next(t for b in blocks for n, t in b.path if n == element)
-    return tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre", "td", "tr")
+    root = _article(blocks, [b for b, chosen in zip(blocks, content) if chosen])
+    return "\n\n".join(b.text for b in blocks if root in b.path)
+
+
+def _article(blocks: list[Block], content: list[Block]) -> tuple[int, str]:
+    """The element that holds the whole article, with its title, lead and closing parts.
+
+    That is the article or main element around nearly all content, the innermost that has a heading. On a page without
+    one it is the smallest element around all content and the headings of the page's highest level.
+    """
+    weight: Counter[tuple[int, str]] = Counter()
+    for block in content:
+        for element in block.path:
+            weight[element] += len(block.text)
+    nearly_all = 0.9 * sum(len(b.text) for b in content)
+    around = [e for e, w in weight.items() if w >= nearly_all and e[1] in ("article", "main")]
+    headings = [(tag, b) for b in blocks for _, tag in b.path if tag in _HEADINGS]
+    if around:
+        return max([e for e in around if any(e in b.path for _, b in headings)] or around)
+    highest = min((tag for tag, _ in headings), default="")
+    needed = content + [b for tag, b in headings if tag == highest]
+    return max(e for e in set.intersection(*(set(b.path) for b in needed)) if e[1] not in _PARTS)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

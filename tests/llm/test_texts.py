@@ -81,6 +81,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("") == main_text("<nav>x</nav>") == "" and main_text("just text") == "just text"
 
 
+def test_main_text_keeps_title_lead_and_end_beside_the_body():
+    body = "".join(f"<p>Paragraph {i} of the body, which is long. It has several sentences, and marks.</p>" for i in range(30))
+    parts = f"<h1>Title</h1><p>Lead</p><div>{body}</div><section><p>The end.</p></section>"
+    for page in (f"<article>{parts}</article>", f"<main><h1>Title</h1><p>Lead</p><article>{body}</article>The end.</main>",
+                 f"<div><div>{parts}</div></div><div>Elsewhere</div>"):
+        blocks = main_text(f"<body><nav>Home</nav>{page}<footer>Us</footer></body>").split("\n\n")
+        assert blocks[:2] == ["Title", "Lead"] and blocks[-1] == "The end." and len(blocks) == 33
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randint(0, 40))), s) for i, s in enumerate([None, "a", "b", "b", "b", "c"] * 150)]
