@@ -35,6 +35,8 @@ _MARKED = frozenset((
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header menu nav navbar navigation newsletter notice pagination popup promo promoted related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget").split())
+# Elements whose marks say what the page or article has, not what they are.
+_FRAMES = frozenset("html body main article".split())
 # An end tag closes no element outside these.
 _SCOPES = frozenset("html body table td th article section main div".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -45,22 +47,22 @@ _CLOSES_PARAGRAPH = frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section ar
 
 @dataclass(frozen=True)
 class Block:
-    """A block of text and the path of elements around it, as (element number, tag) pairs."""
+    """A block of text, the path of elements around it as (element number, tag) pairs, and which of them are marked."""
 
     path: tuple[tuple[int, str], ...]
     text: str
+    marked: tuple[int, ...] = ()
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in _BOILERPLATE:
-        return True
-    return bool(attributes) and any(
+def _is_marked(tag: str, attributes: str) -> bool:
+    return bool(attributes) and tag not in _FRAMES and any(
         word in _MARKED for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(names).lower()))
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order, without those under boilerplate elements."""
-    stack: list[tuple[int, str, bool]] = [(0, "", False)]  # element number, tag, whether it is boilerplate
+    # Element number, tag, whether it is boilerplate by its tag or an outer one's, marked elements up to it.
+    stack: list[tuple[int, str, bool, tuple[int, ...]]] = [(0, "", False, ())]
     out: list[Block] = []
     parts: list[str] = []
     number = at = 0
@@ -69,7 +71,7 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not stack[-1][2]:
-            out.append(Block(tuple((n, t) for n, t, _ in stack if t not in _INLINE), text))
+            out.append(Block(tuple((n, t) for n, t, *_ in stack if t not in _INLINE), text, stack[-1][3]))
 
     for token in _TOKEN.finditer(page):
         parts.append(page[at : token.start()])
@@ -80,13 +82,13 @@ def blocks_of(page: str) -> list[Block]:
         if tag == "br" or tag in _VOID:
             parts.append(" ")
             continue
-        boilerplate = not token[2] and _is_boilerplate(tag, token[4])
-        if tag not in _INLINE or boilerplate:
+        marked = not token[2] and _is_marked(tag, token[4])
+        if tag not in _INLINE or marked:
             end_block()
         if token[2]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][1] == tag:
-                    if stack[i][2] and tag in _INLINE:
+                    if stack[i][0] in stack[i][3] and tag in _INLINE:
                         end_block()
                     del stack[i:]
                     break
@@ -103,10 +105,30 @@ def blocks_of(page: str) -> list[Block]:
                     break
         if not token[4].rstrip().endswith("/") or tag not in _INLINE:
             number += 1
-            stack.append((number, tag, stack[-1][2] or boilerplate))
+            *_, dropped, marks = stack[-1]
+            stack.append((number, tag, dropped or tag in _BOILERPLATE, (*marks, number) if marked else marks))
     parts.append(page[at:])
     end_block()
-    return out
+    return _unmarked(out)
+
+
+def _unmarked(blocks: list[Block]) -> list[Block]:
+    """The blocks under no marked element, where a mark doesn't count if its element holds the page's content.
+
+    That is an element with most of the text and either a main heading or hardly any unmarked text beside it; long
+    comments under an article have neither.
+    """
+    weight: Counter[int] = Counter()
+    for block in blocks:
+        for n in block.marked:
+            weight[n] += len(block.text)
+    total = sum(len(b.text) for b in blocks)
+    wrong: set[int] = set()
+    for n in sorted(n for n, w in weight.items() if 2 * w > total):
+        beside = sum(len(b.text) for b in blocks if n not in b.marked and wrong.issuperset(b.marked))
+        if 10 * beside < weight[n] or any(n in b.marked and any(t == "h1" for _, t in b.path) for b in blocks):
+            wrong.add(n)
+    return [b for b in blocks if wrong.issuperset(b.marked)]
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:

@@ -90,6 +90,18 @@ def test_main_text_keeps_title_lead_and_end_beside_the_body():
         assert blocks[:2] == ["Title", "Lead"] and blocks[-1] == "The end." and len(blocks) == 33
 
 
+def test_main_text_of_pages_whose_frame_is_marked():
+    text = "<h1>Title</h1>" + "<p>A <b>paragraph</b> of the article, which is long. It has sentences, and marks.</p>" * 9
+    comments = "<div class='comments'>" + "<p>Nice article, really. I liked it, a lot.</p>" * 30 + "</div>"
+    want = main_text(f"<body><article>{text}</article></body>")
+    assert want.count("paragraph") == 9
+    for page in (f"<body class='has-sidebar'><main class='with-nav'>{text}</main>",
+                 f"<html class='cookie'><article class='post comments-open'>{text}{comments}</article>",
+                 f"<div class='layout with-sidebar'><div class='no-ads'>{text}{comments}</div><div class='sidebar'>x</div></div>"):
+        assert main_text(page) == want
+    assert main_text("<nav>x</nav><div class='menu'><span class='ad'>Buy</span></div><p>Some text.</p>") == "Some text."
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randint(0, 40))), s) for i, s in enumerate([None, "a", "b", "b", "b", "c"] * 150)]
