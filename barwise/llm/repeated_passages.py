@@ -4,7 +4,8 @@ A passage is any string of ``PASSAGE_BYTES`` bytes. Suffixes that share a passag
 sorted together, so each passage is dealt out by its anchor: the stretch of ``ANCHOR_BYTES`` bytes inside it with the
 smallest hash, which equal passages share. Neighbouring passages mostly have the same anchor and travel as one
 context. A context that stands twice as a whole is repeated; only contexts that share an anchor but differ, as at the
-edges of copied text, are sorted in an enhanced suffix array, whose maximal repeats give the rest.
+edges of copied text, are sorted in an enhanced suffix array, whose maximal repeats give the rest. Where too many share
+an anchor for one task, as around a line that stands in much of the corpus, their passages are counted one by one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
 # Contexts sorted in one suffix array; those of one anchor always stay together.
 SORTED_ROWS = 1024
+# Sorting takes about 10 KB a context. Of an anchor with more contexts than this, passages are dealt out by their hash.
+CROWDED_ROWS = 8192
 
 _POSITION_BITS = 28  # texts of up to 256 MB
 
@@ -77,19 +80,20 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").cast(pa.large_binary())
-        anchors, pieces, rows, firsts = [], [], [], []
+        anchors, crowded, pieces, rows, firsts = [], [], [], [], []
         for i, wanted in enumerate(batch.column("wanted").to_pylist()):
             text = texts[i].as_py()
             for w in wanted:
                 anchors.append(w["anchor"])
+                crowded.append(w["crowded"])
                 pieces.append(text[w["first"] : w["last"] + PASSAGE_BYTES])
                 rows.append(i)
                 firsts.append(w["first"])
         rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors, pa.int64()), pa.array(pieces, pa.binary()), batch.column("text_key").take(rows),
-             batch.column("n_bytes").take(rows), pa.array(firsts, pa.int32())],
-            ["anchor", "piece", "text_key", "n_bytes", "first"])
+            [pa.array(anchors, pa.int64()), pa.array(crowded, pa.bool_()), pa.array(pieces, pa.binary()),
+             batch.column("text_key").take(rows), batch.column("n_bytes").take(rows), pa.array(firsts, pa.int32())],
+            ["anchor", "crowded", "piece", "text_key", "n_bytes", "first"])
 
 
 SPAN = "text_key long, n_bytes int, start int, end int"
@@ -112,15 +116,34 @@ def _repeats(stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owner[start], start - origin, end - origin
 
 
-def _spans_of(table: pa.Table) -> pa.RecordBatch:
-    """Repeated stretches of the contexts in ``table``."""
-    data = np.frombuffer(b"".join(pieces := table.column("piece").to_pylist()), np.uint8)
+def _passages_of(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
+    """``(bytes of all pieces, where each piece starts, piece and position of every passage)``."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
     lengths = np.array([len(p) for p in pieces])
     starts = np.cumsum(lengths) - lengths
-    # Sort only stretches that hold a passage seen twice here.
     passages = lengths - PASSAGE_BYTES + 1
     piece = np.repeat(np.arange(len(pieces)), passages)
-    at = np.arange(len(piece)) + (starts - np.cumsum(passages) + passages)[piece]
+    return data, starts, piece, np.arange(len(piece)) + (starts - np.cumsum(passages) + passages)[piece]
+
+
+def _hashed_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage of the contexts by its hash."""
+    for whole in batches:
+        for first_row in range(0, whole.num_rows, SORTED_ROWS):
+            batch = whole.slice(first_row, SORTED_ROWS)
+            data, starts, piece, at = _passages_of(batch.column("piece").to_pylist())
+            start = (at - starts[piece] + batch.column("first").to_numpy()[piece]).astype(np.int32)
+            rows = pa.array(piece)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(RunningHash(data).of(at, at + PASSAGE_BYTES).view(np.int64)),
+                 batch.column("text_key").take(rows), batch.column("n_bytes").take(rows), pa.array(start),
+                 pa.array(start + np.int32(PASSAGE_BYTES))], ["passage", "text_key", "n_bytes", "start", "end"])
+
+
+def _spans_of(table: pa.Table) -> pa.RecordBatch:
+    """Repeated stretches of the contexts in ``table``."""
+    data, starts, piece, at = _passages_of(table.column("piece").to_pylist())
+    # Sort only stretches that hold a passage seen twice here.
     run = RunningHash(data)
     _, which, times = np.unique(run.of(at, at + PASSAGE_BYTES), return_inverse=True, return_counts=True)
     again = times[which] > 1
@@ -170,17 +193,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = texts.where(F.col("n_bytes") >= PASSAGE_BYTES).select("text", "text_key").mapInArrow(_contexts, CONTEXT)
     groups = rows.groupBy("anchor").agg(F.count("*").alias("size"), F.min("context").alias("low"),
                                         F.max("context").alias("high")).where("size > 1")
-    met = stored(rows.join(groups.drop("size"), "anchor"), "shared_anchors")
+    groups = groups.withColumn("crowded", F.col("size") > CROWDED_ROWS).drop("size")
+    met = stored(rows.join(groups, "anchor"), "shared_anchors")
 
     mixed = met.where("low != high").drop("low", "high")
     counts = mixed.groupBy("anchor", "context").agg(F.count("*").alias("size"), F.min("text_key").alias("shown_by"))
     mixed = stored(mixed.join(counts, ["anchor", "context"]), "differing_contexts")
     wanted = mixed.where("size = 1 or text_key = shown_by").select(
-        "text_key", "n_bytes", F.struct("anchor", "first", "last").alias("context")).distinct()
+        "text_key", "n_bytes", F.struct("anchor", "crowded", "first", "last").alias("context")).distinct()
     wanted = wanted.groupBy("text_key", "n_bytes").agg(F.collect_list("context").alias("wanted"))
-    pieces = texts.join(wanted, ["text_key", "n_bytes"]).mapInArrow(
-        _cut_out, "anchor long, piece binary, text_key long, n_bytes int, first int").distinct()
-    spans = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_repeats, SPAN)
+    pieces = stored(texts.join(wanted, ["text_key", "n_bytes"]).mapInArrow(
+        _cut_out, "anchor long, crowded boolean, piece binary, text_key long, n_bytes int, first int").distinct(),
+        "contexts_apart")
+    few = pieces.where("not crowded").drop("crowded")
+    spans = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_repeats, SPAN)
+    passages = pieces.where("crowded").select("piece", "text_key", "n_bytes", "first").mapInArrow(
+        _hashed_passages, f"passage long, {SPAN}")
+    again = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1")
+    spans = spans.unionAll(passages.join(again, "passage", "left_semi").drop("passage"))
 
     whole = met.where("low = high").unionByName(mixed.where("size > 1"), allowMissingColumns=True)
     whole = whole.select("text_key", "n_bytes", F.col("first").alias("start"),

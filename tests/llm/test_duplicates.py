@@ -7,8 +7,10 @@ from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).parent))
 
+import pytest
 from frames import documents, words
 
+from barwise.llm import repeated_passages
 from barwise.llm.components import components
 from barwise.llm.near_duplicates import near_duplicates
 from barwise.llm.repeated_passages import PASSAGE_BYTES, without_repeats
@@ -53,11 +55,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**dict.fromkeys(range(11, 41), 10), **dict.fromkeys(range(101, 130), 100)}
 
 
-def test_repeated_bytes_equal_those_of_every_passage(spark):
+@pytest.mark.parametrize("crowded_rows", [repeated_passages.CROWDED_ROWS, 5])
+def test_repeated_bytes_equal_those_of_every_passage(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(repeated_passages, "CROWDED_ROWS", crowded_rows)
     rng = random.Random(5)
     shared = " ".join(words(rng, 70))
     rows = corpus(rng) + [(1000 + i, " ".join(words(rng, 30)) + shared[i * 9 :] + " ".join(words(rng, 5)), "a") for i in range(9)]
     rows.append((2000, shared[:150] + "é" + shared[:260] * 2, "a"))
+    line = " ".join(words(rng, 25))[:100]  # in many texts, with little else in common
+    rows += [(3000 + i, " ".join(words(rng, 40)) + shared[:i * 8] + line + shared[:i * 8], "a") for i in range(20)]
     seen: dict[bytes, int] = {}
     texts = [(t or "").encode() for _, t, _ in rows]
     for t in texts:
