@@ -32,6 +32,8 @@ FINE_HASHES = 512
 LEAST_ESTIMATE = 0.69
 SMALL_SET, LEAST_SMALL_ESTIMATE = 32, 0.66
 _BLOCK_BYTES = 1 << 24
+# Members of a band that are compared in one task, about 1.3 KB each; larger bands are dealt out in blocks.
+BLOCK_ROWS = 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -144,20 +146,40 @@ def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                  pa.array([row.tobytes() for row in fine], pa.binary())], ["set_id", "n_shingles", "fine"])
 
 
+def _in_blocks(apart: DataFrame) -> DataFrame:
+    """Members of bands by the ``block`` they are compared in: those that ask there with those that answer there.
+
+    All members answer and those outside the band's largest group ask. Both are dealt out, and every part that asks
+    meets every part that answers in a block of its own.
+    """
+    asking, parts = (F.ceil(F.col(n) / BLOCK_ROWS) for n in ("n_outside", "n_members"))
+    place, zero = F.xxhash64("set_id"), F.lit(0).cast("long")
+    apart = apart.withColumns({"parts": parts, "asks_in": F.pmod(place, asking), "answers_in": F.pmod(place, parts)})
+    answers = F.transform(F.sequence(zero, asking - 1), lambda i: i * F.col("parts") + F.col("answers_in"))
+    asks = F.transform(F.sequence(zero, F.col("parts") - 1), lambda i: F.col("asks_in") * F.col("parts") + i)
+    met = F.when(F.col("outside"), F.array_union(answers, asks)).otherwise(answers)
+    apart = apart.withColumn("part", F.explode(met))
+    return apart.select(
+        F.xxhash64("band", "part").alias("block"), "band", "set_id", "root", "n_shingles", "fine", "bands", "outside",
+        (F.col("outside") & (F.floor(F.col("part") / F.col("parts")) == F.col("asks_in"))).alias("asks"),
+        (F.col("part") % F.col("parts") == F.col("answers_in")).alias("answers"))
+
+
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a band whose groups differ and whose fine signatures agree; each pair in its first common band only."""
-    for table in whole_groups(batches, "band", 1024):
-        band, ids, root, size = (table.column(c).to_numpy() for c in ("band", "set_id", "root", "n_shingles"))
+    for table in whole_groups(batches, "block", 1024):
+        block, band, ids, root, size, outside, asks, answers = (table.column(c).to_numpy() for c in (
+            "block", "band", "set_id", "root", "n_shingles", "outside", "asks", "answers"))
         fine = np.frombuffer(b"".join(table.column("fine").to_pylist()), np.uint8).reshape(len(ids), -1)
         bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         pairs = []
-        edges = np.flatnonzero(np.diff(band, prepend=band[0] - 1, append=band[-1] + 1))
+        edges = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
         for first, end in zip(edges[:-1], edges[1:]):
-            there = np.arange(first, end)
-            names, counts = np.unique(root[there], return_counts=True)
+            there, few = (first + np.flatnonzero(flag[first:end]) for flag in (answers, asks))
+            if not len(there):
+                continue
             # Members of the largest group only meet others.
-            largest = root[there] == names[counts.argmax()]
-            few = there[~largest]
+            largest = ~outside[there]
             step = max(1, _BLOCK_BYTES // (len(there) * fine.shape[1]))
             for at in range(0, len(few), step):
                 x = few[at : at + step, None]
@@ -225,14 +247,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     rooted = shared.select("band", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-    mixed_bands = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = rooted.join(mixed_bands.where("low != high").select("band"), "band", "left_semi")
+    groups = rooted.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(
+        F.sum("size").alias("n_members"), F.max(F.struct("size", "root")).alias("largest"))
+    groups = groups.select("band", "n_members", (F.col("n_members") - F.col("largest.size")).alias("n_outside"),
+                           F.col("largest.root").alias("largest")).where("n_outside > 0")
+    apart = rooted.join(groups, "band").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
     apart = stored(apart, "groups_apart")
     fine = sets.join(apart.select("set_id").distinct(), "set_id", "left_semi").mapInArrow(
         _fine_signatures, "set_id long, n_shingles long, fine binary")
     banded = full.select("set_id", "bands").join(apart.select("set_id").distinct(), "set_id", "left_semi").distinct()
     apart = apart.join(fine, "set_id").join(banded, "set_id")
-    near = apart.repartition("band").sortWithinPartitions("band").mapInArrow(_likely_pairs, "a long, b long")
+    near = _in_blocks(apart).repartition("block").sortWithinPartitions("block").mapInArrow(
+        _likely_pairs, "a long, b long")
     near = near.join(pairs, ["a", "b"], "left_anti")
     roots = components(links.unionAll(_confirmed(near, sets)))
 

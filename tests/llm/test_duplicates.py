@@ -10,6 +10,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 import pytest
 from frames import documents, words
 
+from barwise.llm import near_duplicates as duplicates
 from barwise.llm import repeated_passages
 from barwise.llm.components import components
 from barwise.llm.near_duplicates import near_duplicates
@@ -33,7 +34,9 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [duplicates.BLOCK_ROWS, 2])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(duplicates, "BLOCK_ROWS", block_rows)
     rows = corpus(random.Random(3))
     sets = [shingles(t) for _, t, _ in rows]
     group = list(range(len(rows)))
@@ -49,6 +52,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "BLOCK_ROWS", 10)
+    rows = [(7, i, 0 if i < 60 else i, 90, b"", [7], 100, 40, i >= 60) for i in range(100)]
+    members = spark.createDataFrame(rows, "band long, set_id long, root long, n_shingles long, fine binary, "
+                                          "bands array<long>, n_members long, n_outside long, outside boolean")
+    blocks = {}
+    for r in duplicates._in_blocks(members).collect():
+        blocks.setdefault(r.block, []).append(r)
+    assert len(blocks) == 40 and max(map(len, blocks.values())) < 50
+    met = sorted((a.set_id, b.set_id) for rows in blocks.values() for a in rows if a.asks for b in rows if b.answers)
+    assert met == [(a, b) for a in range(60, 100) for b in range(100)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
