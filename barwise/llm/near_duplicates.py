@@ -99,7 +99,7 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
+SIGNED = "doc_id long, row_key long, n_shingles long, set_id long, bands array<long>"
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +110,11 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = _bands(signatures([s for s in sets if len(s)])) if full.any() else np.zeros((0, BANDS), np.int64)
             offsets = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, len(sets)),
+                [batch.column("doc_id").slice(first, len(sets)), batch.column("row_key").slice(first, len(sets)),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) for s in sets], pa.int64()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()))],
-                ["doc_id", "n_shingles", "set_id", "bands"])
+                ["doc_id", "row_key", "n_shingles", "set_id", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with the member that shares most bands with others; only members whose groups still differ are then compared
     with each other, first by finer signatures and then on the full sets.
     """
-    docs = docs.select("doc_id", "text")
+    # Rows without doc_id, or with one that others have too, are told apart by their text.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     signed = stored(docs.mapInArrow(_signed, SIGNED), "signatures")
     full = signed.where("n_shingles > 0")
     members = full.select("set_id", F.explode("bands").alias("band")).distinct()
@@ -232,9 +233,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     degrees = shared.groupBy("set_id").agg(F.sum("size").alias("degree"))
     shared = stored(shared.select("band", "set_id").join(degrees, "set_id"), "shared_bands")
 
-    named = full.groupBy("set_id").agg(F.min("doc_id").alias("wanted_doc"))
+    named = full.groupBy("set_id").agg(F.min("row_key").alias("row_key"))
     named = named.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-    texts = docs.join(named, F.col("doc_id").eqNullSafe(F.col("wanted_doc")))
+    texts = docs.join(named, "row_key")
     sets = texts.select("text", F.col("set_id").alias("wanted")).mapInArrow(
         _full_sets, "wanted long, set_id long, shingles array<long>")
     sets = stored(sets.where("wanted = set_id").drop("wanted").dropDuplicates(["set_id"]), "shingle_sets")

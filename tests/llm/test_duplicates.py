@@ -15,6 +15,7 @@ from barwise.llm import repeated_passages
 from barwise.llm.components import components
 from barwise.llm.near_duplicates import near_duplicates
 from barwise.llm.repeated_passages import PASSAGE_BYTES, without_repeats
+from barwise.llm.storage import stored
 from barwise.llm.suffix_array import maximal_repeats
 
 
@@ -52,6 +53,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_each_set_is_built_from_one_text_where_rows_lack_a_doc_id(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(duplicates, "stored", lambda frame, name: tables.setdefault(name, stored(frame, name)))
+    read = spark.sparkContext.accumulator(0)
+    full_sets = duplicates._full_sets
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield from full_sets([batch])
+
+    monkeypatch.setattr(duplicates, "_full_sets", counted)
+    rng = random.Random(9)
+    texts = [" ".join(words(rng, 60)) for _ in range(20)]
+    got = near_duplicates(documents(spark, [(None, t + end, "a") for t in texts for end in ("", " more")])).collect()
+    assert len(got) == 40 and tables["shingle_sets"].count() == 40 and read.value == 40
+
+
 def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(duplicates, "BLOCK_ROWS", 10)
     rows = [(7, i, 0 if i < 60 else i, 90, b"", [7], 100, 40, i >= 60) for i in range(100)]
