@@ -8,7 +8,7 @@ from pathlib import Path
 sys.path.insert(0, str(Path(__file__).parent))
 
 import pytest
-from frames import documents, words
+from corpora import documents, words
 
 from barwise.llm import near_duplicates as duplicates
 from barwise.llm import repeated_passages

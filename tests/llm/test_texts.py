@@ -3,7 +3,7 @@
 import os
 import random
 
-from frames import documents, words
+from corpora import documents, words
 from tokenizers import Tokenizer
 
 from barwise.llm import url_filter
