@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -229,17 +230,23 @@ def _in_blocks(load: Callable[[], tuple[str, bytes]]) -> Callable:
     return run
 
 
-def _with_scores(documents: pa.Table, pairs: pa.Table) -> pa.Table:
+def _with_scores(block: pa.Table, pairs: pa.Table) -> pa.Table:
     """A block's documents with what their linked pairs bring: links of the usual kind, and the sum of all counts."""
-    place = documents.column("place").to_numpy()
+    documents = block.filter(pc.is_valid(block.column("place")))
+    block = block.filter(pc.is_valid(block.column("bitmap")))
     n_best, count_sum = np.zeros((2, BLOCK_DOCUMENTS), np.int64)
     if pairs.num_rows:
-        row, at = places(pairs.column("bitmap").combine_chunks())
-        links = 1 << pairs.column("digit").to_numpy().astype(np.int64)
-        np.add.at(n_best, at, (links * pairs.column("is_most").to_numpy())[row])
-        np.add.at(count_sum, at, (links * pairs.column("documents").to_numpy())[row])
-    return documents.drop_columns(["block", "place"]).append_column("n_best", pa.array(n_best[place])).append_column(
-        "count_sum", pa.array(count_sum[place]))
+        numbers = {name: pairs.column(name).to_numpy().astype(np.int64) for name in ("pair", "documents", "is_most")}
+        order = np.argsort(numbers["pair"])
+        own = (block.column("a").to_numpy().astype(np.int64) << 16) | block.column("b").to_numpy()
+        of_pair = order[np.searchsorted(numbers["pair"][order], own)]
+        row, place = places(block.column("bitmap").combine_chunks())
+        links = 1 << block.column("digit").to_numpy().astype(np.int64)
+        np.add.at(n_best, place, (links * numbers["is_most"][of_pair])[row])
+        np.add.at(count_sum, place, (links * numbers["documents"][of_pair])[row])
+    place = documents.column("place").to_numpy()
+    return documents.select(["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]).append_column(
+        "n_best", pa.array(n_best[place])).append_column("count_sum", pa.array(count_sum[place]))
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
@@ -269,10 +276,10 @@ def aligned(docs: DataFrame, byte_level: str | None = None, pieces: str | None =
             pieces or os.path.join(folder, PIECE_FILE), "rb") as b:
         files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
     blocks = stored(docs.select("doc_id", "text").mapInArrow(_in_blocks(lambda: files.value), _BLOCK_TABLE), "token_blocks")
-    documents = blocks.where("place IS NOT NULL").drop("a", "b", "digit", "documents", "bitmap")
-    scored = blocks.where("bitmap IS NOT NULL").select("block", "a", "b", "digit", "bitmap").join(
-        pair_counts(blocks), ["a", "b"]).select(F.col("block").alias("within"), "digit", "bitmap", "documents", "is_most")
-    return documents.groupBy("block").cogroup(scored.groupBy("within")).applyInArrow(
+    # Only the pairs' names travel to their counts; the bitmaps go straight to their block.
+    pairs = blocks.where("bitmap IS NOT NULL").select(F.col("block").alias("within"), "a", "b").join(
+        pair_counts(blocks), ["a", "b"]).select("within", (F.col("a").cast("long") * 65536 + F.col("b")).alias("pair"), "documents", "is_most")
+    return blocks.drop("documents").groupBy("block").cogroup(pairs.groupBy("within")).applyInArrow(
         _with_scores, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, "
                       "count_sum long")
 
