@@ -16,15 +16,18 @@ FUNDED_COLUMNS = [
 ]
 
 
+def order_quantity(price: Column, max_shares: int = 500, max_value: float = 5000.0) -> Column:
+    """``max_shares``, unless that costs more than ``max_value``; then the whole part of ``max_value / price``."""
+    return F.when(F.lit(float(max_shares)) * price <= F.lit(float(max_value)), F.lit(max_shares).cast("long")).otherwise(
+        F.try_divide(F.lit(float(max_value)), price).cast("long")
+    )
+
+
 def size_orders(triggered: DataFrame, max_shares: int = 500, max_value: float = 5000.0) -> DataFrame:
     """``max_shares``, unless that costs more than ``max_value``; then the whole part of
     ``max_value / current_price``.  Orders of zero shares are dropped."""
-    px = F.col("current_price")
-    capped = F.when(F.lit(float(max_shares)) * px <= F.lit(float(max_value)), F.lit(max_shares).cast("long")).otherwise(
-        F.try_divide(F.lit(float(max_value)), px).cast("long")
-    )
     return (
-        triggered.withColumn("qty", capped)
+        triggered.withColumn("qty", order_quantity(F.col("current_price"), max_shares, max_value))
         .where(F.col("qty") > 0)
         .select("account", "ticker", "side", "strategy", "price", "current_price", "qty")
     )

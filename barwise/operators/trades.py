@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import as_double, as_long
@@ -87,9 +87,28 @@ def stop_levels(trades: DataFrame, bars: DataFrame, n: int = 20) -> DataFrame:
     ).drop("_ema")
 
 
+def target_price(entry: Column, stop: Column, reward: float = 2.0) -> Column:
+    """The profit target, ``reward`` times as far from the entry as the stop; NULL without a stop."""
+    return entry + (entry - stop) * F.lit(float(reward))
+
+
+def profit(side: Column, entry: Column, exit_price: Column) -> Column:
+    """Profit per share of a ``buy`` or, mirrored, of a ``sell``."""
+    return F.when(side == "buy", exit_price - entry).otherwise(entry - exit_price)
+
+
+def exit_reason() -> Column:
+    """Why a candle (high, low, close) ends a trade (side, stop_price, target_price); the stop wins, NULL if it doesn't."""
+    buy, sell = F.col("side") == "buy", F.col("side") == "sell"
+    stop, target = F.col("stop_price"), F.col("target_price")
+    stop_hit = (buy & (F.col("close") < stop)) | (sell & (F.col("close") > stop))
+    target_hit = (buy & (F.col("high") > target)) | (sell & (F.col("low") < target))
+    return F.when(stop_hit, "Stoploss").when(target_hit, "Target")
+
+
 def target_levels(trades: DataFrame, reward: float = 2.0) -> DataFrame:
     """Fill each unset target (NULL or 0) with ``entry + (entry - stop) * reward``; NULL without a stop."""
-    fill = F.col("entry_price") + (F.col("entry_price") - F.col("stop_price")) * F.lit(float(reward))
+    fill = target_price(F.col("entry_price"), F.col("stop_price"), reward)
     return trades.withColumn(
         "target_price", F.when(_unset("target_price"), fill).otherwise(F.col("target_price"))
     )
@@ -102,15 +121,10 @@ def exit_signals(trades: DataFrame, candles: DataFrame) -> DataFrame:
     Long: close below the stop, or high above the target.  Short: close above the
     stop, or low below the target.  Missing levels or candles never exit.
     """
-    buy, sell = F.col("side") == "buy", F.col("side") == "sell"
-    stop, target = F.col("stop_price"), F.col("target_price")
     c = candles.select("ticker", "window_start", "high", "low", "close")
-    stop_hit = (buy & (F.col("close") < stop)) | (sell & (F.col("close") > stop))
-    target_hit = (buy & (F.col("high") > target)) | (sell & (F.col("low") < target))
-    reason = F.when(stop_hit, "Stoploss").when(target_hit, "Target")
     return (
         trades.join(c, "ticker", "inner")
-        .withColumn("reason", reason)
+        .withColumn("reason", exit_reason())
         .where(F.col("reason").isNotNull())
         .select("trade_id", "account", "ticker", "side", "qty", "reason", "window_start", "close")
     )
