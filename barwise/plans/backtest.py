@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import outcomes as OC
-from barwise.plans.common import output_folder
+from barwise.operators import strategies as ST
+from barwise.plans.common import clean_bars, output_folder, tables
 from barwise.plans.history import INDICATOR_FEATURE_TABLE_SQL, write_feature_table
-from barwise.sources.tables import replace_and_read
+from barwise.sources.tables import replace_and_read, write_table
 
 
 def _walk_sql(long: bool) -> str:
@@ -125,3 +126,11 @@ def signal_backtest(spark: SparkSession, folder: str, reward: float = 2.0, out:
     longs = replace_and_read(OC.long_outcomes(feats, reward), f"{out}/long_outcomes")
     shorts = replace_and_read(OC.short_outcomes(feats, reward), f"{out}/short_outcomes")
     return OC.outcome_summary(longs, shorts)
+
+
+def strategy_backtest(spark: SparkSession, folder: str, reward: float = 2.0, out: str | None = None) -> DataFrame:
+    """Every trade of the four watchlist strategies over the whole daily history; also writes their summary."""
+    out = out or output_folder(spark, "strategy_backtest")
+    trades = replace_and_read(ST.strategy_trades(clean_bars(tables(spark, folder)), reward), f"{out}/trades")
+    write_table(ST.strategy_summary(trades), f"{out}/summary", "overwrite")
+    return trades

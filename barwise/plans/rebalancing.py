@@ -9,6 +9,7 @@ from barwise.functions.columns import to_date, year_before
 from barwise.operators import orders as O
 from barwise.operators import portfolio as PF
 from barwise.operators import trades as TR
+from barwise.operators.rotation import rotation_growth, rotation_scores, rotation_weights
 from barwise.operators.screens import strength_score
 from barwise.plans.screening import STRENGTH_CTE
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, funds, output_folder, tables
@@ -155,3 +156,11 @@ def index_rebalance(spark: SparkSession, folder: str, as_of=AS_OF, ts=RUN_TS, ou
     write_table(TR.rebalanced_rows(orders, ts), f"{logs}/trade_history", "append")
     append_value_log(spark, folder, f"{logs}/value_log", as_of, t.accounts.where(F.col("family") == "index"))
     return orders
+
+
+def index_backtest(spark: SparkSession, folder: str, start="2020-01-02", as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """How a portfolio weighted after each session by the funds' strength points would have grown; writes the weights."""
+    t = tables(spark, folder)
+    out = out or output_folder(spark, "index_backtest")
+    scores = rotation_scores(clean_bars(t, upto=as_of, tickers=funds(t)), start, as_of)
+    return rotation_growth(replace_and_read(rotation_weights(scores), f"{out}/weights"))
