@@ -135,3 +135,15 @@ def outcome_summary(longs: DataFrame, shorts: DataFrame) -> DataFrame:
         F.count_if(o == "Superseded").alias("superseded"),
         F.count_if(o == "Open").alias("open"),
     )
+
+
+def outcome_report(signals: DataFrame) -> DataFrame:
+    """Signals, entries, targets, stops and success rate by ticker, side and year, with every subtotal, in one pass.
+
+    ``signals`` holds labelled signals with their ``side``. A column summed over is NULL. Rates come from the counts of
+    their own row; NULL where no trade ended in a target or stop.
+    """
+    counts = signals.withColumn("year", F.year("signal_date")).cube("ticker", "side", "year").agg(
+        F.count(F.lit(1)).alias("signals"), F.count("entry_date").alias("entries"),
+        F.count_if(F.col("outcome") == "Target").alias("targets"), F.count_if(F.col("outcome") == "Stoploss").alias("stops"))
+    return counts.withColumn("success_rate", F.try_divide("targets", F.col("targets") + F.col("stops")))

@@ -9,9 +9,11 @@ Tickers are independent: every step is partitioned by ticker.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import outcomes as OC
 from barwise.operators import strategies as ST
+from barwise.operators.odds import success_odds
 from barwise.plans.common import clean_bars, output_folder, tables
 from barwise.plans.history import INDICATOR_FEATURE_TABLE_SQL, write_feature_table
 from barwise.sources.tables import replace_and_read, write_table
@@ -98,6 +100,20 @@ FROM both_sides GROUP BY ticker, side"""
 
 SIGNAL_BACKTEST_SQL = OUTCOME_SUMMARY_SQL
 
+OUTCOME_REPORT_SQL = (
+    "WITH longs AS (" + LONG_OUTCOMES_SQL + "), shorts AS (" + SHORT_OUTCOMES_SQL + """),
+signals AS (
+  SELECT *, 'long' AS side, CAST(year(signal_date) AS INTEGER) AS year FROM longs
+  UNION ALL SELECT *, 'short', CAST(year(signal_date) AS INTEGER) FROM shorts
+),
+counts AS (
+  SELECT ticker, side, year, count(*) AS signals, count(entry_date) AS entries,
+    count(*) FILTER (WHERE outcome = 'Target') AS targets, count(*) FILTER (WHERE outcome = 'Stoploss') AS stops
+  FROM signals GROUP BY CUBE (ticker, side, year)
+)
+SELECT *, CASE WHEN targets + stops > 0 THEN targets / (targets + stops) END AS success_rate FROM counts"""
+)
+
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return write_feature_table(spark, folder)
@@ -134,3 +150,23 @@ def strategy_backtest(spark: SparkSession, folder: str, reward: float = 2.0, out
     trades = replace_and_read(ST.strategy_trades(clean_bars(tables(spark, folder)), reward), f"{out}/trades")
     write_table(ST.strategy_summary(trades), f"{out}/summary", "overwrite")
     return trades
+
+
+def _both_sides(features: DataFrame, reward: float = 2.0) -> DataFrame:
+    longs, shorts = OC.long_outcomes(features, reward), OC.short_outcomes(features, reward)
+    return longs.withColumn("side", F.lit("long")).unionByName(shorts.withColumn("side", F.lit("short")))
+
+
+def signal_success_odds(spark: SparkSession, folder: str, cut="2024-01-01", out: str | None = None) -> DataFrame:
+    """The chance of each crossover signal from ``cut`` on to reach its target before its stop, learned from earlier ones."""
+    out = out or output_folder(spark, "signal_odds")
+    features = write_feature_table(spark, folder, f"{out}/features")
+    at_signal = features.where("cross_above OR cross_below").select(
+        "ticker", F.col("trade_date").alias("signal_date"), "close", "atr14", "rsi14", "ema20", "sma50")
+    signals = replace_and_read(_both_sides(features).join(at_signal, ["ticker", "signal_date"]), f"{out}/signals")
+    return success_odds(signals, cut)
+
+
+def outcome_report(spark: SparkSession, folder: str, reward: float = 2.0) -> DataFrame:
+    """How often crossover signals reached their target, by ticker, side and year, with every subtotal."""
+    return OC.outcome_report(_both_sides(_features(spark, folder), reward))

@@ -18,6 +18,7 @@ CASES = {
     "long_outcomes": (backtest.long_outcomes, backtest.LONG_OUTCOMES_SQL),
     "short_outcomes": (backtest.short_outcomes, backtest.SHORT_OUTCOMES_SQL),
     "outcome_summary": (backtest.outcome_summary, backtest.OUTCOME_SUMMARY_SQL),
+    "outcome_report": (backtest.outcome_report, backtest.OUTCOME_REPORT_SQL),
     "signal_backtest": (backtest.signal_backtest, backtest.SIGNAL_BACKTEST_SQL),
     "indicator_feature_table": (history.indicator_feature_table, history.INDICATOR_FEATURE_TABLE_SQL),
     "true_range_series": (history.true_range_series, history.TRUE_RANGE_SERIES_SQL),
