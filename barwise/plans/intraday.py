@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import bars as B
-from barwise.plans.common import tables
+from barwise.operators import excursions as E
+from barwise.operators import prints as P
+from barwise.plans import sql_parts as SQL
+from barwise.plans.common import AS_OF, clean_bars, output_folder, tables
+from barwise.sources.tables import replace_and_read
 
 # DuckDB statements of the same results over the same tables (registered as views
 # under their names, session time zone UTC); tests compare the Spark jobs with them.
@@ -52,6 +56,39 @@ SELECT ticker, date_trunc('minute', ts) AS minute,
   round(sum(price * size) / sum(size), 9) AS vwap
 FROM prints GROUP BY ticker, date_trunc('minute', ts)"""
 
+PRINT_DEVIATIONS_SQL = "WITH" + _CORRECTED_CTE + """,
+ended AS (SELECT ticker, ts AS bar_ts, close AS bar_close, ts + INTERVAL 1 MINUTE AS ended_at FROM corrected)
+SELECT p.print_id, p.ticker, p.ts, p.price, b.bar_ts, b.bar_close,
+  CASE WHEN b.bar_close <> 0 THEN p.price / b.bar_close - 1 END AS deviation
+FROM prints p ASOF LEFT JOIN ended b ON p.ticker = b.ticker AND p.ts >= b.ended_at"""
+
+TRADE_EXCURSIONS_SQL = "WITH" + SQL.CLEAN_BARS + "," + _CORRECTED_CTE + """,
+minutes AS (SELECT ticker, ts, CAST(ts AS DATE) AS day, high, low FROM corrected),
+seen AS (
+  SELECT t.trade_id, m.day, m.high, m.low FROM open_trades t JOIN minutes m ON m.ticker = t.ticker AND m.ts >= t.opened_at
+  UNION ALL
+  SELECT t.trade_id, c.trade_date, c.high, c.low FROM open_trades t
+  JOIN clean c ON c.ticker = t.ticker AND c.trade_date > CAST(t.opened_at AS DATE)
+  WHERE NOT EXISTS (SELECT 1 FROM minutes m WHERE m.ticker = c.ticker AND m.day = c.trade_date)
+),
+extremes AS (
+  SELECT trade_id, max(high) AS top, min(low) AS bottom, first(day ORDER BY high DESC, day) AS top_day,
+    first(day ORDER BY low, day) AS bottom_day
+  FROM seen GROUP BY trade_id
+),
+sided AS (
+  SELECT t.trade_id, t.account, t.ticker, t.side, t.entry_price, CASE t.side WHEN 'buy' THEN 1 WHEN 'sell' THEN -1 END AS sign,
+    CASE t.side WHEN 'buy' THEN top WHEN 'sell' THEN bottom END AS best_price,
+    CASE t.side WHEN 'buy' THEN top_day WHEN 'sell' THEN bottom_day END AS best_date,
+    CASE t.side WHEN 'buy' THEN bottom WHEN 'sell' THEN top END AS worst_price,
+    CASE t.side WHEN 'buy' THEN bottom_day WHEN 'sell' THEN top_day END AS worst_date
+  FROM open_trades t LEFT JOIN extremes USING (trade_id)
+)
+SELECT trade_id, account, ticker, side, entry_price, best_price, best_date,
+  sign * (best_price - entry_price) / nullif(entry_price, 0) AS best_gain, worst_price, worst_date,
+  sign * (worst_price - entry_price) / nullif(entry_price, 0) AS worst_gain
+FROM sided"""
+
 LAST_TRADE_PER_TICKER_SQL = """
 SELECT ticker, arg_max(price, seq) AS price, arg_max(size, seq) AS size, arg_max(ts, seq) AS time, max(seq) AS seq
 FROM prints GROUP BY ticker"""
@@ -80,3 +117,24 @@ def last_trade_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
 def latest_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's newest 15-minute candle: the one exits and marks are tested against."""
     return B.latest_candles(tables(spark, folder).minute_bars)
+
+
+def print_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade print against the last minute close before it."""
+    t = tables(spark, folder)
+    return P.print_deviations(t.prints, B.corrected_minute_bars(t.minute_bars, ["close"]))
+
+
+def price_distribution(spark: SparkSession, folder: str, from_date="2024-12-27", to_date=AS_OF, out: str | None = None) -> DataFrame:
+    """At which prices each ticker traded over a range of sessions; one summary per ticker and date is stored first."""
+    out = out or output_folder(spark, "price_distribution")
+    summaries = replace_and_read(P.price_summaries(tables(spark, folder).prints), f"{out}/price_summaries")
+    return P.price_distribution(summaries, from_date, to_date)
+
+
+def trade_excursions(spark: SparkSession, folder: str) -> DataFrame:
+    """Best and worst price each open trade has seen since it was opened."""
+    t = tables(spark, folder)
+    held = t.open_trades.select("ticker").distinct()
+    minutes = B.corrected_minute_bars(t.minute_bars.join(held, "ticker", "left_semi"), ["high", "low"])
+    return E.trade_excursions(t.open_trades, minutes, clean_bars(t, tickers=held))

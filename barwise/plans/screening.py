@@ -19,8 +19,10 @@ from barwise.operators.watchlists import exclude_held
 from barwise.plans.common import AS_OF, clean_bars, funds, output_folder, tables, universe
 from barwise.sources import loads as L
 from barwise.plans import sql_parts as SQL
-from barwise.plans.loading import QUOTES_CTE
+from barwise.plans.loading import DAILY_BAR_REFRESH_SQL, QUOTES_CTE, append_new_bars, seeded_store
+from barwise.session import lasting_folder
 from barwise.sources import payloads as J
+from barwise.sources.published import publish
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
 # DuckDB statements of the same results over the same tables (registered as views
@@ -177,6 +179,9 @@ SELECT a.account, w.ticker, w.side, w.price, w.strategy
 FROM accounts a, week w WHERE a.status = 'ACTIVE' AND a.family = 'breakout'
   AND NOT EXISTS (SELECT 1 FROM open_trades t WHERE t.account = a.account AND t.ticker = w.ticker)"""
 
+# The same lists, with the refreshed bars in place of the clean ones.
+REFRESHED_WATCHLISTS_SQL = MORNING_WATCHLISTS_SQL.replace(SQL.CLEAN_BARS, "\nclean AS (" + DAILY_BAR_REFRESH_SQL + ")")
+
 
 def _quotes(t: TableFolder, as_of=AS_OF) -> DataFrame:
     return J.parse_quotes_json(t.quote_payloads, as_of)
@@ -274,13 +279,36 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
         f"{out}/freshness",
         "overwrite",
     )
-    # The deepest cut any screen reads is the newest 120 bars; clean and cut the
-    # history once, store it, and let each screen take its own newest-n from it.
+    lists = _account_lists(t, clean_bars(t, upto=as_of, tickers=universe(t)), as_of, out)
+    return replace_and_read(lists, f"{out}/watchlist")
+
+
+def refreshed_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Morning job that first loads the previous session where stored bars lag, then publishes the watchlists.
+
+    The bars live in the named table ``bars``, which later runs go on with: only stale tickers get the vendor's bar, and
+    a second run on the same inputs adds none. The watchlist is switched in one step, so readers of the published table
+    ``watchlist`` see yesterday's lists until today's are complete.
+    """
+    t = tables(spark, folder)
+    out = out or output_folder(spark, "refreshed_watchlists")
+    named = lasting_folder(spark, out)
+    previous = replace_and_read(J.parse_previous_json(t.history_payloads), f"{out}/previous_bars")
+    stored = seeded_store(t, f"{named}/bars")
+    freshness = replace_and_read(L.stale_tickers(stored, previous), f"{out}/freshness")
+    lagging = freshness.where("stale AND feed_date IS NOT NULL").select("ticker")
+    if not lagging.isEmpty():
+        stored = append_new_bars(t, f"{named}/bars", previous.join(lagging, "ticker", "left_semi"))
+    return publish(_account_lists(t, stored, as_of, out), f"{named}/watchlist")
+
+
+def _account_lists(t: TableFolder, bars: DataFrame, as_of, out: str) -> DataFrame:
+    """The rows of all four screens, for each account that trades them; the bar screens read ``bars``."""
+    # The deepest cut any screen reads is the newest 120 bars; cut the history
+    # once, store it, and let each screen take its own newest-n from it.
     members = universe(t)
-    bars = replace_and_read(
-        recent_bars(clean_bars(t, upto=as_of, tickers=members), 120, as_of).drop("rank"),
-        f"{out}/recent_bars",
-    )
+    recent = recent_bars(bars.join(members, "ticker", "left_semi"), 120, as_of).drop("rank")
+    bars = replace_and_read(recent, f"{out}/recent_bars")
     swing_rows = reduce(
         DataFrame.unionByName,
         [
@@ -296,10 +324,9 @@ def morning_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str |
     accounts = active_accounts(t.accounts).select("account", "family")
     published = accounts.join(rows, "family")
     breakout = exclude_held(published.where(F.col("family") == "breakout"), t.open_trades)
-    lists = (
+    return (
         published.where(F.col("family") == "swing")
         .unionByName(breakout)
         .select("account", "ticker", "side", "price", "strategy")
         .distinct()
     )
-    return replace_and_read(lists, f"{out}/watchlist")

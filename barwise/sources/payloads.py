@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.columns import as_double, as_long, to_date
+from barwise.functions.columns import as_double, as_long, in_order, to_date
 
 _S = T.StringType()
 
@@ -86,12 +86,8 @@ def skipped_bodies(payloads: DataFrame, spans: tuple[str, ...] | None = None) ->
 
 def _latest_per(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """One row per ``keys``: the latest fetched_at wins, then the larger batch_id."""
-    payload = F.struct(*value_cols)
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(payload, F.struct("fetched_at", "batch_id")).alias("_v"))
-        .select(*keys, "_v.*")
-    )
+    latest = in_order((F.unix_micros("fetched_at"), 17), (F.col("batch_id"), 19))
+    return df.withColumn("_latest", latest).groupBy(*keys).agg(*(F.max_by(c, "_latest").alias(c) for c in value_cols))
 
 
 def parse_history_json(payloads: DataFrame, spans: tuple[str, ...] = HISTORY_SPANS) -> DataFrame:

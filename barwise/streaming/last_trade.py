@@ -9,13 +9,10 @@ is one row per ticker.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from barwise.operators.bars import last_trades
 
 
 def stream_last_trade(print_stream: DataFrame) -> DataFrame:
     """Per ticker, the print with the largest ``seq`` so far; use complete or update output mode."""
-    return (
-        print_stream.groupBy("ticker")
-        .agg(F.max_by(F.struct("price", "size", "ts", "seq"), "seq").alias("t"))
-        .select("ticker", "t.price", "t.size", F.col("t.ts").alias("time"), "t.seq")
-    )
+    return last_trades(print_stream)

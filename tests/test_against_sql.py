@@ -29,6 +29,8 @@ CASES = {
     "latest_minute_bar": (intraday.latest_minute_bar, intraday.LATEST_MINUTE_BAR_SQL),
     "fifteen_minute_candles": (intraday.fifteen_minute_candles, intraday.FIFTEEN_MINUTE_CANDLES_SQL),
     "latest_candles": (intraday.latest_candles, intraday.LATEST_CANDLES_SQL),
+    "print_deviations": (intraday.print_deviations, intraday.PRINT_DEVIATIONS_SQL),
+    "trade_excursions": (intraday.trade_excursions, intraday.TRADE_EXCURSIONS_SQL),
     "print_minute_bars": (intraday.print_minute_bars, intraday.PRINT_MINUTE_BARS_SQL),
     "last_trade_per_ticker": (intraday.last_trade_per_ticker, intraday.LAST_TRADE_PER_TICKER_SQL),
     "history_payload_bars": (loading.history_payload_bars, loading.HISTORY_PAYLOAD_BARS_SQL),
@@ -50,6 +52,7 @@ CASES = {
     "volatility_regime": (screening.volatility_regime, screening.VOLATILITY_REGIME_SQL),
     "strength_score": (screening.strength_score, screening.STRENGTH_SCORE_SQL),
     "morning_watchlists": (screening.morning_watchlists, screening.MORNING_WATCHLISTS_SQL),
+    "refreshed_watchlists": (screening.refreshed_watchlists, screening.REFRESHED_WATCHLISTS_SQL),
     "breakout_screen": (screening.breakout_screen, screening.BREAKOUT_SCREEN_SQL),
     "positions_to_trades": (trading.positions_to_trades, trading.POSITIONS_TO_TRADES_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
