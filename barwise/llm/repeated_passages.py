@@ -24,8 +24,8 @@ from barwise.llm.suffix_array import maximal_repeats
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
 # Contexts sorted in one suffix array; those of one anchor always stay together.
-SORTED_ROWS = 1024
-# Sorting takes about 10 KB a context. Of an anchor with more contexts than this, passages are dealt out by their hash.
+SORTED_ROWS = 512
+# Sorting takes about 32 KB a context. Of an anchor with more contexts than this, passages are dealt out by their hash.
 CROWDED_ROWS = 8192
 
 _POSITION_BITS = 28  # texts of up to 256 MB
@@ -193,7 +193,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = texts.where(F.col("n_bytes") >= PASSAGE_BYTES).select("text", "text_key").mapInArrow(_contexts, CONTEXT)
     groups = rows.groupBy("anchor").agg(F.count("*").alias("size"), F.min("context").alias("low"),
                                         F.max("context").alias("high")).where("size > 1")
-    groups = groups.withColumn("crowded", F.col("size") > CROWDED_ROWS).drop("size")
+    # Stored apart, so that the join may split an anchor that stands in much of the corpus.
+    groups = stored(groups.withColumn("crowded", F.col("size") > CROWDED_ROWS).drop("size"), "anchors")
     met = stored(rows.join(groups, "anchor"), "shared_anchors")
 
     mixed = met.where("low != high").drop("low", "high")

@@ -28,7 +28,8 @@ ORDINARY_PIECES = 4000
 # How much more frequent in its own class a piece must be: a lower bound of the log ratio, two deviations down.
 LEAST_RATIO = 1.5
 REJECT_FROM = 0.7
-REMEMBERED_WORDS = 1 << 19
+# Words that a worker remembers, about 200 bytes each; it may live on and serve other steps.
+REMEMBERED_WORDS = 1 << 17
 # Log-likelihood ratios beyond this count as this: they are certain, and would bend the curve near its middle.
 CERTAIN = 20.0
 
