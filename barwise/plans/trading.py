@@ -102,9 +102,7 @@ SELECT account, ticker, side, strategy, price, current_price, qty, priority, cum
   FROM running
 ) WHERE failed = 0"""
 
-_LEVELS_CTE = SQL.CLEAN_BARS + "," + SQL.newest_cut("recent", "clean", 30, upto=None) + "," + SQL.ema(
-    "e20", "recent", 20
-) + """,
+_FILLED_LEVELS_CTE = """,
 stop_fill AS """ + SQL.last_of("e20", "recent") + """,
 stops AS (
   SELECT t.*, CASE WHEN t.stop_price IS NULL OR t.stop_price = 0 THEN f.v ELSE t.stop_price END AS stop_level
@@ -117,9 +115,20 @@ levels AS (
   FROM stops
 )"""
 
+_LEVELS_CTE = SQL.CLEAN_BARS + "," + SQL.newest_cut("recent", "clean", 30, upto=None) + "," + SQL.ema(
+    "e20", "recent", 20
+) + _FILLED_LEVELS_CTE
+
+_LEVELS_AS_OF_CTE = SQL.CLEAN_BARS + "," + SQL.newest_cut("recent", "clean", 30, upto="2024-12-30") + "," + SQL.ema(
+    "e20", "recent", 20
+) + _FILLED_LEVELS_CTE
+
 STOP_LEVELS_SQL = "WITH RECURSIVE" + _LEVELS_CTE + """
 SELECT trade_id, account, ticker, side, entry_price, stop_price FROM levels"""
 
+STOP_LEVELS_AS_OF_SQL = "WITH RECURSIVE" + _LEVELS_AS_OF_CTE + """
+SELECT trade_id, account, ticker, side, entry_price, stop_price FROM levels"""
+
 TARGET_LEVELS_SQL = "WITH RECURSIVE" + _LEVELS_CTE + """
 SELECT trade_id, account, ticker, side, entry_price, stop_price, target_price FROM levels"""
 
@@ -312,6 +321,13 @@ def stop_levels(spark: SparkSession, folder: str) -> DataFrame:
     return _stops(tables(spark, folder)).select(*TRADE_LEVEL_COLUMNS)
 
 
+def stop_levels_as_of(spark: SparkSession, folder: str, as_of="2024-12-30") -> DataFrame:
+    """Stop levels from the newest bars up to ``as_of`` alone, so that a past poll can be replayed."""
+    t = tables(spark, folder)
+    bars = clean_bars(t, upto=as_of, tickers=t.open_trades).select("ticker", "trade_date", "close")
+    return TR.stop_levels(t.open_trades, bars).select(*TRADE_LEVEL_COLUMNS)
+
+
 def _levels(t: TableFolder, trades: DataFrame | None = None) -> DataFrame:
     """Open trades with stops and targets filled, all open-trade columns kept."""
     return TR.target_levels(_stops(t, trades))
