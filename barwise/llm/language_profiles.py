@@ -129,8 +129,9 @@ def character_distances(counted: DataFrame) -> DataFrame:
     kinds = ["space", *KINDS, "other"]
     size = sum((F.col(kind) for kind in kinds), F.lit(0))
     long_enough = size >= LEAST_COMPARED_CHARACTERS
-    usual = counted.where(long_enough).groupBy("language").agg(*(
-        F.percentile_approx(F.col(kind) / size, 0.5, 1000).alias(f"usual_{kind}") for kind in kinds))
+    # Stored, so that the planner knows how small it is and leaves the texts where they are.
+    usual = stored(counted.where(long_enough).groupBy("language").agg(*(
+        F.percentile_approx(F.col(kind) / size, 0.5, 1000).alias(f"usual_{kind}") for kind in kinds)), "usual_characters")
     usual_size = sum((F.col(f"usual_{kind}") for kind in kinds), F.lit(0.0))
     divergence = sum((_divergence(F.col(kind) / size, F.col(f"usual_{kind}") / usual_size) for kind in kinds), F.lit(0.0))
     distance = F.when(long_enough, _distance(divergence - _spread(len(kinds), size)))
@@ -154,7 +155,8 @@ def word_distances(texts: DataFrame) -> DataFrame:
 
     usual = used.groupBy("language", "place").agg(F.sum("times").alias("usual"))
     totals = usual.groupBy("language").agg(F.sum("usual").alias("total")).where(F.col("total") >= LEAST_REFERENCE_WORDS)
-    usual = usual.join(totals, "language").select("language", "place", (F.col("usual") / F.col("total")).alias("usual"))
+    usual = stored(usual.join(totals, "language").select(
+        "language", "place", (F.col("usual") / F.col("total")).alias("usual")), "usual_words")
     own = used.join(usual, ["language", "place"]).groupBy("document_key").agg(
         F.sum("times").alias("total"), F.collect_list(F.struct("times", "usual")).alias("classes"))
     # A class that the text lacks adds half its usual share.
