@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import EPS, gt_eps, lt_eps, to_date
 from barwise.functions.recursions import ema_fold, mean_last
-from barwise.operators.bars import recent_bars, trailing_year_bars
+from barwise.operators.bars import corrected_minute_bars, recent_bars, trailing_year_bars
 from barwise.operators.indicators import bollinger, sma, with_recursive
 from barwise.operators.patterns import with_patterns
 
@@ -222,6 +222,21 @@ def strength_score(bars: DataFrame, funds: DataFrame, as_of: dt.date | str) -> D
     return scored.withColumn("rank", F.row_number().over(best_first))
 
 
+def premarket_gaps(quotes: DataFrame, minute_bars: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``ticker, previous_close, price, volume, gap``: how far each ticker moved from its previous close by ``as_of``.
+
+    Only bars of that UTC date that had started and arrived before ``as_of`` count, so later corrections change nothing.
+    Tickers without such a bar or a positive previous close have no row.
+    """
+    midnight = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
+    early = minute_bars.where((F.col("ts") >= F.lit(midnight)) & (F.col("ts") < F.lit(as_of)) & (F.col("received_at") < F.lit(as_of)))
+    moved = corrected_minute_bars(early, ["close", "volume"]).groupBy("ticker").agg(
+        F.max_by("close", "ts").alias("price"), F.sum("volume").alias("volume"))
+    closes = quotes.where(F.col("close") > 0).select("ticker", F.col("close").alias("previous_close"))
+    return closes.join(moved, "ticker").select(
+        "ticker", "previous_close", "price", "volume", (F.col("price") / F.col("previous_close") - 1).alias("gap"))
+
+
 __all__ = [
     "EPS",
     "SCREEN_COLUMNS",
@@ -232,6 +247,7 @@ __all__ = [
     "ma_crossover_screen",
     "near_52w_high",
     "near_52w_low",
+    "premarket_gaps",
     "strength_score",
     "volatility_regime",
 ]

@@ -6,6 +6,7 @@ screens read the morning quote responses of that date.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from barwise.sources import payloads as J
 from barwise.sources.published import publish
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
+# The open of the evaluated session, in UTC.
+OPEN = dt.datetime.combine(AS_OF, dt.time(14, 30), dt.timezone.utc)
+
 # DuckDB statements of the same results over the same tables (registered as views
 # under their names, session time zone UTC); tests compare the Spark jobs with them.
 _CLEAN_QUOTES_CTE = """,
@@ -47,6 +51,17 @@ SELECT 'high' AS list, * FROM clean_quotes WHERE high_diff < close * 0.02
 UNION ALL
 SELECT 'low' AS list, * FROM clean_quotes WHERE low_diff < close * 0.02"""
 
+PREMARKET_GAPS_SQL = "WITH" + QUOTES_CTE + """,
+early AS (
+  SELECT * FROM minute_bars
+  WHERE ts >= TIMESTAMPTZ '2024-12-31 00:00:00+00' AND ts < TIMESTAMPTZ '2024-12-31 14:30:00+00'
+    AND received_at < TIMESTAMPTZ '2024-12-31 14:30:00+00'
+  QUALIFY row_number() OVER (PARTITION BY ticker, ts ORDER BY received_at DESC, volume DESC) = 1
+),
+moved AS (SELECT ticker, arg_max(close, ts) AS price, CAST(sum(volume) AS BIGINT) AS volume FROM early GROUP BY ticker)
+SELECT ticker, q.close AS previous_close, price, m.volume, price / q.close - 1 AS gap
+FROM quotes q JOIN moved m USING (ticker) WHERE q.close > 0"""
+
 BREAKOUT_SCREEN_SQL = "WITH" + QUOTES_CTE + """,
 last_trade AS (SELECT ticker, arg_max(price, seq) AS price FROM prints GROUP BY ticker),
 joined AS (SELECT q.ticker, q.week52_high, q.week52_low, t.price FROM quotes q JOIN last_trade t USING (ticker))
@@ -330,3 +345,10 @@ def _account_lists(t: TableFolder, bars: DataFrame, as_of, out: str) -> DataFram
         .select("account", "ticker", "side", "price", "strategy")
         .distinct()
     )
+
+
+def premarket_gaps(spark: SparkSession, folder: str, as_of: dt.datetime = OPEN, target: str | None = None) -> DataFrame:
+    """How far each ticker's pre-market price has moved from the previous close by ``as_of``; written as a table."""
+    t = tables(spark, folder)
+    target = target or f"{output_folder(spark, 'premarket_gaps')}/premarket_gaps"
+    return replace_and_read(S.premarket_gaps(_quotes(t, as_of.date()), t.minute_bars, as_of), target)

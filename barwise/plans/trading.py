@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barwise.operators import orders as O
 from barwise.operators import trades as TR
 from barwise.operators import watchlists as W
+from barwise.operators.portfolio import reconciliation
 from barwise.operators.bars import latest_candles, latest_corrected_bar
 from barwise.plans import sql_parts as SQL
 from barwise.plans.rebalancing import REBALANCE_ORDERS_SQL, rebalance_orders_of
@@ -129,6 +130,18 @@ SELECT trade_id, account, ticker, side, entry_price, stop_price FROM levels"""
 STOP_LEVELS_AS_OF_SQL = "WITH RECURSIVE" + _LEVELS_AS_OF_CTE + """
 SELECT trade_id, account, ticker, side, entry_price, stop_price FROM levels"""
 
+BROKER_RECONCILIATION_SQL = """
+WITH held AS (
+  SELECT account, symbol AS ticker, CASE WHEN count(*) = count(TRY_CAST(qty AS BIGINT)) THEN CAST(sum(TRY_CAST(qty AS BIGINT)) AS BIGINT) END
+    AS position_qty
+  FROM (SELECT *, max(snapshot_at) OVER (PARTITION BY account) AS latest FROM positions) WHERE snapshot_at = latest GROUP BY ALL
+),
+traded AS (SELECT account, ticker, count(*) AS trades, CAST(sum(qty) AS BIGINT) AS trade_qty FROM open_trades GROUP BY ALL)
+SELECT account, ticker, coalesce(trades, 0) AS trades, trade_qty, position_qty,
+  CASE WHEN h.account IS NULL THEN 'no position' WHEN t.account IS NULL THEN 'no trade' WHEN position_qty IS NULL THEN 'unreadable'
+       WHEN trade_qty = position_qty THEN 'matched' ELSE 'different' END AS status
+FROM traded t FULL JOIN held h USING (account, ticker)"""
+
 TARGET_LEVELS_SQL = "WITH RECURSIVE" + _LEVELS_CTE + """
 SELECT trade_id, account, ticker, side, entry_price, stop_price, target_price FROM levels"""
 
@@ -431,3 +444,9 @@ def intraday_trade_cycle(spark: SparkSession, folder: str, day=AS_OF, ts=RUN_TS,
         "account", "ticker", "side", "qty", F.col("strategy").alias("purpose"), F.lit(1).alias("order_group")
     )
     return replace_and_read(closing.unionByName(entries), f"{out}/orders")
+
+
+def broker_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Open trades compared with the broker's latest positions, pair by pair."""
+    t = tables(spark, folder)
+    return reconciliation(t.open_trades, t.positions)

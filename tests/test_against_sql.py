@@ -57,6 +57,8 @@ CASES = {
     "positions_to_trades": (trading.positions_to_trades, trading.POSITIONS_TO_TRADES_SQL),
     "exclude_held": (trading.exclude_held, trading.EXCLUDE_HELD_SQL),
     "stop_levels_as_of": (trading.stop_levels_as_of, trading.STOP_LEVELS_AS_OF_SQL),
+    "broker_reconciliation": (trading.broker_reconciliation, trading.BROKER_RECONCILIATION_SQL),
+    "premarket_gaps": (screening.premarket_gaps, screening.PREMARKET_GAPS_SQL),
     "stop_levels": (trading.stop_levels, trading.STOP_LEVELS_SQL),
     "target_levels": (trading.target_levels, trading.TARGET_LEVELS_SQL),
     "exit_signals": (trading.exit_signals, trading.EXIT_SIGNALS_SQL),
