@@ -314,16 +314,16 @@ def refreshed_watchlists(spark: SparkSession, folder: str, as_of=AS_OF, out: str
     lagging = freshness.where("stale AND feed_date IS NOT NULL").select("ticker")
     if not lagging.isEmpty():
         stored = append_new_bars(t, f"{named}/bars", previous.join(lagging, "ticker", "left_semi"))
-    return publish(_account_lists(t, stored, as_of, out), f"{named}/watchlist")
+    listed = stored.join(universe(t), "ticker", "left_semi")
+    return publish(_account_lists(t, listed, as_of, out), f"{named}/watchlist")
 
 
 def _account_lists(t: TableFolder, bars: DataFrame, as_of, out: str) -> DataFrame:
-    """The rows of all four screens, for each account that trades them; the bar screens read ``bars``."""
+    """The rows of all four screens, for each account that trades them; the bar screens read ``bars`` of the universe."""
     # The deepest cut any screen reads is the newest 120 bars; cut the history
     # once, store it, and let each screen take its own newest-n from it.
     members = universe(t)
-    recent = recent_bars(bars.join(members, "ticker", "left_semi"), 120, as_of).drop("rank")
-    bars = replace_and_read(recent, f"{out}/recent_bars")
+    bars = replace_and_read(recent_bars(bars, 120, as_of).drop("rank"), f"{out}/recent_bars")
     swing_rows = reduce(
         DataFrame.unionByName,
         [
