@@ -31,8 +31,15 @@ NOTICES = {
     "eclipse public license": "epl",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
 }
 ERRORS = 2
+# Words so short that an error makes another licence or version of them; they must stand as they are.
+EXACT = frozenset("mit 2 cc by nc gnu".split())
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
@@ -50,11 +57,11 @@ class Notice:
 
 @functools.cache
 def _seeds() -> tuple[ahocorasick.Automaton, dict[str, regex.Pattern]]:
-    seeds: dict[str, list[tuple[str, int]]] = {}
+    seeds: dict[str, list[tuple[str, int, int]]] = {}
     for notice in NOTICES:
         cuts = [len(notice) * i // (ERRORS + 1) for i in range(ERRORS + 2)]
         for start, end in zip(cuts, cuts[1:]):
-            seeds.setdefault(notice[start:end], []).append((notice, end))
+            seeds.setdefault(notice[start:end], []).append((notice, end - start, end))
     automaton = ahocorasick.Automaton()
     for seed, places in seeds.items():
         automaton.add_word(seed, places)
@@ -70,34 +77,42 @@ def words_of(text: str) -> list[str]:
 
 
 def find_notices(joined: str) -> list[Notice]:
-    """Notices with at most ERRORS errors in words joined by single spaces."""
+    """Notices with at most ERRORS errors in words joined by single spaces, without those inside a longer notice."""
     automaton, patterns = _seeds()
     found: dict[tuple[str, int], Notice] = {}
-    tried: dict[str, int] = {}
+    done: dict[str, int] = {}
     for last, places in automaton.iter(joined):
-        for notice, end in places:
-            start = max(0, last + 1 - end - ERRORS - 1)
-            if start < tried.get(notice, -1):
+        for notice, length, end in places:
+            after = done.get(notice, 0)
+            if last + 1 - length < after:
                 continue
-            stop = start + len(notice) + 3 * ERRORS + 2
-            match = patterns[notice].search(joined, start, stop)
-            if match:
-                # The window's end is no end of a word.
-                if match.end() == stop < len(joined) and joined[stop] != " ":
-                    continue
-                tried[notice] = match.end()
+            start = max(after, last + 1 - end - ERRORS - 1)
+            stop = last + 1 - end + len(notice) + 2 * ERRORS + 1
+            match = patterns[notice].search(joined, max(0, start), stop)
+            # The window's end is no end of a word.
+            if not match or (match.end() == stop < len(joined) and joined[stop] != " "):
+                continue
+            if EXACT.intersection(notice.split()) <= set(match[0].split()):
+                done[notice] = match.end()
                 found[notice, match.start()] = Notice(NOTICES[notice], match.start(), match.end(),
                                                       sum(match.fuzzy_counts))
-    return list(found.values())
+    out: list[Notice] = []
+    for notice in sorted(found.values(), key=lambda n: (n.start, -n.end, n.errors)):
+        if not out or notice.end > out[-1].end:
+            out.append(notice)
+    return out
 
 
 def find_phrases(joined: str) -> list[tuple[str, int]]:
     """``(label, word position)`` of every place where a phrase's words stand one after the other."""
     padded, out = f" {joined} ", []
     for phrase, label in PHRASES.items():
+        counted = word = 0
         at = padded.find(f" {phrase} ")
         while at >= 0:
-            out.append((label, padded.count(" ", 0, at)))
+            word += padded.count(" ", counted, at)
+            counted = at
+            out.append((label, word))
             at = padded.find(f" {phrase} ", at + 1)
     return out
 
@@ -132,11 +147,11 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """Licences named in each document: exact phrases, notices with errors, and how sure the best one is.
 
     ``score`` is 1 for an exact phrase, else the share of the best notice that is free of errors, 0 without any. A null
-    or empty text has no words, places or labels. Repeated rows get equal results; other columns are ignored.
+    or empty text has no words, places or labels. Time grows with a text's length, however many notices it holds. Repeated rows get equal results; other columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(_scan, SCAN)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence notices of all documents."""
-    return license_notices(spark.read.parquet(f"{folder}/documents.parquet")).drop("notices")
+    """Licence notices of all documents, with the places of those found with errors."""
+    return license_notices(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from barwise.llm import url_filter
 from barwise.llm.byte_pairs import TOKENIZER_FILE, encoded
-from barwise.llm.license_notices import license_notices
+from barwise.llm.license_notices import find_notices, find_phrases, license_notices, words_of
 from barwise.llm.main_text import main_text
 from barwise.llm.source_mix import mixed
 from barwise.llm.toxicity import PIECES, WindowComparison, scored, train, without_toxic
@@ -30,9 +30,26 @@ def test_licences_exact_and_with_errors(spark):
     texts = [None, "", "Released under\nthe MIT-License. Under the mit license", "Apache Licence, Version 2.0",
              "the gnu genral public license", "under the permit license", "xcc by nc", "CC BY-NC 4.0"]
     got = {r.doc_id: r for r in license_notices(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
-    assert [got[i].labels for i in range(8)] == ["", "", "mit", "apache-2", "gpl", got[5].labels, "", "cc-by-nc"]
+    assert [got[i].labels for i in range(8)] == ["", "", "mit", "apache-2", "gpl", "", "", "cc-by-nc"]
     assert (got[2].n_base, got[2].first_word, got[2].last_word, got[2].n_words) == (2, 1, 5, 9)
     assert got[3].n_base == 0 and got[3].first_word is None and 0.8 < got[3].score < 1 and got[7].score == 1
+    assert license_notices(documents(spark, [])).count() == 0
+
+
+def test_words_that_tell_licences_apart_hold_no_errors():
+    labels = {
+        "under the MPL license": [], "Apache License, Version 1.1": [], "apache license version 22": [],
+        "Creative Commons Attribution-NonCommercial": ["cc-by-nc"], "Creative Commons Atribution 4.0": ["cc-by"],
+        "GNU Leser General Public License": ["lgpl"], "under the MIT licence": ["mit"],
+        "GNU General Public License GNU General Public License": ["gpl", "gpl"]}
+    for text, want in labels.items():
+        assert [n.label for n in find_notices(" ".join(words_of(text)))] == want, text
+
+
+def test_licence_places_in_a_long_text():
+    joined = " ".join(["under the mit license gnu genral public license"] * 20_000)
+    places = [word for _, word in find_phrases(joined)]
+    assert places == list(range(0, 160_000, 8)) and len(find_notices(joined)) == 40_000
 
 
 def test_toxic_words_are_learned_from_labels(spark):
@@ -102,6 +119,22 @@ def test_main_text_of_pages_whose_frame_is_marked():
     assert main_text("<nav>x</nav><div class='menu'><span class='ad'>Buy</span></div><p>Some text.</p>") == "Some text."
 
 
+def test_main_text_inside_a_form_around_the_page():
+    text = "<h1>Title</h1>" + "<p>A paragraph of the article, which is long. It has sentences, and marks.</p>" * 5
+    form = "<form><label>Your name</label><input><button>Send</button></form>"
+    want = main_text(f"<body>{text}</body>")
+    assert want.count("paragraph") == 5
+    assert main_text(f"<body><form action='/x'><nav>Home</nav><div>{text}</div></form></body>") == want
+    assert main_text(f"<body><div>{text}{form}</div></body>") == want and main_text(form) == ""
+
+
+def test_main_text_with_odd_quotes_and_unclosed_elements():
+    assert main_text("<p data-x=it's>Some text.</p><p title='a > b'>More.</p><p x=\"y\"\">End.") == "Some text.\n\nMore.\n\nEnd."
+    text = "<p>A paragraph of the article, which is long.</p>"
+    for opened in ("<div>", "<div class='menu'>", "<b>"):
+        assert main_text(opened * 100_000 + text + "</nav></i></span>" * 100_000) == "A paragraph of the article, which is long."
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randint(0, 40))), s) for i, s in enumerate([None, "a", "b", "b", "b", "c"] * 150)]
