@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.shard_search import Best, top_matches, usable
+from barwise.llm.shard_search import Best, Search, top_matches, usable
 
 LEAF_ROWS = 128
 TOP = 5
@@ -43,34 +43,38 @@ def ball_tree(ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray | None = No
     return Ball(center, float(apart.max()), int(ids[rows].min()), rows, children)
 
 
-def largest_products(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, best: Best) -> None:
+def product_index(ids: np.ndarray, vectors: np.ndarray) -> Search:
     """Branch and bound: no product of a query with a ball exceeds that with its center plus radius times length.
 
-    The block goes down the tree together, the child with the higher bounds first; queries drop out of a branch once
-    it can't improve their matches. Products are exact integers: in doubles where all sums stay below 2**53.
+    A block of queries goes down the tree together, the child with the higher bounds first; queries drop out of a branch
+    once it can't improve their matches. Products are exact integers: in doubles where all sums stay below 2**53.
     """
-    reach = np.linalg.norm(queries, axis=1)
-    exact = queries.shape[1] * np.abs(queries).max() * np.abs(vectors).max() < 2**53
-    products = vectors if exact else vectors.astype(np.int64)
-    asked = queries if exact else queries.astype(np.int64)
-
-    def bounds(ball: Ball, rows: np.ndarray) -> np.ndarray:
-        highest = queries[rows] @ ball.center + reach[rows] * ball.radius
-        return np.ceil(highest + 1e-9 * (1 + np.abs(highest) + reach[rows] * ball.radius))
-
-    def visit(ball: Ball, rows: np.ndarray, highest: np.ndarray) -> None:
-        rows = best.within_reach(rows, highest, ball.least_id)
-        if len(rows) == 0:
-            return
-        if ball.children is None:
-            best.add(rows, (asked[rows] @ products[ball.rows].T).astype(float), ids[ball.rows])
-            return
-        ahead = [(bounds(child, rows), i) for i, child in enumerate(ball.children)]
-        for highest, i in sorted(ahead, key=lambda b: -b[0].mean()):
-            visit(ball.children[i], rows, highest)
-
-    tree, everyone = ball_tree(ids, vectors), np.arange(len(queries))
-    visit(tree, everyone, bounds(tree, everyone))
+    tree, largest = ball_tree(ids, vectors), np.abs(vectors).max()
+
+    def search(queries: np.ndarray, best: Best) -> None:
+        reach, everyone = np.linalg.norm(queries, axis=1), np.arange(len(queries))
+        number = float if queries.shape[1] * np.abs(queries).max() * largest < 2**53 else np.int64
+        asked = queries.astype(number, copy=False)
+
+        def bounds(ball: Ball, rows: np.ndarray) -> np.ndarray:
+            highest = queries[rows] @ ball.center + reach[rows] * ball.radius
+            return np.ceil(highest + 1e-9 * (1 + np.abs(highest) + reach[rows] * ball.radius))
+
+        def visit(ball: Ball, rows: np.ndarray, highest: np.ndarray) -> None:
+            rows = best.within_reach(rows, highest, ball.least_id)
+            if len(rows) == 0:
+                return
+            if ball.children is None:
+                products = asked[rows] @ vectors[ball.rows].astype(number, copy=False).T
+                best.add(rows, products.astype(np.int64), ids[ball.rows])
+                return
+            ahead = [(bounds(child, rows), i) for i, child in enumerate(ball.children)]
+            for highest, i in sorted(ahead, key=lambda b: -b[0].mean()):
+                visit(ball.children[i], rows, highest)
+
+        visit(tree, everyone, bounds(tree, everyone))
+
+    return search
 
 
 def nearest_by_product(embeddings: DataFrame, top: int = TOP, query_every: int = QUERY_EVERY) -> DataFrame:
@@ -78,12 +82,11 @@ def nearest_by_product(embeddings: DataFrame, top: int = TOP, query_every: int =
 
     Components x count as floor(256 * x). Queries are the rows whose vec_id is divisible by ``query_every``. Vectors that
     are null or hold null or non-finite components take no part, nor do rows without vec_id; vectors of different
-    lengths have no product. Ties go to the smaller vec_id. Other columns are ignored.
+    lengths have no product. Products must fit in 64 bits. Ties go to the smaller vec_id. Other columns are ignored.
     """
     whole = F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double")).cast("double"))
     vectors = embeddings.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("vector"))
-    found = top_matches(vectors, F.col("vec_id") % query_every == 0, largest_products, top)
-    return found.withColumn("score", F.col("score").cast("long"))
+    return top_matches(vectors, F.col("vec_id") % query_every == 0, product_index, top, "long")
 
 
 def product_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.shard_search import Best, top_matches, usable
+from barwise.llm.shard_search import Best, Search, top_matches, usable
 
 LEAF_ROWS = 128
 TOP = 5
@@ -47,32 +47,37 @@ def vantage_tree(units: np.ndarray, rows: np.ndarray) -> Vantage:
                    float(apart[near].max()), float(apart[far].min()))
 
 
-def nearest_in_tree(relaxation: float, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, best: Best) -> None:
-    """Search the tree with the whole block, nearer side first.
+def cosine_index(relaxation: float, ids: np.ndarray, vectors: np.ndarray) -> Search:
+    """Search the tree with a whole block of queries, nearer side first.
 
     No row of a side is nearer to a query than the gap between the query's distance to the point and the side's range of
     distances. A side is skipped once ``relaxation`` times that gap exceeds the distance of the k-th match.
     """
     lengths = np.linalg.norm(vectors, axis=1)
-    units = vectors / lengths[:, None]
-    asked_lengths = np.linalg.norm(queries, axis=1)
-    asked = queries / asked_lengths[:, None]
-
-    def visit(node: Vantage, rows: np.ndarray, gap: np.ndarray) -> None:
-        kth = np.sqrt(np.maximum(0.0, 2 - 2 * np.maximum(best.scores[rows, -1], -1.0)))
-        rows = rows[relaxation * gap <= kth + 1e-7]
-        if len(rows) == 0:
-            return
-        if node.point is None:
-            scores = queries[rows] @ vectors[node.rows].T / (asked_lengths[rows, None] * lengths[node.rows])
-            best.add(rows, scores, ids[node.rows])
-            return
-        apart = _distances(asked[rows], node.point)
-        sides = [(node.near, np.maximum(0.0, apart - node.near_most)), (node.far, np.maximum(0.0, node.far_least - apart))]
-        for side, gap in sorted(sides, key=lambda s: s[1].mean()):
-            visit(side, rows, gap)
-
-    visit(vantage_tree(units, np.arange(len(ids))), np.arange(len(queries)), np.zeros(len(queries)))
+    tree = vantage_tree(vectors / lengths[:, None], np.arange(len(ids)))
+
+    def search(queries: np.ndarray, best: Best) -> None:
+        asked_lengths = np.linalg.norm(queries, axis=1)
+        asked = queries / asked_lengths[:, None]
+
+        def visit(node: Vantage, rows: np.ndarray, gap: np.ndarray) -> None:
+            kth = np.sqrt(np.maximum(0.0, 2 - 2 * np.maximum(best.scores[rows, -1], -1.0)))
+            rows = rows[relaxation * gap <= kth + 1e-7]
+            if len(rows) == 0:
+                return
+            if node.point is None:
+                scores = queries[rows] @ vectors[node.rows].T / (asked_lengths[rows, None] * lengths[node.rows])
+                best.add(rows, scores, ids[node.rows])
+                return
+            apart = _distances(asked[rows], node.point)
+            sides = [(node.near, np.maximum(0.0, apart - node.near_most)),
+                     (node.far, np.maximum(0.0, node.far_least - apart))]
+            for side, gap in sorted(sides, key=lambda s: s[1].mean()):
+                visit(side, rows, gap)
+
+        visit(tree, np.arange(len(queries)), np.zeros(len(queries)))
+
+    return search
 
 
 def nearest_by_cosine(embeddings: DataFrame, top: int = TOP, query_every: int = QUERY_EVERY,
@@ -86,8 +91,8 @@ def nearest_by_cosine(embeddings: DataFrame, top: int = TOP, query_every: int =
     vectors = embeddings.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     vectors = vectors.where(F.exists("vector", lambda x: x != 0))
-    search = functools.partial(nearest_in_tree, relaxation)
-    return top_matches(vectors, F.col("vec_id") % query_every == 0, search, top)
+    index = functools.partial(cosine_index, relaxation)
+    return top_matches(vectors, F.col("vec_id") % query_every == 0, index, top)
 
 
 def cosine_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,6 @@ def found(frame):
 
 def test_products_are_exact_over_several_shards(spark, monkeypatch):
     monkeypatch.setattr(shard_search, "SHARD_ROWS", 300)
-    monkeypatch.setattr(shard_search, "BLOCK_QUERIES", 7)
     rows, embeddings = frame(spark)
     whole = lambda v: np.floor(256 * v)
     assert found(nearest_by_product(embeddings)) == wanted(rows, lambda a, b: whole(a) @ whole(b), True)
@@ -53,6 +52,14 @@ def test_cosines_are_exact_without_relaxation_and_near_with_it(spark, monkeypatc
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_products_beyond_the_exact_range_of_doubles(spark):
+    rows = [(50, [3e4, 1.0]), (1, [3e9, 1 / 256]), (2, [3e9, 2 / 256]), (3, [3e9, 2 / 256])]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_by_product(embeddings, top=2).orderBy("rank").collect()
+    first = 256 * 30_000 * 256 * 3_000_000_000 + 256 * 2
+    assert [(r.vec_id, r.score) for r in got] == [(2, first), (3, first)]
+
+
 def test_no_vectors(spark):
     empty = frame(spark)[1].where("vec_id < 0")
     assert nearest_by_product(empty).count() == nearest_by_cosine(empty).count() == 0
