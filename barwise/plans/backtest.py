@@ -8,12 +8,15 @@ Tickers are independent: every step is partitioned by ticker.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import outcomes as OC
 from barwise.operators import strategies as ST
 from barwise.operators.odds import success_odds
+from barwise.operators.walk_forward import closed_trades, walk_forward
 from barwise.plans.common import clean_bars, output_folder, tables
 from barwise.plans.history import INDICATOR_FEATURE_TABLE_SQL, write_feature_table
 from barwise.sources.tables import replace_and_read, write_table
@@ -152,6 +155,11 @@ def strategy_backtest(spark: SparkSession, folder: str, reward: float = 2.0, out
     return trades
 
 
+def walk_forward_backtest(spark: SparkSession, folder: str, years: Sequence[int] = range(2020, 2025)) -> DataFrame:
+    """For each year, the crossover settings that had earned most before it, and what every setting earned in it."""
+    return walk_forward(closed_trades(clean_bars(tables(spark, folder))), years)
+
+
 def _both_sides(features: DataFrame, reward: float = 2.0) -> DataFrame:
     longs, shorts = OC.long_outcomes(features, reward), OC.short_outcomes(features, reward)
     return longs.withColumn("side", F.lit("long")).unionByName(shorts.withColumn("side", F.lit("short")))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from barwise.functions.columns import to_date, year_before
 from barwise.operators import orders as O
 from barwise.operators import portfolio as PF
+from barwise.operators import risk as RK
 from barwise.operators import trades as TR
+from barwise.operators.bars import complete_daily_rows
 from barwise.operators.rotation import rotation_growth, rotation_scores, rotation_weights
 from barwise.operators.screens import strength_score
 from barwise.plans.screening import STRENGTH_CTE
 from barwise.plans.common import AS_OF, RUN_TS, clean_bars, funds, output_folder, tables
+from barwise.plans.sql_parts import CLEAN_BARS
 from barwise.session import lasting_folder, shared_folder
 from barwise.sources.tables import TableFolder, replace_and_read, write_table
 
@@ -73,6 +76,41 @@ SELECT * FROM orders"""
 
 INDEX_REBALANCE_SQL = REBALANCE_ORDERS_SQL
 
+PORTFOLIO_RISK_SQL = "WITH " + CLEAN_BARS + """,
+bars AS (
+  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS before FROM clean
+  WHERE trade_date <= DATE '2024-12-31'
+),
+sessions AS (SELECT DISTINCT trade_date FROM bars WHERE trade_date > DATE '2023-12-31'),
+held AS (
+  SELECT p.account, p.symbol AS ticker, TRY_CAST(p.qty AS BIGINT) * c.close AS value
+  FROM positions p
+  JOIN (SELECT account, max(snapshot_at) AS snapshot_at FROM positions GROUP BY account) l
+    ON p.account = l.account AND p.snapshot_at = l.snapshot_at
+  LEFT JOIN (SELECT ticker, arg_max(close, trade_date) AS close FROM bars GROUP BY ticker) c ON c.ticker = p.symbol
+),
+results AS (
+  SELECT h.account, s.trade_date, sum(coalesce(h.value * CASE
+      WHEN b.open <= 0.55 * b.before OR b.open >= 1.8 * b.before THEN b.close / b.open - 1
+      ELSE b.close / b.before - 1 END, 0)) AS result
+  FROM held h CROSS JOIN sessions s LEFT JOIN bars b ON b.ticker = h.ticker AND b.trade_date = s.trade_date
+  GROUP BY h.account, s.trade_date
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account ORDER BY result, trade_date) AS place,
+    ceil(count(*) OVER (PARTITION BY account) * 5 / 100.0) AS k
+  FROM results
+),
+worst AS (
+  SELECT account, -max(result) AS value_at_risk, -avg(result) AS expected_loss,
+    max(trade_date) FILTER (WHERE place = 1) AS worst_day
+  FROM ranked WHERE place <= k GROUP BY account
+)
+SELECT h.account, count(h.value) AS holdings, count(*) - count(h.value) AS unpriced,
+  coalesce(sum(h.value), 0) AS net_value, any_value(w.value_at_risk) AS value_at_risk,
+  any_value(w.expected_loss) AS expected_loss, any_value(w.worst_day) AS worst_day
+FROM held h LEFT JOIN worst w ON w.account = h.account GROUP BY h.account"""
+
 
 def _allocation(t: TableFolder, as_of=AS_OF) -> DataFrame:
     members = funds(t)
@@ -164,3 +202,14 @@ def index_backtest(spark: SparkSession, folder: str, start="2020-01-02", as_of=A
     out = out or output_folder(spark, "index_backtest")
     scores = rotation_scores(clean_bars(t, upto=as_of, tickers=funds(t)), start, as_of)
     return rotation_growth(replace_and_read(rotation_weights(scores), f"{out}/weights"))
+
+
+def portfolio_risk(spark: SparkSession, folder: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """What each account's present holdings could lose in one day, by the trailing year's price moves."""
+    t = tables(spark, folder)
+    out = out or output_folder(spark, "portfolio_risk")
+    bars = clean_bars(t, upto=as_of, tickers=t.positions.select(F.col("symbol").alias("ticker")))
+    holdings = replace_and_read(RK.valued_holdings(t.positions, RK.yearly_moves(bars, as_of)), f"{out}/holdings")
+    end = to_date(as_of)
+    in_year = (F.col("trade_date") > F.lit(year_before(end))) & (F.col("trade_date") <= F.lit(end))
+    return RK.portfolio_risk(holdings, complete_daily_rows(t.daily_bars.where(in_year)).select("trade_date"))

@@ -72,6 +72,7 @@ CASES = {
     "index_rebalance": (rebalancing.index_rebalance, rebalancing.INDEX_REBALANCE_SQL),
     "holdings_snapshot": (rebalancing.holdings_snapshot, rebalancing.HOLDINGS_SNAPSHOT_SQL),
     "portfolio_value_log": (rebalancing.portfolio_value_log, rebalancing.PORTFOLIO_VALUE_LOG_SQL),
+    "portfolio_risk": (rebalancing.portfolio_risk, rebalancing.PORTFOLIO_RISK_SQL),
 }
 
 
